@@ -29,6 +29,11 @@ def odd_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Python workers start from the JVM's environment: let them import the
+    # package and the helpers defined next to the tests.
+    here = os.path.dirname(os.path.abspath(__file__))
+    paths = [os.path.dirname(here), here, os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = (SparkSession.builder.master("local[*]")
                .appName("tidemark-tests")
