@@ -15,4 +15,15 @@ Layout:
 * ``plans``      the named jobs: each takes ``(spark, data_dir)``
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+# Ship this package's Python functions to executors by value, so Python
+# workers need no installed copy of the package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

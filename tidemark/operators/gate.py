@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Carry, ordered_scan
+from tidemark.operators.scan import Carry, ordered_scan, scan_splits
 
 CLOSE, OPEN, READING = 0, 1, 2
 
@@ -34,7 +34,8 @@ def gate_edges(switches: DataFrame, key: str, at: str, duration: str, switch_id:
 
 def gated(readings: DataFrame, switches: DataFrame, key: str = "sensor_id", ts: str = "ts_ms",
           reading_id: str = "reading_id", switch_key: str = "sensor_id", switch_at: str = "switch_ms",
-          duration: str = "duration_ms", switch_id: str = "switch_id") -> DataFrame:
+          duration: str = "duration_ms", switch_id: str = "switch_id",
+          sample: DataFrame | None = None) -> DataFrame:
     """The readings (columns unchanged) whose key's gate is open at their time.
     Null keys never match a switch."""
     cols = readings.columns
@@ -45,7 +46,8 @@ def gated(readings: DataFrame, switches: DataFrame, key: str = "sensor_id", ts:
     edges = gate_edges(switches.where(F.col(switch_key).isNotNull()), switch_key, switch_at, duration,
                        switch_id).withColumn("_row", F.lit(None).cast(rows.schema["_row"].dataType))
     merged = rows.unionByName(edges)
+    splits = scan_splits(sample, ts) if sample is not None else None
     scanned = ordered_scan(merged, ["_key"], ["_t", "_kind", "_seq"],
-                           [Carry("_open", "last_nonnull", F.col("_state"))])
+                           [Carry("_open", "last_nonnull", F.col("_state"))], splits=splits)
     passing = scanned.where((F.col("_kind") == READING) & F.coalesce(F.col("_open"), F.lit(False)))
     return passing.select("_row.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import window_start
-from tidemark.operators.scan import Carry, ordered_scan
+from tidemark.operators.scan import Carry, ordered_scan, scan_splits
 
 
 def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
@@ -54,7 +54,8 @@ def window_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
 
 
 def band_counts(left: DataFrame, right: DataFrame, key: str, left_id: str, left_ts: str,
-                right_ts: str, lower_ms: int, upper_ms: int, name: str = "matches") -> DataFrame:
+                right_ts: str, lower_ms: int, upper_ms: int, name: str = "matches",
+                sample: DataFrame | None = None) -> DataFrame:
     """For every left row, how many right rows share its non-null ``key`` with
     ``left_ts + lower <= right_ts <= left_ts + upper``; zero included.
 
@@ -75,8 +76,10 @@ def band_counts(left: DataFrame, right: DataFrame, key: str, left_id: str, left_
                         "_probe", F.lit(-1).alias("_sign"))
     events = r.unionByName(upper).unionByName(lower).withColumn(
         "_seq", F.coalesce(F.col("_probe").cast("long"), F.lit(0)))
+    splits = scan_splits(sample, right_ts) if sample is not None else None
     scanned = ordered_scan(events, ["_key"], ["_t", "_kind", "_seq"],
-                           [Carry("_seen", "sum", (F.col("_kind") == 1).cast("long"), inclusive=True)])
+                           [Carry("_seen", "sum", (F.col("_kind") == 1).cast("long"), inclusive=True)],
+                           splits=splits)
     per_probe = (scanned.where(F.col("_kind") != 1)
                  .groupBy("_probe").agg(F.sum(F.col("_sign") * F.col("_seen")).alias(name)))
     return left.join(per_probe, left[left_id] == per_probe["_probe"], "left").select(

@@ -20,7 +20,7 @@ from tidemark.operators.scan import bucket_count, bucket_of, quantile_splits
 
 def sequence_match(df: DataFrame, key: str, ts: str, tiebreak: str, step_col: str,
                    steps: list, within_ms: int, carry: list[str],
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """One row per match: ``key``, then for each step ``i`` (1-based) the
     columns ``step{i}_<c>`` for ``c`` in ``carry`` plus ``step{i}_ts``.
 
@@ -28,7 +28,8 @@ def sequence_match(df: DataFrame, key: str, ts: str, tiebreak: str, step_col: st
     ``tiebreak``) whose ``step_col`` equals the step values in order, with
     ``last ts - first ts < within_ms``."""
     n = len(steps)
-    splits = quantile_splits(df.where(F.col(ts).isNotNull()), ts, bucket_count(df, buckets))
+    source = sample if sample is not None else df
+    splits = quantile_splits(source.where(F.col(ts).isNotNull()), ts, bucket_count(df, buckets))
     home = bucket_of(F.col(ts), splits)
     reach = bucket_of(F.col(ts) - F.lit(int(within_ms)), splits)
     payload = F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tb"), F.col(step_col).alias("step"),

@@ -93,11 +93,19 @@ def bucket_of(col: Column, splits: list) -> Column:
     return tree(0, len(splits)).cast("int")
 
 
+def scan_splits(sample: DataFrame, on: str, buckets: int | None = None) -> list:
+    """Bucket bounds for scans ordered by ``on``, from ``sample`` (any frame
+    with the column whose value distribution is representative, typically
+    the raw table before de-duplication, which is cheap to read)."""
+    return quantile_splits(sample, on, bucket_count(sample, buckets))
+
+
 def with_buckets(df: DataFrame, on: str, buckets: int | None = None,
-                 sample: DataFrame | None = None, name: str = BUCKET) -> DataFrame:
+                 sample: DataFrame | None = None, name: str = BUCKET,
+                 splits: list | None = None) -> DataFrame:
     """Add a bucket index that is non-decreasing in ``on``."""
-    n = bucket_count(df, buckets)
-    splits = quantile_splits(sample if sample is not None else df, on, n)
+    if splits is None:
+        splits = scan_splits(sample if sample is not None else df, on, buckets)
     return df.withColumn(name, bucket_of(F.col(on), splits))
 
 
@@ -148,17 +156,20 @@ def _finish(c: Carry, carried: Column, wb, rank: Column) -> Column:
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], carries: list[Carry],
                  buckets: int | None = None, bucket_on: str | None = None,
-                 sample: DataFrame | None = None) -> DataFrame:
+                 sample: DataFrame | None = None, splits: list | None = None) -> DataFrame:
     """Add one column per :class:`Carry`, computed along ``order`` within ``keys``.
 
     ``order`` must be unique within a key (add an id as the last column).
     Rows with null keys form their own group. ``bucket_on`` (default the
     first order column) must be numeric and non-decreasing along ``order``.
+    Bucket bounds come from ``splits`` when given, else from quantiles of
+    ``sample`` (default ``df``); pass a cheap sample when ``df`` is the
+    output of shuffles.
     """
     keys = list(keys)
     order = list(order)
     bucket_on = bucket_on or order[0]
-    data = with_buckets(df, bucket_on, buckets, sample)
+    data = with_buckets(df, bucket_on, buckets, sample, splits=splits)
 
     summary_cols = [f"_s{i}" for i in range(len(carries))]
     summary = data.groupBy(*keys, BUCKET).agg(

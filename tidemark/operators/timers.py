@@ -19,11 +19,10 @@ Ties follow the rule "a deadline at ``t`` fires before readings stamped
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Carry, ordered_scan
+from tidemark.operators.scan import Carry, ordered_scan, scan_splits
 from tidemark.operators.udfs import KeyedProcessor, keyed_process
 
 
@@ -41,9 +40,9 @@ class _RisingChain(KeyedProcessor):
 
     def process(self, key, rows):
         out = []
-        for t, end in zip(rows["_t"].to_numpy(), rows["_run_end"].to_numpy()):
+        for t, end in zip(rows["_t"].tolist(), rows["_run_end"].tolist()):
             t = int(t)
-            self.end = None if pd.isna(end) else int(end)
+            self.end = None if end is None or end != end else int(end)
             if self.pending is not None and t >= self.pending:
                 out.append((key[0], self.pending))
                 self.pending = None
@@ -58,7 +57,8 @@ class _RisingChain(KeyedProcessor):
 
 
 def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
-                  hold_ms: int = 1000, zero_resets: bool = False) -> DataFrame:
+                  hold_ms: int = 1000, zero_resets: bool = False,
+                  sample: DataFrame | None = None) -> DataFrame:
     """Alert times ``(key, alert_ms)`` of the rising-value timer.
 
     Per key, in (``ts``, ``tiebreak``) order, a strict rise over the previous
@@ -69,7 +69,9 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
     zero-initialised state would."""
     rows = df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(
         F.col(key).alias("_key"), F.col(ts).alias("_t"), F.col(tiebreak).alias("_tb"), F.col(value).alias("_v"))
-    with_prev = ordered_scan(rows, ["_key"], ["_t", "_tb"], [Carry("_prev", "prev", F.col("_v"))])
+    splits = scan_splits(sample if sample is not None else df, ts)
+    with_prev = ordered_scan(rows, ["_key"], ["_t", "_tb"], [Carry("_prev", "prev", F.col("_v"))],
+                             splits=splits)
     prev, v = F.col("_prev"), F.col("_v")
     if zero_resets:
         fall = prev.isNotNull() & ((prev == 0.0) | (v < prev))
@@ -79,7 +81,7 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
         rise = F.coalesce(v > prev, F.lit(False))
     marked = with_prev.select("_key", "_t", "_tb", fall.alias("_fall"), rise.alias("_rise"))
     runs = ordered_scan(marked, ["_key"], ["_t", "_tb"],
-                        [Carry("_run", "sum", F.col("_fall").cast("long"), inclusive=True)])
+                        [Carry("_run", "sum", F.col("_fall").cast("long"), inclusive=True)], splits=splits)
     ends = (runs.where("_fall").select(F.col("_key").alias("_ek"), (F.col("_run") - 1).alias("_er"),
                                        F.col("_t").alias("_run_end")))
     rises = runs.where("_rise")
@@ -105,7 +107,7 @@ class _PeriodicChain(KeyedProcessor):
 
     def process(self, key, rows):
         out = []
-        for t, idx in zip(rows["_t"].to_numpy(), rows["_idx"].to_numpy()):
+        for t, idx in zip(rows["_t"].tolist(), rows["_idx"].tolist()):
             t, idx = int(t), int(idx)
             if self.pending is not None and t >= self.pending:
                 out.append((key[0], self.pending, idx))
@@ -121,19 +123,21 @@ class _PeriodicChain(KeyedProcessor):
         return []
 
 
-def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms: int = 10_000) -> DataFrame:
+def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms: int = 10_000,
+                     sample: DataFrame | None = None) -> DataFrame:
     """Reports ``(key, report_ms, count)`` of the self-re-arming timer: a row
     arms a deadline ``ts + period`` when none is pending, and each deadline
     reports the key's number of rows stamped before it."""
     rows = df.where(F.col(ts).isNotNull()).select(
         F.col(key).alias("_key"), F.col(ts).alias("_t"), F.col(tiebreak).alias("_tb"))
+    splits = scan_splits(sample if sample is not None else df, ts)
     scanned = ordered_scan(rows, ["_key"], ["_t", "_tb"], [
         Carry("_prev_t", "prev", F.col("_t")),
         Carry("_idx", "sum", F.lit(1)),
-    ])
+    ], splits=splits)
     starts = F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= F.lit(int(period_ms)))
     segs = ordered_scan(scanned.withColumn("_start", starts.cast("long")), ["_key"], ["_t", "_tb"],
-                        [Carry("_seg", "sum", F.col("_start"), inclusive=True)])
+                        [Carry("_seg", "sum", F.col("_start"), inclusive=True)], splits=splits)
     key_type = df.schema[key].dataType.simpleString()
     return keyed_process(segs.select("_key", "_seg", "_t", "_tb", "_idx"), ["_key", "_seg"], ["_t", "_tb"],
                          lambda: _PeriodicChain(period_ms),

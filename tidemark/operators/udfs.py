@@ -19,6 +19,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,14 +142,15 @@ class KeyedProcessor:
     """Caller logic for :func:`keyed_process`.
 
     ``start(key)`` begins a key, ``process(key, rows)`` receives the key's
-    next rows in order (possibly in several calls), and ``finish(key)`` ends
-    the key: end of input, where pending timers fire. Each returns an
-    iterable of output tuples in the order of the output schema."""
+    next rows in order (possibly in several calls) as a mapping from column
+    name to a numpy array, and ``finish(key)`` ends the key: end of input,
+    where pending timers fire. Each returns an iterable of output tuples in
+    the order of the output schema."""
 
     def start(self, key: tuple) -> None:
         pass
 
-    def process(self, key: tuple, rows: pd.DataFrame) -> Iterable[tuple]:
+    def process(self, key: tuple, rows: dict) -> Iterable[tuple]:
         return ()
 
     def finish(self, key: tuple) -> Iterable[tuple]:
@@ -157,22 +159,24 @@ class KeyedProcessor:
 
 def _key_runs(pdf: pd.DataFrame, keys: list[str]) -> list[tuple[int, int]]:
     """Boundaries of runs of equal keys (nulls equal) in a sorted batch."""
-    if pdf.empty:
+    n = len(pdf)
+    if n == 0:
         return []
-    change = pd.Series(False, index=pdf.index)
+    change = np.zeros(n, dtype=bool)
+    change[0] = True
     for k in keys:
         col = pdf[k]
         prev = col.shift()
-        both_null = col.isna() & prev.isna()
-        change |= (col != prev) & ~both_null
-    change.iloc[0] = True
-    starts = [i for i, flag in enumerate(change.to_numpy()) if flag]
-    ends = starts[1:] + [len(pdf)]
-    return list(zip(starts, ends))
+        differs = (col != prev) & ~(col.isna() & prev.isna())
+        change |= differs.to_numpy()
+    starts = np.flatnonzero(change).tolist()
+    return list(zip(starts, starts[1:] + [n]))
 
 
 def _norm(v):
-    return None if (v is None or (isinstance(v, float) and v != v) or v is pd.NA) else v
+    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
+        return None
+    return v.item() if hasattr(v, "item") else v
 
 
 def keyed_process(df: DataFrame, keys: list[str], order: list[str],
@@ -195,19 +199,20 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str],
         current = None
         for pdf in batches:
             out: list = []
-            pdf = pdf.reset_index(drop=True)
+            arrays = {c: pdf[c].to_numpy() for c in pdf.columns}
+            key_arrays = [arrays[k] for k in keys]
             for lo, hi in _key_runs(pdf, keys):
-                key = tuple(_norm(pdf.at[lo, k]) for k in keys)
-                if current is None or key != current[0]:
+                key = tuple(_norm(a[lo]) for a in key_arrays)
+                if current is None or key != current:
                     if current is not None:
-                        out.extend(proc.finish(current[0]))
+                        out.extend(proc.finish(current))
                     proc.start(key)
-                    current = (key,)
-                out.extend(proc.process(key, pdf.iloc[lo:hi]))
+                    current = key
+                out.extend(proc.process(key, {c: a[lo:hi] for c, a in arrays.items()}))
             if out:
                 yield pd.DataFrame(out, columns=names)
         if current is not None:
-            tail = list(proc.finish(current[0]))
+            tail = list(proc.finish(current))
             if tail:
                 yield pd.DataFrame(tail, columns=names)
 

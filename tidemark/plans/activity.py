@@ -35,8 +35,9 @@ def click_browse_counts(spark: SparkSession, data_dir: str, lower_ms: int = -600
     """For every click, how many of the user's browses fall in the 10 minutes
     up to and including it (zero included), without building the pairs."""
     clicks, browses = _clicks_and_browses(spark, data_dir)
+    raw = tables.user_actions(spark, data_dir, distinct=False).select(F.col("ts_ms").alias("browse_ms"))
     counted = J.band_counts(clicks, browses, "user_id", "click_id", "click_ms", "browse_ms",
-                            lower_ms, upper_ms, name="browses")
+                            lower_ms, upper_ms, name="browses", sample=raw)
     return counted.select("click_id", "user_id", "click_ms", "browses")
 
 
@@ -58,7 +59,7 @@ def watermark_multi_input(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = ordered_scan(actions, [], ["action_id"], [
         Carry("_left", "max", F.when(F.col("action") == "click", F.col("ts_ms"))),
         Carry("_right", "max", F.when(F.col("action") == "browse", F.col("ts_ms"))),
-    ])
+    ], sample=tables.user_actions(spark, data_dir, distinct=False))
     both = F.col("_left").isNotNull() & F.col("_right").isNotNull()
     wm = F.when(both, F.least("_left", "_right") - F.lit(1))
     return scanned.select("action_id", "user_id", "action", wm.alias("wm_ms"))
@@ -70,7 +71,8 @@ def login_fail_sequence(spark: SparkSession, data_dir: str, within_ms: int = 10_
     and addresses; overlapping matches are all reported."""
     logins = tables.login_events(spark, data_dir)
     m = sequence_match(logins, "user_id", "event_ms", "login_id", "event_type", ["fail"] * steps,
-                       within_ms, carry=["login_id", "ip"])
+                       within_ms, carry=["login_id", "ip"],
+                       sample=tables.login_events(spark, data_dir, distinct=False))
     names = ["first", "second", "third"]
     return m.select("user_id",
                     *[F.col(f"step{i + 1}_login_id").alias(f"{names[i]}_login_id") for i in range(3)],

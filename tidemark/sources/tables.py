@@ -63,14 +63,14 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
 def distinct_by_id(df: DataFrame, id_cols: str | list[str]) -> DataFrame:
     """Keep one row per record id.
 
-    Copies are identical rows, so any survivor is right. The explicit
-    hash-repartition on the id makes the exchange uniform whatever the key
-    skew of the data, and the de-duplication then runs after the shuffle
-    instead of as a map-side hash aggregate that would find almost nothing
-    to merge.
+    Re-deliveries are identical rows sharing the id, so removing duplicate
+    rows is removing duplicate ids. The explicit hash-repartition on the id
+    makes the exchange uniform whatever the key skew of the data; the row
+    de-duplication that follows needs no second exchange (the id partitioning
+    already clusters equal rows) and runs as a hash aggregate.
     """
     cols = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    return df.repartition(*cols).dropDuplicates(cols)
+    return df.repartition(*cols).distinct()
 
 
 def readings(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
