@@ -15,7 +15,8 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        source = os.path.join(path, "**", "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
