@@ -78,8 +78,9 @@ class Accumulator:
     def create(self):
         raise NotImplementedError
 
-    def add(self, acc, rows: pd.DataFrame):
-        """Fold a batch of the group's rows into ``acc`` and return it."""
+    def add(self, acc, rows: dict):
+        """Fold some of the group's rows (column name to numpy array) into
+        ``acc`` and return it."""
         raise NotImplementedError
 
     def merge(self, a, b):
@@ -104,38 +105,77 @@ def aggregate_mergeable(df: DataFrame, keys: list[str], acc: Accumulator, schema
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict = {}
         for pdf in batches:
-            for key, rows in pdf.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                state[key] = acc.add(state.get(key, acc.create()), rows[value_cols])
+            pdf = pdf.sort_values(keys, kind="stable", na_position="first").reset_index(drop=True)
+            arrays = {c: pdf[c].to_numpy() for c in value_cols}
+            key_arrays = [pdf[k].to_numpy() for k in keys]
+            for lo, hi in _key_runs(pdf, keys):
+                key = tuple(_norm(a[lo]) for a in key_arrays)
+                got = state.get(key)
+                state[key] = acc.add(acc.create() if got is None else got,
+                                     {c: a[lo:hi] for c, a in arrays.items()})
         if state:
             out = [list(k) + [pickle.dumps(v)] for k, v in state.items()]
             yield pd.DataFrame(out, columns=keys + ["_acc"])
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = acc.create()
-        for blob in pdf["_acc"]:
-            total = acc.merge(total, pickle.loads(blob))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(acc.finish(total))
-        return pd.DataFrame([row])
-
     partial = df.select(*keys, *value_cols).mapInPandas(partials, partial_schema)
-    return partial.groupBy(*keys).applyInPandas(final, schema)
+    return keyed_process(partial, keys, [], lambda: _MergePartials(acc), schema)
+
+
+class _MergePartials:
+    """Merges a key's pickled partial accumulators and finishes them."""
+
+    def __init__(self, acc: Accumulator):
+        self.acc = acc
+
+    def start(self, key):
+        self.total = self.acc.create()
+
+    def process(self, key, rows):
+        for blob in rows["_acc"]:
+            self.total = self.acc.merge(self.total, pickle.loads(blob))
+        return ()
+
+    def finish(self, key):
+        return [tuple(key) + tuple(self.acc.finish(self.total).values())]
 
 
 def apply_per_window(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int,
                      fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and
-    tumbling window with all of the window's rows. The window bounds the
-    group, so a hot key is split by time."""
+    tumbling window with all of the window's rows (a pandas DataFrame); it
+    returns output rows as a DataFrame or an iterable of tuples. The window bounds the
+    group, so a hot key is split by time; only one window's rows are held in
+    memory at a time."""
     start = window_start(F.col(ts_ms), size_ms)
     framed = df.where(F.col(ts_ms).isNotNull()).withColumn("_window_start", start)
+    columns = list(df.columns)
+    return keyed_process(framed, [*keys, "_window_start"], [ts_ms],
+                         lambda: _WholeWindow(fn, size_ms, columns), schema)
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        *k, ws = key
-        return fn(tuple(k), int(ws), int(ws) + size_ms, pdf.drop(columns=["_window_start"]))
 
-    return framed.groupBy(*keys, "_window_start").applyInPandas(run, schema)
+class _WholeWindow:
+    """Buffers one window's rows and hands them to the caller's function."""
+
+    def __init__(self, fn, size_ms: int, columns: list[str]):
+        self.fn, self.size, self.columns = fn, size_ms, columns
+
+    def start(self, key):
+        self.parts = []
+
+    def process(self, key, rows):
+        self.parts.append({c: rows[c] for c in self.columns})
+        return ()
+
+    def finish(self, key):
+        *k, ws = key
+        if len(self.parts) == 1:
+            cols = self.parts[0]
+        else:
+            cols = {c: np.concatenate([p[c] for p in self.parts]) for c in self.columns}
+        out = self.fn(tuple(k), int(ws), int(ws) + self.size, pd.DataFrame(cols, copy=False))
+        if isinstance(out, pd.DataFrame):
+            return list(out.itertuples(index=False, name=None))
+        return list(out)
 
 
 class KeyedProcessor:
