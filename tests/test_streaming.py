@@ -107,3 +107,18 @@ def test_alarm_stream_delivers_each_alarm_once(spark, sf_small, tmp_path):
     sent = sorted(c[3] for c in read_calls(folder))
     want = sorted(r.value for r in D.alarms_to_topic(spark, sf_small).collect())
     assert sent == want
+
+
+def test_periodic_report_stream_resumes(spark, sf_small, tmp_path):
+    from tidemark.plans import alerts as Al
+    folder = str(tmp_path / "data")
+    pieces = split_readings(spark, sf_small, parts=2)
+    target = f"{folder}/readings.parquet"
+    location = str(tmp_path / "job")
+    pieces[0].write.parquet(target)
+    SS.stream_periodic_count_report(spark, folder, location=location)
+    pieces[1].write.mode("append").parquet(target)
+    got = sorted((r.report_ms, r["count"]) for r in SS.stream_periodic_count_report(spark, folder, location=location).collect())
+    want = sorted((r.report_ms, r["count"]) for r in Al.periodic_count_report(spark, folder).collect())
+    # the stream has not yet fired the deadlines its watermark has not passed
+    assert got and got == want[:len(got)]

@@ -63,14 +63,31 @@ def bucket_count(df: DataFrame, buckets: int | None) -> int:
     return min(4096, max(8, 4 * default_parallelism(df.sparkSession)))
 
 
+_SPLITS_CACHE: dict = {}
+_SPLITS_CACHE_SIZE = 64
+
+
 def quantile_splits(df: DataFrame, col: str, buckets: int) -> list:
     """Approximate quantile bounds that cut ``col`` into ``buckets`` parts.
 
     One distributed pass over a single column; only ``buckets - 1`` numbers
-    come back to the driver.
+    come back to the driver. Bounds are remembered per (input plan, column,
+    count) for the session: they only balance the buckets, so a stale value
+    can never change a result.
     """
     if buckets <= 1:
         return []
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), col, buckets)
+    if key in _SPLITS_CACHE:
+        return _SPLITS_CACHE[key]
+    splits = _compute_splits(df, col, buckets)
+    if len(_SPLITS_CACHE) >= _SPLITS_CACHE_SIZE:
+        _SPLITS_CACHE.pop(next(iter(_SPLITS_CACHE)))
+    _SPLITS_CACHE[key] = splits
+    return splits
+
+
+def _compute_splits(df: DataFrame, col: str, buckets: int) -> list:
     probs = [i / buckets for i in range(1, buckets)]
     values = (df.select(F.col(col).cast("double").alias("_q"))
               .where(F.col("_q").isNotNull())

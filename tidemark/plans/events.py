@@ -23,7 +23,8 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_wm(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
-    return L.with_watermark_column(_accepted(spark, data_dir), ["line_id"], "event_ms", delay_ms)
+    return L.with_watermark_column(_accepted(spark, data_dir), ["line_id"], "event_ms", delay_ms,
+                                   sample=tables.event_lines(spark, data_dir))
 
 
 def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,3 +145,71 @@ def stream_control_gate(spark: SparkSession, data_dir: str, location: str | None
     gated = gate_stream(table_stream(spark, data_dir, "readings"), table_stream(spark, data_dir, "switches"))
     run_available(gated, f"{location}/checkpoint", sink=f"{location}/output")
     return spark.read.parquet(f"{location}/output")
+
+
+REPORT_SCHEMA = "sensor_id string, report_ms bigint, count bigint"
+
+
+def _periodic_state_machine(period_ms: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count, pending = state.get if state.exists else (0, None)
+        out = []
+        if state.hasTimedOut:
+            if pending is not None:
+                out.append((key[0], int(pending), int(count)))
+            pending = None
+        else:
+            rows = pd.concat(list(batches)).sort_values(["ts_ms", "reading_id"])
+            for t in rows["ts_ms"].tolist():
+                if pending is not None and t >= pending:
+                    out.append((key[0], int(pending), int(count)))
+                    pending = None
+                if pending is None:
+                    pending = t + period_ms
+                count += 1
+        if pending is not None and pending <= state.getCurrentWatermarkMs():
+            out.append((key[0], int(pending), int(count)))
+            pending = None
+        state.update((int(count), pending))
+        if pending is not None:
+            state.setTimeoutTimestamp(int(pending))
+        yield pd.DataFrame(out, columns=["sensor_id", "report_ms", "count"])
+
+    return step
+
+
+def periodic_reports_stream(readings: DataFrame, sensor: str, period_ms: int = 10_000,
+                            lateness: str = "10 seconds") -> DataFrame:
+    """The self-re-arming report timer of one sensor over a readings stream:
+    the count and the pending deadline live in the state store and are
+    checkpointed with every micro-batch, so a restarted query resumes them
+    instead of recounting. Deadlines are event-time timers that fire when
+    the watermark passes them."""
+    timed = (readings.where((F.col("sensor_id") == F.lit(sensor)) & F.col("ts_ms").isNotNull())
+             .withColumn("event_ts", to_timestamp_ms(F.col("ts_ms")))
+             .withWatermark("event_ts", lateness)
+             .dropDuplicates(["reading_id", "event_ts"]))
+    return (timed.select("sensor_id", "reading_id", "ts_ms", "event_ts").groupBy("sensor_id")
+            .applyInPandasWithState(_periodic_state_machine(period_ms), REPORT_SCHEMA,
+                                    "count bigint, pending bigint", "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def start_periodic_count_report(spark: SparkSession, data_dir: str, location: str, sensor: str = "sensor_1",
+                                period_ms: int = 10_000, trigger: str = "10 seconds"):
+    """Start the report as a long-running query that checkpoints its state
+    every ``trigger`` interval; returns the running ``StreamingQuery``."""
+    reports = periodic_reports_stream(table_stream(spark, data_dir, "readings"), sensor, period_ms)
+    return (reports.writeStream.option("checkpointLocation", f"{location}/checkpoint")
+            .format("parquet").option("path", f"{location}/output")
+            .trigger(processingTime=trigger).start())
+
+
+def stream_periodic_count_report(spark: SparkSession, data_dir: str, sensor: str = "sensor_1",
+                                 period_ms: int = 10_000, location: str | None = None) -> DataFrame:
+    """The report over everything available now; rerunning with the same
+    ``location`` resumes from the saved state."""
+    location = location or fresh_location(spark, "periodic_count_report")
+    reports = periodic_reports_stream(table_stream(spark, data_dir, "readings"), sensor, period_ms)
+    run_available(reports, f"{location}/checkpoint", sink=f"{location}/output")
+    return spark.read.parquet(f"{location}/output")
