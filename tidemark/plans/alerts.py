@@ -13,7 +13,7 @@ def rising_temperature_alert(spark: SparkSession, data_dir: str, hold_ms: int =
                              zero_resets: bool = False) -> DataFrame:
     """Alert when a sensor's temperature keeps rising: a rise arms a 1 s
     timer, a fall cancels it, expiry raises the alert."""
-    df = tables.readings(spark, data_dir)
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
     raw = tables.readings(spark, data_dir, distinct=False)
     return rising_alerts(df, "sensor_id", "ts_ms", "temperature", "reading_id", hold_ms, zero_resets,
                          sample=raw)
@@ -23,7 +23,7 @@ def periodic_count_report(spark: SparkSession, data_dir: str, sensor: str = "sen
                           period_ms: int = 10_000) -> DataFrame:
     """For one sensor, a reading arms a 10 s timer if none is pending; each
     expiry reports the sensor's cumulative reading count."""
-    df = tables.readings(spark, data_dir).where(F.col("sensor_id") == F.lit(sensor))
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms"]).where(F.col("sensor_id") == F.lit(sensor))
     raw = tables.readings(spark, data_dir, distinct=False).where(F.col("sensor_id") == F.lit(sensor))
     return periodic_reports(df, "sensor_id", "ts_ms", "reading_id", period_ms, sample=raw).select(
         "sensor_id", "report_ms", "count")

@@ -23,7 +23,7 @@ from tidemark.sources import tables
 
 def write_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once as a keyless message ``SensorReading(id,ms,temp)``."""
-    df = tables.readings(spark, data_dir)
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
     return df.select("reading_id", F.lit(None).cast("string").alias("msg_key"),
                      sensor_reading_text().alias("value"))
 
@@ -31,7 +31,8 @@ def write_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarms_to_topic(spark: SparkSession, data_dir: str, threshold: float = 32.0) -> DataFrame:
     """A JSON freezing-alarm message keyed by sensor for every reading below
     the threshold."""
-    df = tables.readings(spark, data_dir).where(F.col("temperature") < F.lit(float(threshold)))
+    df = (tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
+          .where(F.col("temperature") < F.lit(float(threshold))))
     return df.select("reading_id", F.col("sensor_id").alias("msg_key"),
                      json_object("sensor_id", "reading_id", "ts_ms", "temperature").alias("value"))
 
@@ -45,7 +46,7 @@ def readings_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_readings(spark: SparkSession, data_dir: str, index: str = "sensor") -> DataFrame:
     """One search document ``{"data": "SensorReading(...)"}`` per reading,
     with a document id derived from the reading id so retries overwrite."""
-    df = tables.readings(spark, data_dir)
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
     return df.select("reading_id", F.lit(index).alias("index"),
                      F.concat(F.lit("reading-"), F.col("reading_id").cast("string")).alias("doc_id"),
                      json_object(sensor_reading_text().alias("data")).alias("document"))

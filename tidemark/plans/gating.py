@@ -11,7 +11,7 @@ from tidemark.sources import tables
 
 
 def _gated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = tables.readings(spark, data_dir).select("reading_id", "sensor_id", "ts_ms", "temperature")
+    readings = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
     return gated(readings, tables.switches(spark, data_dir),
                  sample=tables.readings(spark, data_dir, distinct=False))
 

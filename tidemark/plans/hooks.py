@@ -35,7 +35,7 @@ def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
     predicate (plausible value, not an error code) in ``where``."""
     to_f = udfs.map_rows(_to_fahrenheit, "double")
     plausible = udfs.map_rows(_is_plausible, "boolean")
-    df = tables.readings(spark, data_dir).select("reading_id", "sensor_id", "temperature")
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "temperature"])
     return df.where(plausible("temperature")).select(
         "reading_id", "sensor_id", "temperature", to_f("temperature").alias("temperature_f"))
 
@@ -53,7 +53,7 @@ def _alarm_levels(pdf: pd.DataFrame) -> pd.DataFrame:
 def udtf_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's function giving zero to n rows per reading: one row per
     alarm level the reading reaches."""
-    df = tables.readings(spark, data_dir).select("reading_id", "sensor_id", "temperature")
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "temperature"])
     return udfs.flat_map(df, _alarm_levels, "reading_id bigint, sensor_id string, level string")
 
 
@@ -80,7 +80,8 @@ class _MeanAndSpread(udfs.Accumulator):
 def udaf_mergeable(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
     """Per sensor and 5 s window, count, mean and spread of temperature from
     a caller's accumulator (create, add, merge, finish)."""
-    df = (tables.readings(spark, data_dir).where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull())
+    df = (tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
+          .where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull())
           .withColumn("window_start_ms", window_start(F.col("ts_ms"), size_ms)))
     return udfs.aggregate_mergeable(
         df, ["sensor_id", "window_start_ms"], _MeanAndSpread(),
@@ -98,7 +99,7 @@ def _window_median(key, start, end, rows: pd.DataFrame) -> list[tuple]:
 def udf_whole_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
     """Per sensor and 10 s window, a caller's function over all the window's
     rows: the median temperature, which no incremental accumulator gives."""
-    df = tables.readings(spark, data_dir).select("sensor_id", "ts_ms", "temperature")
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"]).drop("reading_id")
     return udfs.apply_per_window(df, ["sensor_id"], "ts_ms", size_ms, _window_median,
                                  "sensor_id string, window_start_ms bigint, window_end_ms bigint, "
                                  "n bigint, median_temp double")
@@ -130,8 +131,7 @@ class _SilenceDetector(udfs.KeyedProcessor):
 def udf_keyed_process(spark: SparkSession, data_dir: str, quiet_ms: int = 60_000) -> DataFrame:
     """Per sensor, in event-time order, a caller's stateful logic with a
     timer: report each stretch of at least a minute without readings."""
-    df = tables.readings(spark, data_dir).where(F.col("ts_ms").isNotNull()).select(
-        "sensor_id", "ts_ms", "reading_id")
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms"]).where(F.col("ts_ms").isNotNull())
     return udfs.keyed_process(df, ["sensor_id"], ["ts_ms", "reading_id"],
                               lambda: _SilenceDetector(quiet_ms),
                               "sensor_id string, silent_from_ms bigint, resumed_ms bigint")
@@ -167,7 +167,8 @@ def udf_co_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switches and readings sharing per-sensor state in one ordered pass: a
     caller's co-process implementation of the control gate. At one
     millisecond, scheduled closes apply first, then switches, then readings."""
-    readings = (tables.readings(spark, data_dir).where(F.col("ts_ms").isNotNull())
+    readings = (tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
+                .where(F.col("ts_ms").isNotNull())
                 .select("sensor_id", "ts_ms", "reading_id", "temperature",
                         F.lit(None).cast("bigint").alias("duration_ms"), F.lit(1).alias("_order")))
     switches = (tables.switches(spark, data_dir)
@@ -185,7 +186,7 @@ def udf_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> D
     task, and return what the store received."""
     folder = folder or fresh_location(spark, "udf_sink")
     target = local_path(folder)
-    df = tables.readings(spark, data_dir).select("reading_id", "sensor_id", "ts_ms", "temperature")
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
 
     def write(client, batch):
         client.write_rows([row.asDict() for row in batch])

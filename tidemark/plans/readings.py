@@ -16,7 +16,7 @@ from tidemark.sources import tables
 def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its sensor's running minimum temperature, keeping the
     sensor's first reading's event time (a keyed ``min``, not an arg-min)."""
-    df = tables.readings(spark, data_dir).select("reading_id", "sensor_id", "ts_ms", "temperature")
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
     out = _running_min(df, ["sensor_id"], ["reading_id"], "temperature", first_of=["ts_ms"],
                        sample=tables.readings(spark, data_dir, distinct=False))
     return out.select("reading_id", "sensor_id", F.col("first_ts_ms").alias("ts_ms"), "min_temp")
@@ -25,7 +25,7 @@ def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running fold per sensor: the first reading passes unchanged, later ones
     become (sensor, 0, lowest temperature so far)."""
-    df = tables.readings(spark, data_dir).select("reading_id", "sensor_id", "ts_ms", "temperature")
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
     raw = tables.readings(spark, data_dir, distinct=False)
     return running_reduce_min(df, ["sensor_id"], ["reading_id"], "temperature", "ts_ms", sample=raw).select(
         "reading_id", "sensor_id", "ts_ms", "temperature")
@@ -35,8 +35,8 @@ def late_rows_report(spark: SparkSession, data_dir: str, delay_ms: int = 5000,
                      bucket_ms: int = 3_600_000) -> DataFrame:
     """Per sensor and hour of event time: readings, how many were late against
     the feed-wide bounded watermark, and the largest lag behind it."""
-    df = (tables.readings(spark, data_dir).where(F.col("ts_ms").isNotNull())
-          .select("reading_id", "sensor_id", "ts_ms"))
+    df = (tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms"])
+          .where(F.col("ts_ms").isNotNull()))
     raw = tables.readings(spark, data_dir, distinct=False)
     df = L.with_watermark_column(df, ["reading_id"], "ts_ms", delay_ms, sample=raw)
     late = L.is_late("ts_ms", "wm_ms")
@@ -49,10 +49,14 @@ def late_rows_report(spark: SparkSession, data_dir: str, delay_ms: int = 5000,
 def latest_temperature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's most recently delivered reading (highest id) and how many
     distinct readings it has sent."""
-    df = tables.readings(spark, data_dir).where(F.col("sensor_id").isNotNull())
-    latest = F.max_by(F.struct("reading_id", "ts_ms", "temperature"), F.col("reading_id"))
-    return (df.groupBy("sensor_id").agg(latest.alias("_last"), F.count(F.lit(1)).alias("readings_seen"))
-            .select("sensor_id", "_last.reading_id", "_last.ts_ms", "_last.temperature", "readings_seen"))
+    df = (tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
+          .where(F.col("sensor_id").isNotNull()))
+    # One primitive max_by per column keeps the aggregate hash-based.
+    return df.groupBy("sensor_id").agg(
+        F.max("reading_id").alias("reading_id"),
+        F.max_by("ts_ms", "reading_id").alias("ts_ms"),
+        F.max_by("temperature", "reading_id").alias("temperature"),
+        F.count(F.lit(1)).alias("readings_seen"))
 
 
 # Reference SQL (DuckDB).

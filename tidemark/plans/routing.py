@@ -82,7 +82,7 @@ def co_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freezing_alarm(spark: SparkSession, data_dir: str, threshold: float = 32.0) -> DataFrame:
     """The freezing-alarm side output: readings strictly below the threshold."""
-    df = tables.readings(spark, data_dir)
+    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
     return T.below(df, "temperature", threshold).select("reading_id", "sensor_id", "ts_ms", "temperature")
 
 
@@ -98,11 +98,12 @@ def freezing_alarm_outputs(spark: SparkSession, data_dir: str, out_dir: str,
 
 def assign_event_time(spark: SparkSession, data_dir: str, clock: str = "event") -> DataFrame:
     """Attach the clock windows and timers use: event time or arrival time."""
-    df = tables.readings(spark, data_dir)
     if clock == "event":
+        df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
         ts = to_timestamp_ms(F.col("ts_ms"))
         df = df.where(F.col("ts_ms").isNotNull())
     elif clock == "arrival":
+        df = tables.readings(spark, data_dir, columns=["sensor_id", "ingest_ts", "temperature"])
         ts = F.date_trunc("millisecond", F.col("ingest_ts"))
     else:
         raise ValueError("clock must be 'event' or 'arrival'")

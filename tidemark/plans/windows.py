@@ -21,8 +21,7 @@ from tidemark.sources import tables
 
 
 def _timed_readings(spark: SparkSession, data_dir: str, distinct: bool) -> DataFrame:
-    return (tables.readings(spark, data_dir, distinct=distinct)
-            .select("reading_id", "sensor_id", "ts_ms", "temperature")
+    return (tables.readings(spark, data_dir, distinct=distinct, columns=["sensor_id", "ts_ms", "temperature"])
             .where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()))
 
 

@@ -73,14 +73,27 @@ def distinct_by_id(df: DataFrame, id_cols: str | list[str]) -> DataFrame:
     return df.repartition(*cols).distinct()
 
 
-def readings(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    df = read_table(spark, data_dir, "readings")
-    return distinct_by_id(df, "reading_id") if distinct else df
-
-
-def user_actions(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    df = read_table(spark, data_dir, "user_actions")
-    return distinct_by_id(df, "action_id") if distinct else df
+def _load(spark: SparkSession, data_dir: str, name: str, ids, distinct: bool,
+          columns: list[str] | None) -> DataFrame:
+    """Read a table, keep ``columns`` (all by default) and drop re-delivered
+    copies. Copies are identical rows, so they stay identical on any subset of
+    columns: projecting first narrows both the scan and the de-duplication
+    shuffle."""
+    df = read_table(spark, data_dir, name)
+    if columns is not None:
+        id_list = [ids] if isinstance(ids, str) else list(ids)
+        df = df.select(*dict.fromkeys([*id_list, *columns]))
+    return distinct_by_id(df, ids) if distinct else df
+
+
+def readings(spark: SparkSession, data_dir: str, distinct: bool = True,
+             columns: list[str] | None = None) -> DataFrame:
+    return _load(spark, data_dir, "readings", "reading_id", distinct, columns)
+
+
+def user_actions(spark: SparkSession, data_dir: str, distinct: bool = True,
+                 columns: list[str] | None = None) -> DataFrame:
+    return _load(spark, data_dir, "user_actions", "action_id", distinct, columns)
 
 
 def login_events(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
