@@ -86,3 +86,17 @@ def test_periodic_matches_sequential_model(spark, tmp_path):
     d = write_tables(spark, tmp_path, readings=rows + rows[:10])
     got = sorted((r.report_ms, r["count"]) for r in Al.periodic_count_report(spark, d).collect())
     assert got == periodic_model(times)
+
+
+@pytest.mark.parametrize("chunk_periods", [1, 3, 256])
+def test_periodic_chunked_matches_model(spark, tmp_path, chunk_periods):
+    from tidemark.operators.timers import periodic_reports
+    rnd = random.Random(chunk_periods)
+    times = sorted(rnd.choice([rnd.randint(0, 300_000), rnd.randint(500_000, 520_000)]) for _ in range(700))
+    times += [10 ** 6, 10 ** 6 + 25_000]
+    rows = readings_rows([(t, 1.0) for t in times])
+    d = write_tables(spark, tmp_path, readings=rows)
+    df = spark.read.parquet(f"{d}/readings.parquet")
+    got = sorted((r.report_ms, r["count"]) for r in
+                 periodic_reports(df, "sensor_id", "ts_ms", "reading_id", 10_000, chunk_periods=chunk_periods).collect())
+    assert got == periodic_model(times)

@@ -9,9 +9,10 @@ streamed per-key process (:func:`tidemark.operators.udfs.keyed_process`):
 * rising alerts: a fall cancels any pending deadline, so the readings
   between two falls (a run) are independent of all others; a run only needs
   the time of the fall that ends it;
-* periodic reports: after a gap of at least one period every pending
-  deadline has fired, so readings between such gaps (a segment) restart
-  the chain; a global running index gives each report's count.
+* periodic reports: time chunks are linked only by the one deadline pending
+  at their boundary; each chunk's map from entering to leaving deadline is
+  computed in parallel, a walk over the small maps fixes the true entering
+  deadlines, and a second parallel pass emits the reports.
 
 Ties follow the rule "a deadline at ``t`` fires before readings stamped
 ``t``", and at the end of a table every pending deadline fires.
@@ -19,9 +20,11 @@ Ties follow the rule "a deadline at ``t`` fires before readings stamped
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import window_start
 from tidemark.operators.scan import Carry, ordered_scan, scan_splits
 from tidemark.operators.udfs import KeyedProcessor, keyed_process
 
@@ -92,53 +95,153 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
                          f"{key} {key_type}, alert_ms bigint")
 
 
-class _PeriodicChain(KeyedProcessor):
-    """Reports of one segment: a row arms ``t + period`` if none is pending; a
-    deadline fires before the first row at or after it and reports how many
-    rows came before (the row's global index); the last deadline reports
-    every row up to the segment's end."""
+class _ChunkMap(KeyedProcessor):
+    """First pass over one time chunk of a key: for every deadline the chunk
+    can be entered with, the deadline it is left with.
+
+    The chain depends on the entering deadline ``D`` only through the first
+    reading at or after ``D``; entering deadlines are below the chunk start
+    plus one period, so only readings in that first period are candidates.
+    Chains from different candidates converge, so the map is kept as
+    intervals of ``D`` with one leaving deadline each."""
+
+    def __init__(self, period_ms: int, chunk_ms: int):
+        self.period, self.chunk = period_ms, chunk_ms
+
+    def start(self, key):
+        self.ts, self.idx = [], []
+
+    def process(self, key, rows):
+        self.ts.extend(rows["_t"].tolist())
+        self.idx.extend(rows["_idx"].tolist())
+        return ()
+
+    def finish(self, key):
+        t = np.asarray(self.ts, dtype=np.int64)
+        m = len(t)
+        nxt = np.searchsorted(t, t + self.period, side="left")
+        last = list(range(m))
+        for j in range(m - 1, -1, -1):
+            if nxt[j] < m:
+                last[j] = last[nxt[j]]
+        chunk_start = int(key[1])
+        candidates = int(np.searchsorted(t, chunk_start + self.period, side="left"))
+        out, lower = [], None
+        for j in range(min(candidates + 1, m)):
+            leave = int(t[last[j]]) + self.period
+            upper = int(t[j])
+            if out and out[-1][5] == leave:
+                out[-1] = out[-1][:4] + (upper, leave, out[-1][6], out[-1][7])
+            else:
+                out.append((key[0], chunk_start, int(t[-1]), lower, upper, leave, int(self.idx[-1]) + 1, m))
+            lower = upper
+        return out
+
+
+class _Stitch(KeyedProcessor):
+    """Walks a key's chunk maps in time order to find the deadline each chunk
+    is really entered with, and the deadline pending at the end of input."""
+
+    def start(self, key):
+        self.pending = None
+        self.chunk = None
+        self.total = 0
+        self.entries = []
+
+    def _close_chunk(self):
+        if self.chunk is None:
+            return
+        cid, last_t, intervals, total = self.chunk
+        self.entries.append((self.key0, cid, self.pending, None, None))
+        d = self.pending
+        if d is None:
+            self.pending = intervals[0][2]
+        elif d <= last_t:
+            for lo, hi, leave in intervals:
+                if (lo is None or d > lo) and d <= hi:
+                    self.pending = leave
+                    break
+        self.total = total
+        self.chunk = None
+
+    def process(self, key, rows):
+        self.key0 = key[0]
+        for cid, last_t, lo, hi, leave, total in zip(
+                rows["_chunk"].tolist(), rows["_last_t"].tolist(), rows["_lower"].tolist(),
+                rows["_upper"].tolist(), rows["_leave"].tolist(), rows["_total"].tolist()):
+            lo = None if lo is None or lo != lo else int(lo)
+            if self.chunk is None or self.chunk[0] != cid:
+                self._close_chunk()
+                self.chunk = (cid, int(last_t), [], int(total))
+            self.chunk[2].append((lo, int(hi), int(leave)))
+        return ()
+
+    def finish(self, key):
+        self.key0 = key[0]
+        self._close_chunk()
+        out = list(self.entries)
+        if self.pending is not None:
+            out.append((key[0], None, None, self.pending, self.total))
+        return out
+
+
+class _ChunkReports(KeyedProcessor):
+    """Second pass over one chunk: the chain from its true entering deadline."""
 
     def __init__(self, period_ms: int):
         self.period = period_ms
 
     def start(self, key):
         self.pending = None
-        self.seen = 0
+        self.started = False
 
     def process(self, key, rows):
         out = []
-        for t, idx in zip(rows["_t"].tolist(), rows["_idx"].tolist()):
+        for t, idx, d_in in zip(rows["_t"].tolist(), rows["_idx"].tolist(), rows["_d_in"].tolist()):
+            if not self.started:
+                self.pending = None if d_in is None or d_in != d_in else int(d_in)
+                self.started = True
             t, idx = int(t), int(idx)
             if self.pending is not None and t >= self.pending:
                 out.append((key[0], self.pending, idx))
                 self.pending = None
             if self.pending is None:
                 self.pending = t + self.period
-            self.seen = idx + 1
         return out
 
-    def finish(self, key):
-        if self.pending is not None:
-            return [(key[0], self.pending, self.seen)]
-        return []
-
 
 def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms: int = 10_000,
-                     sample: DataFrame | None = None) -> DataFrame:
+                     sample: DataFrame | None = None, chunk_periods: int = 256) -> DataFrame:
     """Reports ``(key, report_ms, count)`` of the self-re-arming timer: a row
     arms a deadline ``ts + period`` when none is pending, and each deadline
-    reports the key's number of rows stamped before it."""
+    reports the key's number of rows stamped before it.
+
+    Exact and parallel: rows get their global index by the ordered scan and
+    are cut into time chunks of ``chunk_periods`` periods. A first pass maps,
+    per chunk, entering deadline to leaving deadline; a per-key walk over
+    those small maps (about one row per chunk) fixes each chunk's entering
+    deadline; a second pass replays each chunk from it and emits the reports.
+    No task holds more than one chunk of one key."""
     rows = df.where(F.col(ts).isNotNull()).select(
         F.col(key).alias("_key"), F.col(ts).alias("_t"), F.col(tiebreak).alias("_tb"))
     splits = scan_splits(sample if sample is not None else df, ts)
-    scanned = ordered_scan(rows, ["_key"], ["_t", "_tb"], [
-        Carry("_prev_t", "prev", F.col("_t")),
-        Carry("_idx", "sum", F.lit(1)),
-    ], splits=splits)
-    starts = F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= F.lit(int(period_ms)))
-    segs = ordered_scan(scanned.withColumn("_start", starts.cast("long")), ["_key"], ["_t", "_tb"],
-                        [Carry("_seg", "sum", F.col("_start"), inclusive=True)], splits=splits)
+    indexed = ordered_scan(rows, ["_key"], ["_t", "_tb"], [Carry("_idx", "sum", F.lit(1))], splits=splits)
+    chunk_ms = int(period_ms) * int(chunk_periods)
+    chunked = indexed.withColumn("_chunk", window_start(F.col("_t"), chunk_ms))
     key_type = df.schema[key].dataType.simpleString()
-    return keyed_process(segs.select("_key", "_seg", "_t", "_tb", "_idx"), ["_key", "_seg"], ["_t", "_tb"],
-                         lambda: _PeriodicChain(period_ms),
-                         f"{key} {key_type}, report_ms bigint, count bigint")
+
+    maps = keyed_process(chunked, ["_key", "_chunk"], ["_t", "_tb"],
+                         lambda: _ChunkMap(period_ms, chunk_ms),
+                         f"_key {key_type}, _chunk bigint, _last_t bigint, _lower bigint, _upper bigint, "
+                         "_leave bigint, _total bigint, _rows bigint")
+    entries = keyed_process(maps, ["_key"], ["_chunk", "_upper"], _Stitch,
+                            f"_key {key_type}, _chunk bigint, _d_in bigint, _end_ms bigint, _end_count bigint")
+    starts = entries.where(F.col("_chunk").isNotNull()).select(
+        F.col("_key").alias("_ek"), F.col("_chunk").alias("_ec"), "_d_in")
+    cond = F.col("_key").eqNullSafe(F.col("_ek")) & (F.col("_chunk") == F.col("_ec"))
+    replay = chunked.join(starts, cond, "inner").select("_key", "_chunk", "_t", "_tb", "_idx", "_d_in")
+    reports = keyed_process(replay, ["_key", "_chunk"], ["_t", "_tb"], lambda: _ChunkReports(period_ms),
+                            f"{key} {key_type}, report_ms bigint, count bigint")
+    final = entries.where(F.col("_chunk").isNull()).select(
+        F.col("_key").alias(key), F.col("_end_ms").alias("report_ms"), F.col("_end_count").alias("count"))
+    return reports.unionByName(final)
