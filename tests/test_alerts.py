@@ -100,3 +100,19 @@ def test_periodic_chunked_matches_model(spark, tmp_path, chunk_periods):
     got = sorted((r.report_ms, r["count"]) for r in
                  periodic_reports(df, "sensor_id", "ts_ms", "reading_id", 10_000, chunk_periods=chunk_periods).collect())
     assert got == periodic_model(times)
+
+
+@pytest.mark.parametrize("chunk_periods", [1, 4])
+def test_rising_long_run_in_small_chunks(spark, tmp_path, chunk_periods):
+    from tidemark.operators.timers import rising_alerts
+    rnd = random.Random(3)
+    pts, temp, t = [], 0.0, 0
+    for i in range(1500):
+        t += rnd.choice([70, 150, 400, 1000])
+        temp += rnd.choice([0.5, 0.5, 0.5, 0.0]) if i != 900 else -5.0
+        pts.append((t, temp))
+    d = write_tables(spark, tmp_path, readings=readings_rows(pts))
+    df = spark.read.parquet(f"{d}/readings.parquet")
+    got = sorted(r.alert_ms for r in rising_alerts(df, "sensor_id", "ts_ms", "temperature", "reading_id",
+                                                   chunk_periods=chunk_periods).collect())
+    assert got == sorted(rising_model(pts))

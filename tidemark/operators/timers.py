@@ -2,17 +2,19 @@
 
 Each deadline here depends on the one before it (a timer is armed only
 when none is pending), which no window or aggregate expresses. The work is
-split into pieces that are provably independent, using the distributed
-ordered scan, and only the short chain step inside a piece runs as a
-streamed per-key process (:func:`tidemark.operators.udfs.keyed_process`):
-
-* rising alerts: a fall cancels any pending deadline, so the readings
-  between two falls (a run) are independent of all others; a run only needs
-  the time of the fall that ends it;
-* periodic reports: time chunks are linked only by the one deadline pending
-  at their boundary; each chunk's map from entering to leaving deadline is
-  computed in parallel, a walk over the small maps fixes the true entering
-  deadlines, and a second parallel pass emits the reports.
+split with the distributed ordered scan, and the chain steps run as streamed
+per-piece processes (:func:`tidemark.operators.udfs.keyed_process`):
+
+* :func:`deadline_chain`, the self-re-arming timer, cuts time into chunks
+  that are linked only by the one deadline pending at their boundary. Each
+  chunk's map from entering to leaving deadline is computed in parallel
+  (chains from different entries converge, so the map is a few intervals),
+  a walk over the small maps fixes the true entering deadlines, and a
+  second parallel pass emits the reports;
+* periodic reports are that chain over a sensor's readings;
+* rising alerts: a fall cancels any pending deadline, so each run between
+  two falls is independent; inside a run the timer is the same chain over
+  the rises, and the run's closing fall cancels a last deadline after it.
 
 Ties follow the rule "a deadline at ``t`` fires before readings stamped
 ``t``", and at the end of a table every pending deadline fires.
@@ -29,39 +31,9 @@ from tidemark.operators.scan import Carry, ordered_scan, scan_splits
 from tidemark.operators.udfs import KeyedProcessor, keyed_process
 
 
-class _RisingChain(KeyedProcessor):
-    """Deadlines of one run: a rise arms ``t + hold`` unless one is pending;
-    a pending deadline fires at the first rise at or after it; the last one
-    fires only if the run's closing fall does not come before it."""
-
-    def __init__(self, hold_ms: int):
-        self.hold = hold_ms
-
-    def start(self, key):
-        self.pending = None
-        self.end = None
-
-    def process(self, key, rows):
-        out = []
-        for t, end in zip(rows["_t"].tolist(), rows["_run_end"].tolist()):
-            t = int(t)
-            self.end = None if end is None or end != end else int(end)
-            if self.pending is not None and t >= self.pending:
-                out.append((key[0], self.pending))
-                self.pending = None
-            if self.pending is None:
-                self.pending = t + self.hold
-        return out
-
-    def finish(self, key):
-        if self.pending is not None and (self.end is None or self.pending <= self.end):
-            return [(key[0], self.pending)]
-        return []
-
-
 def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
                   hold_ms: int = 1000, zero_resets: bool = False,
-                  sample: DataFrame | None = None) -> DataFrame:
+                  sample: DataFrame | None = None, chunk_periods: int = 256) -> DataFrame:
     """Alert times ``(key, alert_ms)`` of the rising-value timer.
 
     Per key, in (``ts``, ``tiebreak``) order, a strict rise over the previous
@@ -87,12 +59,16 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
                         [Carry("_run", "sum", F.col("_fall").cast("long"), inclusive=True)], splits=splits)
     ends = (runs.where("_fall").select(F.col("_key").alias("_ek"), (F.col("_run") - 1).alias("_er"),
                                        F.col("_t").alias("_run_end")))
-    rises = runs.where("_rise")
-    cond = F.col("_key").eqNullSafe(F.col("_ek")) & (F.col("_run") == F.col("_er"))
-    pieces = rises.join(ends, cond, "left").select("_key", "_run", "_t", "_tb", "_run_end")
+    rises = runs.where("_rise").select("_key", "_run", "_t", "_tb")
     key_type = df.schema[key].dataType.simpleString()
-    return keyed_process(pieces, ["_key", "_run"], ["_t", "_tb"], lambda: _RisingChain(hold_ms),
-                         f"{key} {key_type}, alert_ms bigint")
+    # Between two falls the alert timer is the self-re-arming chain over the
+    # rises; the fall that closes the run cancels a deadline after it.
+    chain = deadline_chain(rises, ["_key", "_run"], f"_key {key_type}, _run bigint", hold_ms, splits,
+                           chunk_periods, with_counts=False)
+    cond = F.col("_key").eqNullSafe(F.col("_ek")) & (F.col("_run") == F.col("_er"))
+    alerts = chain.join(ends, cond, "left").where(
+        F.col("_run_end").isNull() | (F.col("report_ms") <= F.col("_run_end")))
+    return alerts.select(F.col("_key").alias(key), F.col("report_ms").alias("alert_ms"))
 
 
 class _ChunkMap(KeyedProcessor):
@@ -124,16 +100,16 @@ class _ChunkMap(KeyedProcessor):
         for j in range(m - 1, -1, -1):
             if nxt[j] < m:
                 last[j] = last[nxt[j]]
-        chunk_start = int(key[1])
+        chunk_start = int(key[-1])
         candidates = int(np.searchsorted(t, chunk_start + self.period, side="left"))
         out, lower = [], None
         for j in range(min(candidates + 1, m)):
             leave = int(t[last[j]]) + self.period
             upper = int(t[j])
-            if out and out[-1][5] == leave:
-                out[-1] = out[-1][:4] + (upper, leave, out[-1][6], out[-1][7])
+            if out and out[-1][-3] == leave:
+                out[-1] = out[-1][:-4] + (upper, leave, out[-1][-2], out[-1][-1])
             else:
-                out.append((key[0], chunk_start, int(t[-1]), lower, upper, leave, int(self.idx[-1]) + 1, m))
+                out.append((*key[:-1], chunk_start, int(t[-1]), lower, upper, leave, int(self.idx[-1]) + 1, m))
             lower = upper
         return out
 
@@ -152,7 +128,7 @@ class _Stitch(KeyedProcessor):
         if self.chunk is None:
             return
         cid, last_t, intervals, total = self.chunk
-        self.entries.append((self.key0, cid, self.pending, None, None))
+        self.entries.append((*self.key, cid, self.pending, None, None))
         d = self.pending
         if d is None:
             self.pending = intervals[0][2]
@@ -165,7 +141,7 @@ class _Stitch(KeyedProcessor):
         self.chunk = None
 
     def process(self, key, rows):
-        self.key0 = key[0]
+        self.key = key
         for cid, last_t, lo, hi, leave, total in zip(
                 rows["_chunk"].tolist(), rows["_last_t"].tolist(), rows["_lower"].tolist(),
                 rows["_upper"].tolist(), rows["_leave"].tolist(), rows["_total"].tolist()):
@@ -177,11 +153,11 @@ class _Stitch(KeyedProcessor):
         return ()
 
     def finish(self, key):
-        self.key0 = key[0]
+        self.key = key
         self._close_chunk()
         out = list(self.entries)
         if self.pending is not None:
-            out.append((key[0], None, None, self.pending, self.total))
+            out.append((*key, None, None, self.pending, self.total))
         return out
 
 
@@ -203,13 +179,46 @@ class _ChunkReports(KeyedProcessor):
                 self.started = True
             t, idx = int(t), int(idx)
             if self.pending is not None and t >= self.pending:
-                out.append((key[0], self.pending, idx))
+                out.append((*key[:-1], self.pending, idx))
                 self.pending = None
             if self.pending is None:
                 self.pending = t + self.period
         return out
 
 
+def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms: int,
+                   splits: list | None, chunk_periods: int = 256, with_counts: bool = True) -> DataFrame:
+    """The self-re-arming deadline chain per key over ``rows`` with columns
+    ``keys``, ``_t`` and ``_tb``: a row arms ``_t + period`` when nothing is
+    pending, a pending deadline fires before the first row at or after it.
+    Returns ``keys, report_ms, count`` (rows before the deadline; 0 when
+    ``with_counts`` is off) for every deadline, including those pending at
+    the end of input."""
+    if with_counts:
+        indexed = ordered_scan(rows, keys, ["_t", "_tb"], [Carry("_idx", "sum", F.lit(1))], splits=splits)
+    else:
+        indexed = rows.withColumn("_idx", F.lit(0).cast("long"))
+    chunk_ms = int(period_ms) * int(chunk_periods)
+    chunked = indexed.withColumn("_chunk", window_start(F.col("_t"), chunk_ms))
+    maps = keyed_process(chunked, [*keys, "_chunk"], ["_t", "_tb"],
+                         lambda: _ChunkMap(period_ms, chunk_ms),
+                         f"{schema_keys}, _chunk bigint, _last_t bigint, _lower bigint, _upper bigint, "
+                         "_leave bigint, _total bigint, _rows bigint")
+    entries = keyed_process(maps, keys, ["_chunk", "_upper"], _Stitch,
+                            f"{schema_keys}, _chunk bigint, _d_in bigint, _end_ms bigint, _end_count bigint")
+    starts = entries.where(F.col("_chunk").isNotNull()).select(
+        *[F.col(k).alias(f"_e{k}") for k in keys], F.col("_chunk").alias("_ec"), "_d_in")
+    cond = F.col("_chunk") == F.col("_ec")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_e{k}"))
+    replay = chunked.join(starts, cond, "inner").select(*keys, "_chunk", "_t", "_tb", "_idx", "_d_in")
+    reports = keyed_process(replay, [*keys, "_chunk"], ["_t", "_tb"], lambda: _ChunkReports(period_ms),
+                            f"{schema_keys}, report_ms bigint, count bigint")
+    final = entries.where(F.col("_chunk").isNull()).select(
+        *keys, F.col("_end_ms").alias("report_ms"), F.col("_end_count").alias("count"))
+    return reports.unionByName(final)
+
+
 def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms: int = 10_000,
                      sample: DataFrame | None = None, chunk_periods: int = 256) -> DataFrame:
     """Reports ``(key, report_ms, count)`` of the self-re-arming timer: a row
@@ -225,23 +234,6 @@ def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms:
     rows = df.where(F.col(ts).isNotNull()).select(
         F.col(key).alias("_key"), F.col(ts).alias("_t"), F.col(tiebreak).alias("_tb"))
     splits = scan_splits(sample if sample is not None else df, ts)
-    indexed = ordered_scan(rows, ["_key"], ["_t", "_tb"], [Carry("_idx", "sum", F.lit(1))], splits=splits)
-    chunk_ms = int(period_ms) * int(chunk_periods)
-    chunked = indexed.withColumn("_chunk", window_start(F.col("_t"), chunk_ms))
     key_type = df.schema[key].dataType.simpleString()
-
-    maps = keyed_process(chunked, ["_key", "_chunk"], ["_t", "_tb"],
-                         lambda: _ChunkMap(period_ms, chunk_ms),
-                         f"_key {key_type}, _chunk bigint, _last_t bigint, _lower bigint, _upper bigint, "
-                         "_leave bigint, _total bigint, _rows bigint")
-    entries = keyed_process(maps, ["_key"], ["_chunk", "_upper"], _Stitch,
-                            f"_key {key_type}, _chunk bigint, _d_in bigint, _end_ms bigint, _end_count bigint")
-    starts = entries.where(F.col("_chunk").isNotNull()).select(
-        F.col("_key").alias("_ek"), F.col("_chunk").alias("_ec"), "_d_in")
-    cond = F.col("_key").eqNullSafe(F.col("_ek")) & (F.col("_chunk") == F.col("_ec"))
-    replay = chunked.join(starts, cond, "inner").select("_key", "_chunk", "_t", "_tb", "_idx", "_d_in")
-    reports = keyed_process(replay, ["_key", "_chunk"], ["_t", "_tb"], lambda: _ChunkReports(period_ms),
-                            f"{key} {key_type}, report_ms bigint, count bigint")
-    final = entries.where(F.col("_chunk").isNull()).select(
-        F.col("_key").alias(key), F.col("_end_ms").alias("report_ms"), F.col("_end_count").alias("count"))
-    return reports.unionByName(final)
+    out = deadline_chain(rows, ["_key"], f"_key {key_type}", period_ms, splits, chunk_periods)
+    return out.select(F.col("_key").alias(key), "report_ms", "count")
