@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import activity, alerts, delivery, events, gating, hooks, readings, routing, windows, words
 from tidemark.streaming import joins as stream_joins
+from tidemark.streaming import more as stream_more
 from tidemark.streaming import stateful as stream_state
 from tidemark.streaming import windows as stream_windows
 
@@ -71,6 +72,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "stream_interval_join": stream_joins.stream_interval_join,
         "stream_rising_temperature_alert": stream_state.stream_rising_temperature_alert,
         "stream_control_gate": stream_state.stream_control_gate,
+        "tumbling_avg_stream": stream_windows.tumbling_avg_stream,
+        "windowed_word_count_stream": stream_more.windowed_word_count_stream,
+        "running_word_count_stream": stream_more.running_word_count_stream,
+        "late_row_split_stream": stream_more.late_row_split_stream,
+        "event_time_timer_stream": stream_more.event_time_timer_stream,
+        "login_fail_sequence_stream": stream_more.login_fail_sequence_stream,
+        "periodic_count_report_stream": stream_state.stream_periodic_count_report,
         "udf_scalar": hooks.udf_scalar,
         "udtf_flat_map": hooks.udtf_flat_map,
         "udaf_mergeable": hooks.udaf_mergeable,
