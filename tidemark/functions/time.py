@@ -34,11 +34,6 @@ def sliding_starts(ts_ms, size_ms: int, slide_ms: int) -> Column:
     return F.array(*[last - F.lit((n - 1 - i) * slide_ms) for i in range(n)])
 
 
-def next_whole_second(ts_ms) -> Column:
-    """The first whole second strictly after ``ts_ms``."""
-    return window_start(ts_ms, 1000) + F.lit(1000)
-
-
 def to_timestamp_ms(ts_ms) -> Column:
     """Epoch milliseconds to a timestamp."""
     return F.timestamp_millis(_col(ts_ms))
@@ -47,22 +42,3 @@ def to_timestamp_ms(ts_ms) -> Column:
 def epoch_ms(ts) -> Column:
     """Timestamp to epoch milliseconds, sub-millisecond digits dropped."""
     return F.unix_millis(_col(ts))
-
-
-def parse_duration_ms(value) -> int:
-    """Accept ``5000``, ``"5 seconds"``, ``"10 min"``, ``"1 hour"`` and return ms."""
-    if isinstance(value, (int, float)):
-        return int(value)
-    text = str(value).strip().lower()
-    units = {
-        "ms": 1, "millisecond": 1, "milliseconds": 1,
-        "s": 1000, "sec": 1000, "second": 1000, "seconds": 1000,
-        "m": 60_000, "min": 60_000, "minute": 60_000, "minutes": 60_000,
-        "h": 3_600_000, "hour": 3_600_000, "hours": 3_600_000,
-        "d": 86_400_000, "day": 86_400_000, "days": 86_400_000,
-    }
-    parts = text.split()
-    if len(parts) == 1:
-        return int(parts[0])
-    amount, unit = parts
-    return int(float(amount) * units[unit])

@@ -10,16 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Record-id column of each feed table: copies share it.
-RECORD_ID = {
-    "readings": "reading_id",
-    "user_actions": "action_id",
-    "login_events": "login_id",
-    "switches": "switch_id",
-    "word_lines": "line_id",
-    "event_lines": "line_id",
-}
-
 # Columns that identify a queue record.
 MESSAGE_COORDINATES = ["topic", "msg_partition", "msg_offset"]
 
@@ -46,20 +36,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one feed table as a file stream with its declared schema.
-
-    The folder is watched for files named like the table, so newly landed
-    files of the same table are picked up by later micro-batches.
-    """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet*"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
-
-
 def distinct_by_id(df: DataFrame, id_cols: str | list[str]) -> DataFrame:
     """Keep one row per record id.
 
@@ -121,8 +97,3 @@ def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "temperatures")
-
-
-def epoch_ms(col) -> F.Column:
-    """Timestamp to epoch milliseconds (sub-millisecond digits dropped)."""
-    return F.unix_millis(F.col(col) if isinstance(col, str) else col)
