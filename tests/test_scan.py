@@ -39,3 +39,20 @@ def test_scan_matches_windows(spark, rows, buckets):
         Carry("fs", "first", F.col("v")),
     ], buckets=buckets).select("id", "mx", "mn", "sm", "pv", "ln", "fs")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, reference(df).collect()))
+
+
+def test_scan_with_many_buckets_uses_binary_search(spark):
+    import random
+    rnd = random.Random(1)
+    data = [(i, rnd.choice(["a", "b", None]), rnd.randint(0, 100_000), rnd.choice([None, rnd.randint(-50, 50)]))
+            for i in range(4000)]
+    df = spark.createDataFrame(data, "id long, k string, t long, v long")
+    got = ordered_scan(df, ["k"], ["t", "id"], [
+        Carry("mx", "max", F.col("v")),
+        Carry("mn", "min", F.col("v"), inclusive=True),
+        Carry("sm", "sum", F.col("v"), inclusive=True),
+        Carry("pv", "prev", F.col("v")),
+        Carry("ln", "last_nonnull", F.col("v")),
+        Carry("fs", "first", F.col("v")),
+    ], buckets=600).select("id", "mx", "mn", "sm", "pv", "ln", "fs")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, reference(df).collect()))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import bucket_count, bucket_of, quantile_splits
+from tidemark.operators.scan import bucket_count, quantile_splits, with_buckets
 
 
 def sequence_match(df: DataFrame, key: str, ts: str, tiebreak: str, step_col: str,
@@ -29,13 +29,13 @@ def sequence_match(df: DataFrame, key: str, ts: str, tiebreak: str, step_col: st
     ``last ts - first ts < within_ms``."""
     n = len(steps)
     source = sample if sample is not None else df
-    splits = quantile_splits(source.where(F.col(ts).isNotNull()), ts, bucket_count(df, buckets))
-    home = bucket_of(F.col(ts), splits)
-    reach = bucket_of(F.col(ts) - F.lit(int(within_ms)), splits)
+    splits = quantile_splits(source.where(F.col(ts).isNotNull()), ts, bucket_count(source, buckets))
     payload = F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tb"), F.col(step_col).alias("step"),
                        *[F.col(c).alias(c) for c in carry])
-    spread = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-              .select(F.col(key).alias("_key"), payload.alias("_e"), home.alias("_home"), reach.alias("_reach"))
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    rows = with_buckets(rows, F.col(ts), name="_home", splits=splits)
+    rows = with_buckets(rows, F.col(ts) - F.lit(int(within_ms)), name="_reach", splits=splits)
+    spread = (rows.select(F.col(key).alias("_key"), payload.alias("_e"), "_home", "_reach")
               .withColumn("_bucket", F.explode(F.sequence(F.col("_reach"), F.col("_home")))))
     w = Window.partitionBy("_key", "_bucket").orderBy(F.col("_e.ts"), F.col("_e.tb"))
     nxt = [F.col("_e")] + [F.lead("_e", i).over(w) for i in range(1, n)]

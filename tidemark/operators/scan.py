@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import default_parallelism
 
 BUCKET = "_scan_bucket"
 KINDS = {"max", "min", "sum", "prev", "last_nonnull", "first"}
@@ -57,23 +56,43 @@ class Carry:
             raise ValueError(f"unknown carry kind {self.kind!r}")
 
 
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 1 << 17
+TREE_LIMIT = 255
+
+
 def bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """Buckets for a scan over ``df``: about ``ROWS_PER_BUCKET`` rows each.
+
+    The row count of a raw Parquet table comes from file footers; at least 8
+    buckets, so small inputs still exercise the carry, and at most
+    ``MAX_BUCKETS``."""
     if buckets:
         return max(1, int(buckets))
-    return min(4096, max(8, 4 * default_parallelism(df.sparkSession)))
+    key = ("rows", df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _SPLITS_CACHE:
+        _remember(key, df.count())
+    rows = _SPLITS_CACHE[key]
+    return int(min(MAX_BUCKETS, max(8, -(-rows // ROWS_PER_BUCKET))))
 
 
 _SPLITS_CACHE: dict = {}
-_SPLITS_CACHE_SIZE = 64
+_SPLITS_CACHE_SIZE = 128
+
+
+def _remember(key, value) -> None:
+    if len(_SPLITS_CACHE) >= _SPLITS_CACHE_SIZE:
+        _SPLITS_CACHE.pop(next(iter(_SPLITS_CACHE)))
+    _SPLITS_CACHE[key] = value
 
 
 def quantile_splits(df: DataFrame, col: str, buckets: int) -> list:
     """Approximate quantile bounds that cut ``col`` into ``buckets`` parts.
 
     One distributed pass over a single column; only ``buckets - 1`` numbers
-    come back to the driver. Bounds are remembered per (input plan, column,
-    count) for the session: they only balance the buckets, so a stale value
-    can never change a result.
+    come back to the driver. Bounds (and row counts) are remembered per input
+    plan for the session: they only balance the buckets, so a stale value can
+    never change a result.
     """
     if buckets <= 1:
         return []
@@ -81,9 +100,7 @@ def quantile_splits(df: DataFrame, col: str, buckets: int) -> list:
     if key in _SPLITS_CACHE:
         return _SPLITS_CACHE[key]
     splits = _compute_splits(df, col, buckets)
-    if len(_SPLITS_CACHE) >= _SPLITS_CACHE_SIZE:
-        _SPLITS_CACHE.pop(next(iter(_SPLITS_CACHE)))
-    _SPLITS_CACHE[key] = splits
+    _remember(key, splits)
     return splits
 
 
@@ -99,7 +116,9 @@ def _compute_splits(df: DataFrame, col: str, buckets: int) -> list:
 
 def bucket_of(col: Column, splits: list) -> Column:
     """Index of the bucket holding ``col``: a balanced tree of comparisons,
-    so each row pays ``log2(len(splits))`` comparisons inside generated code."""
+    so each row pays ``log2(len(splits))`` comparisons inside generated code.
+    Meant for up to ``TREE_LIMIT`` splits; :func:`with_buckets` switches to a
+    binary search for more."""
 
     def tree(lo: int, hi: int) -> Column:
         if lo == hi:
@@ -117,13 +136,26 @@ def scan_splits(sample: DataFrame, on: str, buckets: int | None = None) -> list:
     return quantile_splits(sample, on, bucket_count(sample, buckets))
 
 
-def with_buckets(df: DataFrame, on: str, buckets: int | None = None,
+def with_buckets(df: DataFrame, on, buckets: int | None = None,
                  sample: DataFrame | None = None, name: str = BUCKET,
                  splits: list | None = None) -> DataFrame:
-    """Add a bucket index that is non-decreasing in ``on``."""
+    """Add a bucket index that is non-decreasing in ``on`` (a column name, or
+    an expression when ``splits`` are given)."""
     if splits is None:
         splits = scan_splits(sample if sample is not None else df, on, buckets)
-    return df.withColumn(name, bucket_of(F.col(on), splits))
+    value = F.col(on) if isinstance(on, str) else on
+    if len(splits) <= TREE_LIMIT:
+        return df.withColumn(name, bucket_of(value, splits))
+    # Many buckets: Spark's Bucketizer does a binary search in the JVM. The
+    # values go through double, which keeps their order (equal doubles only
+    # merge neighbouring bounds), so buckets stay monotone.
+    from pyspark.ml.feature import Bucketizer
+    bounds = sorted({float(x) for x in splits})
+    edges = [float("-inf"), *bounds, float("inf")]
+    src = f"{name}_value"
+    staged = df.withColumn(src, value.cast("double"))
+    out = Bucketizer(splits=edges, inputCol=src, outputCol=name, handleInvalid="keep").transform(staged)
+    return out.withColumn(name, F.col(name).cast("int")).drop(src)
 
 
 def _summary_agg(c: Carry, order: list[str]) -> Column:
