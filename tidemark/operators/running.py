@@ -28,11 +28,12 @@ def running_reduce_min(df: DataFrame, keys: list[str], order: list[str], value:
                        time_col: str, sample: DataFrame | None = None) -> DataFrame:
     """A running fold that passes the key's first row unchanged and turns
     every later row into ``(key, 0, lowest value so far)``."""
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     scanned = ordered_scan(df, keys, order, [
         Carry("_min", "min", F.col(value), inclusive=True),
-        Carry("_first", "first", F.struct(*order)),
+        Carry("_first", "first", position),
     ], sample=sample)
-    first = F.struct(*order) == F.col("_first")
+    first = position == F.col("_first")
     return (scanned
             .withColumn(time_col, F.when(first, F.col(time_col)).otherwise(F.lit(0)))
             .withColumn(value, F.when(first, F.col(value)).otherwise(F.col("_min")))

@@ -159,7 +159,9 @@ def with_buckets(df: DataFrame, on, buckets: int | None = None,
 
 
 def _summary_agg(c: Carry, order: list[str]) -> Column:
-    key = F.struct(*order)
+    # A single order column is used as is: a primitive ordering keeps the
+    # summary a hash aggregate, where a struct ordering needs a sort.
+    key = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     if c.kind == "max":
         return F.max(c.expr)
     if c.kind == "min":
