@@ -7,9 +7,9 @@ from tidemark.plans import alerts as Al
 
 
 def rising_model(points, hold=1000, zero_resets=False):
-    """Sequential reference: points are (ts, temp) of one sensor."""
+    """Sequential reference: points are (ts, temp) of one sensor, in order."""
     out, prev, pending = [], None, None
-    for t, v in sorted(points):
+    for t, v in points:
         if pending is not None and t >= pending:
             out.append(pending)
             pending = None
@@ -116,3 +116,22 @@ def test_rising_long_run_in_small_chunks(spark, tmp_path, chunk_periods):
     got = sorted(r.alert_ms for r in rising_alerts(df, "sensor_id", "ts_ms", "temperature", "reading_id",
                                                    chunk_periods=chunk_periods).collect())
     assert got == sorted(rising_model(pts))
+
+
+def test_timers_on_dirty_tables_match_models(spark, odd_dir):
+    import pandas as pd
+    raw = pd.read_parquet(f"{odd_dir}/readings.parquet").drop_duplicates("reading_id")
+    rising = raw.dropna(subset=["ts_ms", "temperature"])
+    expected = []
+    for sensor, g in rising.groupby("sensor_id", dropna=False):
+        g = g.sort_values(["ts_ms", "reading_id"])
+        pts = list(zip(g["ts_ms"].astype("int64"), g["temperature"]))
+        key = None if sensor is None or sensor != sensor else sensor
+        expected += [(key or "", a) for a in rising_model(pts)]
+    got = [((r.sensor_id or ""), r.alert_ms) for r in Al.rising_temperature_alert(spark, odd_dir).collect()]
+    assert sorted(got) == sorted(expected) and got
+
+    one = raw[(raw["sensor_id"] == "sensor_1") & raw["ts_ms"].notna()]
+    want = periodic_model(list(one["ts_ms"].astype("int64")))
+    got = sorted((r.report_ms, r["count"]) for r in Al.periodic_count_report(spark, odd_dir).collect())
+    assert got == want and got
