@@ -71,7 +71,12 @@ def default_parallelism(spark: SparkSession) -> int:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the rare helper that needs a plain path."""
+    """A plain file-system path for ``path`` (``file:`` scheme stripped).
+
+    Python code inside tasks can only open paths on a mounted file system;
+    other schemes (``hdfs:``, ``s3a:``, ...) are refused."""
+    if "://" in path and not path.startswith("file:"):
+        raise ValueError(f"{path!r} is not on a mounted file system")
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):
