@@ -122,3 +122,19 @@ def test_periodic_report_stream_resumes(spark, sf_small, tmp_path):
     want = sorted((r.report_ms, r["count"]) for r in Al.periodic_count_report(spark, folder).collect())
     # the stream has not yet fired the deadlines its watermark has not passed
     assert got and got == want[:len(got)]
+
+
+def test_stream_window_tables_on_dirty_rows(spark, odd_dir, tmp_path):
+    got = SW.window_avg_upsert(spark, odd_dir, location=str(tmp_path / "avg"))
+    assert assert_same(got, SW.WINDOW_AVG_UPSERT_SQL, odd_dir) > 0
+    got = SW.resumable_window_count(spark, odd_dir, location=str(tmp_path / "count"))
+    assert assert_same(got, SW.RESUMABLE_WINDOW_COUNT_SQL, odd_dir) > 0
+
+
+def test_topic_stream_reads_each_record_once(spark, sf_small, tmp_path):
+    location = str(tmp_path / "job")
+    got = SD.read_topic_stream(spark, sf_small, location=location)
+    want = D.read_topic_messages(spark, sf_small)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    again = SD.read_topic_stream(spark, sf_small, location=location)
+    assert again.count() == want.count()

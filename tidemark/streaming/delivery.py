@@ -78,3 +78,18 @@ def publish_alarms_stream(spark: SparkSession, data_dir: str, client_factory: Ca
         batch.sparkSession.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(marker)
 
     run_available(messages, f"{location}/checkpoint", foreach_batch=deliver)
+
+
+def read_topic_stream(spark: SparkSession, data_dir: str, topic: str = "sensor-raw",
+                      location: str | None = None) -> DataFrame:
+    """Consume one topic from the landed queue records as a stream: values as
+    stored, each record once. Progress is committed to the checkpoint, so a
+    rerun with the same ``location`` emits only records that landed since."""
+    location = location or fresh_location(spark, "read_topic_messages")
+    records = (table_stream(spark, data_dir, "sensor_messages")
+               .where(F.col("topic") == F.lit(topic))
+               .withWatermark("msg_ts", REPLAY_HORIZON)
+               .dropDuplicates([*MESSAGE_COORDINATES, "msg_ts"])
+               .select("msg_partition", "msg_offset", "value"))
+    run_available(records, f"{location}/checkpoint", sink=f"{location}/output")
+    return spark.read.parquet(f"{location}/output")
