@@ -40,6 +40,7 @@ def running_reduce_min(df: DataFrame, keys: list[str], order: list[str], value:
             .drop("_min", "_first"))
 
 
-def running_count(df: DataFrame, keys: list[str], order: list[str], name: str = "count") -> DataFrame:
+def running_count(df: DataFrame, keys: list[str], order: list[str], name: str = "count",
+                  sample: DataFrame | None = None) -> DataFrame:
     """Add how many rows of the key came before this one, this one included."""
-    return ordered_scan(df, keys, order, [Carry(name, "sum", F.lit(1), inclusive=True)])
+    return ordered_scan(df, keys, order, [Carry(name, "sum", F.lit(1), inclusive=True)], sample=sample)

@@ -10,9 +10,6 @@ from tidemark.functions.time import to_timestamp_ms
 from tidemark.operators import transforms as T
 from tidemark.sources import tables
 
-READING_COLUMNS = ["reading_id", "sensor_id", "ts_ms", "temperature", "ingest_ts"]
-
-
 def project_sensor_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered reading mapped to its sensor id (one row per input row)."""
     return tables.readings(spark, data_dir, distinct=False).select("reading_id", "sensor_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import split_whitespace
 from tidemark.functions.time import epoch_ms, window_start
-from tidemark.operators.scan import Carry, ordered_scan
+from tidemark.operators.running import running_count
 from tidemark.sources import tables
 
 
@@ -35,8 +35,8 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     of line ids and each bucket only adds the counts carried in from earlier
     buckets (see :mod:`tidemark.operators.scan`)."""
     occurrences = tokens(tables.word_lines(spark, data_dir))
-    counted = ordered_scan(occurrences, ["word"], ["line_id", "position"],
-                           [Carry("count", "sum", F.lit(1), inclusive=True)])
+    counted = running_count(occurrences, ["word"], ["line_id", "position"],
+                            sample=tables.word_lines(spark, data_dir))
     return counted.select("line_id", "position", "word", "count")
 
 

@@ -61,15 +61,6 @@ def fresh_location(spark: SparkSession, kind: str) -> str:
     return f"{root}/tidemark/{kind}/{uuid.uuid4().hex}"
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Shuffle width the session is configured for."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return 200
-
-
 def local_path(path: str) -> str:
     """A plain file-system path for ``path`` (``file:`` scheme stripped).
 
