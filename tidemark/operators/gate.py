@@ -35,9 +35,10 @@ def gate_edges(switches: DataFrame, key: str, at: str, duration: str, switch_id:
 def gated(readings: DataFrame, switches: DataFrame, key: str = "sensor_id", ts: str = "ts_ms",
           reading_id: str = "reading_id", switch_key: str = "sensor_id", switch_at: str = "switch_ms",
           duration: str = "duration_ms", switch_id: str = "switch_id",
-          sample: DataFrame | None = None) -> DataFrame:
+          sample: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:
     """The readings (columns unchanged) whose key's gate is open at their time.
-    Null keys never match a switch."""
+    Null keys never match a switch. With ``distinct_rows``, re-delivered
+    copies of readings and switches are dropped inside the scan."""
     cols = readings.columns
     rows = readings.where(F.col(ts).isNotNull()).select(
         F.col(key).alias("_key"), F.col(ts).alias("_t"), F.lit(READING).alias("_kind"),
@@ -48,6 +49,7 @@ def gated(readings: DataFrame, switches: DataFrame, key: str = "sensor_id", ts:
     merged = rows.unionByName(edges)
     splits = scan_splits(sample, ts) if sample is not None else None
     scanned = ordered_scan(merged, ["_key"], ["_t", "_kind", "_seq"],
-                           [Carry("_open", "last_nonnull", F.col("_state"))], splits=splits)
+                           [Carry("_open", "last_nonnull", F.col("_state"))], splits=splits,
+                           distinct_rows=distinct_rows)
     passing = scanned.where((F.col("_kind") == READING) & F.coalesce(F.col("_open"), F.lit(False)))
     return passing.select("_row.*")

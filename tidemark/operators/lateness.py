@@ -19,11 +19,12 @@ from tidemark.operators.scan import Carry, ordered_scan
 
 def with_watermark_column(df: DataFrame, arrival_order: list[str], event_ms: str,
                           delay_ms: int, name: str = "wm_ms",
-                          buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
+                          buckets: int | None = None, sample: DataFrame | None = None,
+                          distinct_rows: bool = False) -> DataFrame:
     """Add ``name`` = greatest ``event_ms`` among rows earlier in
     ``arrival_order``, minus ``delay_ms``; null for the first row."""
     scanned = ordered_scan(df, [], arrival_order, [Carry("_seen_max", "max", F.col(event_ms))],
-                           buckets=buckets, sample=sample)
+                           buckets=buckets, sample=sample, distinct_rows=distinct_rows)
     return scanned.withColumn(name, F.col("_seen_max") - F.lit(int(delay_ms))).drop("_seen_max")
 
 

@@ -15,24 +15,25 @@ from tidemark.operators.scan import Carry, ordered_scan
 
 def running_min(df: DataFrame, keys: list[str], order: list[str], value: str,
                 first_of: list[str] = (), name: str = "min_temp",
-                sample: DataFrame | None = None) -> DataFrame:
+                sample: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:
     """Add the key's running minimum of ``value`` (nulls skipped, this row
     included) and, for each column in ``first_of``, the value at the key's
     first row as ``first_<column>``."""
     carries = [Carry(name, "min", F.col(value), inclusive=True)]
     carries += [Carry(f"first_{c}", "first", F.col(c)) for c in first_of]
-    return ordered_scan(df, keys, order, carries, sample=sample)
+    return ordered_scan(df, keys, order, carries, sample=sample, distinct_rows=distinct_rows)
 
 
 def running_reduce_min(df: DataFrame, keys: list[str], order: list[str], value: str,
-                       time_col: str, sample: DataFrame | None = None) -> DataFrame:
+                       time_col: str, sample: DataFrame | None = None,
+                       distinct_rows: bool = False) -> DataFrame:
     """A running fold that passes the key's first row unchanged and turns
     every later row into ``(key, 0, lowest value so far)``."""
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     scanned = ordered_scan(df, keys, order, [
         Carry("_min", "min", F.col(value), inclusive=True),
         Carry("_first", "first", position),
-    ], sample=sample)
+    ], sample=sample, distinct_rows=distinct_rows)
     first = position == F.col("_first")
     return (scanned
             .withColumn(time_col, F.when(first, F.col(time_col)).otherwise(F.lit(0)))

@@ -205,9 +205,24 @@ def _finish(c: Carry, carried: Column, wb, rank: Column) -> Column:
     return carried  # first
 
 
+def _zero(dtype: T.DataType) -> Column:
+    """A non-null stand-in value of ``dtype`` for a null key."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                          T.DecimalType)):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    raise TypeError(f"unsupported key type {dtype.simpleString()}")
+
+
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], carries: list[Carry],
                  buckets: int | None = None, bucket_on: str | None = None,
-                 sample: DataFrame | None = None, splits: list | None = None) -> DataFrame:
+                 sample: DataFrame | None = None, splits: list | None = None,
+                 distinct_rows: bool = False) -> DataFrame:
     """Add one column per :class:`Carry`, computed along ``order`` within ``keys``.
 
     ``order`` must be unique within a key (add an id as the last column).
@@ -216,32 +231,40 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], carries: list
     Bucket bounds come from ``splits`` when given, else from quantiles of
     ``sample`` (default ``df``); pass a cheap sample when ``df`` is the
     output of shuffles.
+
+    Keys are carried as two non-null columns each (is-null flag and value
+    with a stand-in for null), so the carry join is a plain equi-join whose
+    hash partitioning the per-bucket window reuses: the rows are shuffled
+    once. With ``distinct_rows`` identical rows (re-delivered copies) are
+    dropped inside that same partitioning, since copies share key and
+    bucket, instead of in a shuffle of their own.
     """
     keys = list(keys)
     order = list(order)
     bucket_on = bucket_on or order[0]
     data = with_buckets(df, bucket_on, buckets, sample, splits=splits)
+    group = []
+    for i, k in enumerate(keys):
+        data = (data.withColumn(f"_kn{i}", F.col(k).isNull())
+                .withColumn(f"_kv{i}", F.coalesce(F.col(k), _zero(df.schema[k].dataType))))
+        group += [f"_kn{i}", f"_kv{i}"]
+    if distinct_rows:
+        data = data.repartition(*group, BUCKET).distinct()
 
     summary_cols = [f"_s{i}" for i in range(len(carries))]
-    summary = data.groupBy(*keys, BUCKET).agg(
+    summary = data.groupBy(*group, BUCKET).agg(
         *[_summary_agg(c, order).alias(s) for c, s in zip(carries, summary_cols)])
-    wk = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET)
-    carry_keys = [f"_k{i}" for i in range(len(keys))]
+    wk = (Window.partitionBy(*group) if group else Window).orderBy(BUCKET)
     carry_cols = [f"_c{i}" for i in range(len(carries))]
     carry = summary.select(
-        *[F.col(k).alias(ck) for k, ck in zip(keys, carry_keys)],
-        F.col(BUCKET).alias("_cb"),
+        *group, BUCKET,
         *[_carry_over(c, s, wk).alias(cc) for c, s, cc in zip(carries, summary_cols, carry_cols)])
     if not keys:
         # One row per bucket: the bucket count bounds its size.
         carry = F.broadcast(carry)
+    joined = data.join(carry, [*group, BUCKET], "inner")
 
-    cond = F.col(BUCKET) == F.col("_cb")
-    for k, ck in zip(keys, carry_keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(ck))
-    joined = data.join(carry, cond, "inner")
-
-    wb = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    wb = Window.partitionBy(*group, BUCKET).orderBy(*order)
     rank = F.row_number().over(wb)
     out = joined.select(
         *[F.col(c) for c in df.columns],

@@ -33,7 +33,8 @@ from tidemark.operators.udfs import KeyedProcessor, keyed_process
 
 def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
                   hold_ms: int = 1000, zero_resets: bool = False,
-                  sample: DataFrame | None = None, chunk_periods: int = 256) -> DataFrame:
+                  sample: DataFrame | None = None, chunk_periods: int = 256,
+                  distinct_rows: bool = False) -> DataFrame:
     """Alert times ``(key, alert_ms)`` of the rising-value timer.
 
     Per key, in (``ts``, ``tiebreak``) order, a strict rise over the previous
@@ -46,7 +47,7 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
         F.col(key).alias("_key"), F.col(ts).alias("_t"), F.col(tiebreak).alias("_tb"), F.col(value).alias("_v"))
     splits = scan_splits(sample if sample is not None else df, ts)
     with_prev = ordered_scan(rows, ["_key"], ["_t", "_tb"], [Carry("_prev", "prev", F.col("_v"))],
-                             splits=splits)
+                             splits=splits, distinct_rows=distinct_rows)
     prev, v = F.col("_prev"), F.col("_v")
     if zero_resets:
         fall = prev.isNotNull() & ((prev == 0.0) | (v < prev))
@@ -220,7 +221,8 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
 
 
 def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms: int = 10_000,
-                     sample: DataFrame | None = None, chunk_periods: int = 256) -> DataFrame:
+                     sample: DataFrame | None = None, chunk_periods: int = 256,
+                  distinct_rows: bool = False) -> DataFrame:
     """Reports ``(key, report_ms, count)`` of the self-re-arming timer: a row
     arms a deadline ``ts + period`` when none is pending, and each deadline
     reports the key's number of rows stamped before it.

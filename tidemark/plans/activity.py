@@ -54,12 +54,12 @@ def watermark_multi_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each click or browse, the watermark of the two-input union: the
     lesser of each input's (max time seen - 1 ms), unknown until both inputs
     have delivered a row."""
-    actions = (tables.user_actions(spark, data_dir).where(F.col("action").isin("click", "browse"))
+    actions = (tables.user_actions(spark, data_dir, distinct=False).where(F.col("action").isin("click", "browse"))
                .select("action_id", "user_id", "action", "ts_ms"))
     scanned = ordered_scan(actions, [], ["action_id"], [
         Carry("_left", "max", F.when(F.col("action") == "click", F.col("ts_ms"))),
         Carry("_right", "max", F.when(F.col("action") == "browse", F.col("ts_ms"))),
-    ], sample=tables.user_actions(spark, data_dir, distinct=False))
+    ], sample=tables.user_actions(spark, data_dir, distinct=False), distinct_rows=True)
     both = F.col("_left").isNotNull() & F.col("_right").isNotNull()
     wm = F.when(both, F.least("_left", "_right") - F.lit(1))
     return scanned.select("action_id", "user_id", "action", wm.alias("wm_ms"))

@@ -13,10 +13,10 @@ def rising_temperature_alert(spark: SparkSession, data_dir: str, hold_ms: int =
                              zero_resets: bool = False) -> DataFrame:
     """Alert when a sensor's temperature keeps rising: a rise arms a 1 s
     timer, a fall cancels it, expiry raises the alert."""
-    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
     raw = tables.readings(spark, data_dir, distinct=False)
+    df = tables.readings(spark, data_dir, distinct=False, columns=["sensor_id", "ts_ms", "temperature"])
     return rising_alerts(df, "sensor_id", "ts_ms", "temperature", "reading_id", hold_ms, zero_resets,
-                         sample=raw)
+                         sample=raw, distinct_rows=True)
 
 
 def periodic_count_report(spark: SparkSession, data_dir: str, sensor: str = "sensor_1",

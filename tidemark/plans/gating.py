@@ -11,9 +11,9 @@ from tidemark.sources import tables
 
 
 def _gated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
-    return gated(readings, tables.switches(spark, data_dir),
-                 sample=tables.readings(spark, data_dir, distinct=False))
+    readings = tables.readings(spark, data_dir, distinct=False, columns=["sensor_id", "ts_ms", "temperature"])
+    return gated(readings, tables.switches(spark, data_dir, distinct=False),
+                 sample=tables.readings(spark, data_dir, distinct=False), distinct_rows=True)
 
 
 def control_gate(spark: SparkSession, data_dir: str) -> DataFrame:

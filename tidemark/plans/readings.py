@@ -16,18 +16,20 @@ from tidemark.sources import tables
 def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its sensor's running minimum temperature, keeping the
     sensor's first reading's event time (a keyed ``min``, not an arg-min)."""
-    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
+    # Copies are dropped inside the scan's own partitioning (no separate shuffle).
+    df = tables.readings(spark, data_dir, distinct=False, columns=["sensor_id", "ts_ms", "temperature"])
     out = _running_min(df, ["sensor_id"], ["reading_id"], "temperature", first_of=["ts_ms"],
-                       sample=tables.readings(spark, data_dir, distinct=False))
+                       sample=tables.readings(spark, data_dir, distinct=False), distinct_rows=True)
     return out.select("reading_id", "sensor_id", F.col("first_ts_ms").alias("ts_ms"), "min_temp")
 
 
 def running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running fold per sensor: the first reading passes unchanged, later ones
     become (sensor, 0, lowest temperature so far)."""
-    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
+    df = tables.readings(spark, data_dir, distinct=False, columns=["sensor_id", "ts_ms", "temperature"])
     raw = tables.readings(spark, data_dir, distinct=False)
-    return running_reduce_min(df, ["sensor_id"], ["reading_id"], "temperature", "ts_ms", sample=raw).select(
+    return running_reduce_min(df, ["sensor_id"], ["reading_id"], "temperature", "ts_ms", sample=raw,
+                              distinct_rows=True).select(
         "reading_id", "sensor_id", "ts_ms", "temperature")
 
 
@@ -35,10 +37,10 @@ def late_rows_report(spark: SparkSession, data_dir: str, delay_ms: int = 5000,
                      bucket_ms: int = 3_600_000) -> DataFrame:
     """Per sensor and hour of event time: readings, how many were late against
     the feed-wide bounded watermark, and the largest lag behind it."""
-    df = (tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms"])
+    df = (tables.readings(spark, data_dir, distinct=False, columns=["sensor_id", "ts_ms"])
           .where(F.col("ts_ms").isNotNull()))
     raw = tables.readings(spark, data_dir, distinct=False)
-    df = L.with_watermark_column(df, ["reading_id"], "ts_ms", delay_ms, sample=raw)
+    df = L.with_watermark_column(df, ["reading_id"], "ts_ms", delay_ms, sample=raw, distinct_rows=True)
     late = L.is_late("ts_ms", "wm_ms")
     return (df.groupBy("sensor_id", window_start(F.col("ts_ms"), bucket_ms).alias("hour_start_ms"))
             .agg(F.count(F.lit(1)).alias("readings"),
