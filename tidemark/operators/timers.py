@@ -188,7 +188,8 @@ class _ChunkReports(KeyedProcessor):
 
 
 def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms: int,
-                   splits: list | None, chunk_periods: int = 256, with_counts: bool = True) -> DataFrame:
+                   splits: list | None, chunk_periods: int = 256, with_counts: bool = True,
+                   distinct_rows: bool = False) -> DataFrame:
     """The self-re-arming deadline chain per key over ``rows`` with columns
     ``keys``, ``_t`` and ``_tb``: a row arms ``_t + period`` when nothing is
     pending, a pending deadline fires before the first row at or after it.
@@ -196,9 +197,10 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
     ``with_counts`` is off) for every deadline, including those pending at
     the end of input."""
     if with_counts:
-        indexed = ordered_scan(rows, keys, ["_t", "_tb"], [Carry("_idx", "sum", F.lit(1))], splits=splits)
+        indexed = ordered_scan(rows, keys, ["_t", "_tb"], [Carry("_idx", "sum", F.lit(1))], splits=splits,
+                               distinct_rows=distinct_rows)
     else:
-        indexed = rows.withColumn("_idx", F.lit(0).cast("long"))
+        indexed = (rows.distinct() if distinct_rows else rows).withColumn("_idx", F.lit(0).cast("long"))
     chunk_ms = int(period_ms) * int(chunk_periods)
     chunked = indexed.withColumn("_chunk", window_start(F.col("_t"), chunk_ms))
     maps = keyed_process(chunked, [*keys, "_chunk"], ["_t", "_tb"],
@@ -222,7 +224,7 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
 
 def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms: int = 10_000,
                      sample: DataFrame | None = None, chunk_periods: int = 256,
-                  distinct_rows: bool = False) -> DataFrame:
+                     distinct_rows: bool = False) -> DataFrame:
     """Reports ``(key, report_ms, count)`` of the self-re-arming timer: a row
     arms a deadline ``ts + period`` when none is pending, and each deadline
     reports the key's number of rows stamped before it.
@@ -237,5 +239,6 @@ def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms:
         F.col(key).alias("_key"), F.col(ts).alias("_t"), F.col(tiebreak).alias("_tb"))
     splits = scan_splits(sample if sample is not None else df, ts)
     key_type = df.schema[key].dataType.simpleString()
-    out = deadline_chain(rows, ["_key"], f"_key {key_type}", period_ms, splits, chunk_periods)
+    out = deadline_chain(rows, ["_key"], f"_key {key_type}", period_ms, splits, chunk_periods,
+                         distinct_rows=distinct_rows)
     return out.select(F.col("_key").alias(key), "report_ms", "count")

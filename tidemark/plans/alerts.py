@@ -23,7 +23,9 @@ def periodic_count_report(spark: SparkSession, data_dir: str, sensor: str = "sen
                           period_ms: int = 10_000) -> DataFrame:
     """For one sensor, a reading arms a 10 s timer if none is pending; each
     expiry reports the sensor's cumulative reading count."""
-    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms"]).where(F.col("sensor_id") == F.lit(sensor))
+    df = (tables.readings(spark, data_dir, distinct=False, columns=["sensor_id", "ts_ms"])
+          .where(F.col("sensor_id") == F.lit(sensor)))
     raw = tables.readings(spark, data_dir, distinct=False).where(F.col("sensor_id") == F.lit(sensor))
-    return periodic_reports(df, "sensor_id", "ts_ms", "reading_id", period_ms, sample=raw).select(
+    return periodic_reports(df, "sensor_id", "ts_ms", "reading_id", period_ms, sample=raw,
+                            distinct_rows=True).select(
         "sensor_id", "report_ms", "count")
