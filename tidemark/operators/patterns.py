@@ -20,13 +20,16 @@ from tidemark.operators.scan import bucket_count, quantile_splits, with_buckets
 
 def sequence_match(df: DataFrame, key: str, ts: str, tiebreak: str, step_col: str,
                    steps: list, within_ms: int, carry: list[str],
-                   buckets: int | None = None, sample: DataFrame | None = None) -> DataFrame:
+                   buckets: int | None = None, sample: DataFrame | None = None,
+                   distinct_rows: bool = False) -> DataFrame:
     """One row per match: ``key``, then for each step ``i`` (1-based) the
     columns ``step{i}_<c>`` for ``c`` in ``carry`` plus ``step{i}_ts``.
 
     A match is ``len(steps)`` adjacent events of a key (ordered by ``ts`` then
     ``tiebreak``) whose ``step_col`` equals the step values in order, with
-    ``last ts - first ts < within_ms``."""
+    ``last ts - first ts < within_ms``. With ``distinct_rows``, identical
+    input rows (re-delivered copies) count once; they are dropped inside the
+    (key, bucket) partitioning the pattern search needs anyway."""
     n = len(steps)
     source = sample if sample is not None else df
     splits = quantile_splits(source.where(F.col(ts).isNotNull()), ts, bucket_count(source, buckets))
@@ -37,6 +40,8 @@ def sequence_match(df: DataFrame, key: str, ts: str, tiebreak: str, step_col: st
     rows = with_buckets(rows, F.col(ts) - F.lit(int(within_ms)), name="_reach", splits=splits)
     spread = (rows.select(F.col(key).alias("_key"), payload.alias("_e"), "_home", "_reach")
               .withColumn("_bucket", F.explode(F.sequence(F.col("_reach"), F.col("_home")))))
+    if distinct_rows:
+        spread = spread.repartition("_key", "_bucket").distinct()
     w = Window.partitionBy("_key", "_bucket").orderBy(F.col("_e.ts"), F.col("_e.tb"))
     nxt = [F.col("_e")] + [F.lead("_e", i).over(w) for i in range(1, n)]
     framed = spread.select("_key", "_bucket", "_home", *[x.alias(f"_s{i}") for i, x in enumerate(nxt)])

@@ -69,10 +69,9 @@ def login_fail_sequence(spark: SparkSession, data_dir: str, within_ms: int = 10_
                         steps: int = 3) -> DataFrame:
     """Three adjacent failed logins of one user within 10 s, with their ids
     and addresses; overlapping matches are all reported."""
-    logins = tables.login_events(spark, data_dir)
+    logins = tables.login_events(spark, data_dir, distinct=False)
     m = sequence_match(logins, "user_id", "event_ms", "login_id", "event_type", ["fail"] * steps,
-                       within_ms, carry=["login_id", "ip"],
-                       sample=tables.login_events(spark, data_dir, distinct=False))
+                       within_ms, carry=["login_id", "ip"], sample=logins, distinct_rows=True)
     names = ["first", "second", "third"]
     return m.select("user_id",
                     *[F.col(f"step{i + 1}_login_id").alias(f"{names[i]}_login_id") for i in range(3)],
