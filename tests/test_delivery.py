@@ -72,3 +72,15 @@ def test_jdbc_upsert_on_embedded_derby(spark, sf_small, tmp_path):
         sorted(tuple(r) for r in readers.collect())
     assert got.where("sensor = 'gone'").count() == 1
     assert got.count() == got.select("sensor").distinct().count()
+
+
+def test_printed_forms_literal(spark, tmp_path):
+    from tables import readings_rows, write_tables
+    pts = [(1000, 30.0), (2000, 10.0), (4000, 20.0), (6000, 40.0)]
+    d = write_tables(spark, tmp_path, readings=readings_rows(pts), temperatures=[("sensor_1", 1.0)])
+    docs = sorted(D.index_readings(spark, d).collect(), key=lambda r: r.reading_id)
+    assert json.loads(docs[0].document) == {"data": "SensorReading(sensor_1,1000,30.0)"}
+    assert len(docs) == 4
+    entries = [tuple(r) for r in D.cache_latest_temperature(spark, d).collect()]
+    assert entries == [("sensor", "sensor_1", "40.0")]
+    assert [tuple(r) for r in D.upsert_sensor_temperatures(spark, d).collect()] == [("sensor_1", 40.0)]

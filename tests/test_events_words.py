@@ -90,3 +90,11 @@ def test_word_count_literal(spark, tmp_path):
     assert got[:6] == [(1, 0, "hello", 1), (1, 1, "world", 1), (2, 0, "hello", 2), (2, 1, "world", 2),
                        (3, 0, "hello", 3), (3, 1, "world", 3)]
     assert got[6:] == [(4, 0, "", 1), (4, 1, "a", 1), (4, 2, "", 2), (4, 3, "b", 1), (5, 0, "", 3)]
+
+
+def test_early_window_results_example(spark, tmp_path):
+    # Lines carry whole seconds, so the operator is driven with millisecond times directly.
+    from tidemark.operators.lateness import early_and_final_counts
+    df = spark.createDataFrame([("a", 1234), ("a", 1500), ("a", 3200), ("a", 12000)], "key string, event_ms long")
+    got = sorted((r.emit_ms, r["count"], r.is_final) for r in early_and_final_counts(df, ["key"], "event_ms", 10_000).collect())
+    assert got == [(2000, 2, False), (4000, 3, False), (10000, 3, True), (13000, 1, False), (20000, 1, True)]
