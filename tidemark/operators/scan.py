@@ -205,7 +205,7 @@ def _finish(c: Carry, carried: Column, wb, rank: Column) -> Column:
     return carried  # first
 
 
-def _zero(dtype: T.DataType) -> Column:
+def key_stand_in(dtype: T.DataType) -> Column:
     """A non-null stand-in value of ``dtype`` for a null key."""
     if isinstance(dtype, T.StringType):
         return F.lit("")
@@ -246,7 +246,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], carries: list
     group = []
     for i, k in enumerate(keys):
         data = (data.withColumn(f"_kn{i}", F.col(k).isNull())
-                .withColumn(f"_kv{i}", F.coalesce(F.col(k), _zero(df.schema[k].dataType))))
+                .withColumn(f"_kv{i}", F.coalesce(F.col(k), key_stand_in(df.schema[k].dataType))))
         group += [f"_kn{i}", f"_kv{i}"]
     if distinct_rows:
         data = data.repartition(*group, BUCKET).distinct()

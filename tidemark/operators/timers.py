@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import window_start
-from tidemark.operators.scan import Carry, ordered_scan, scan_splits
+from tidemark.operators.scan import Carry, key_stand_in, ordered_scan, scan_splits
 from tidemark.operators.udfs import KeyedProcessor, keyed_process
 
 
@@ -187,6 +187,19 @@ class _ChunkReports(KeyedProcessor):
         return out
 
 
+def _key_columns(keys: list[str]) -> list[str]:
+    return [c for i in range(len(keys)) for c in (f"_pn{i}", f"_pv{i}")]
+
+
+def _with_key_columns(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key as an is-null flag and a value with a stand-in for null, so
+    joins on them are plain equi-joins that keep the partitioning."""
+    for i, k in enumerate(keys):
+        df = (df.withColumn(f"_pn{i}", F.col(k).isNull())
+              .withColumn(f"_pv{i}", F.coalesce(F.col(k), key_stand_in(df.schema[k].dataType))))
+    return df
+
+
 def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms: int,
                    splits: list | None, chunk_periods: int = 256, with_counts: bool = True,
                    distinct_rows: bool = False) -> DataFrame:
@@ -202,21 +215,21 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
     else:
         indexed = (rows.distinct() if distinct_rows else rows).withColumn("_idx", F.lit(0).cast("long"))
     chunk_ms = int(period_ms) * int(chunk_periods)
-    chunked = indexed.withColumn("_chunk", window_start(F.col("_t"), chunk_ms))
-    maps = keyed_process(chunked, [*keys, "_chunk"], ["_t", "_tb"],
+    chunked = _with_key_columns(indexed.withColumn("_chunk", window_start(F.col("_t"), chunk_ms)), keys)
+    # One shuffle of the rows serves both passes: partition on non-null key
+    # columns and chunk, and join the entering deadlines on the same columns.
+    place = [*_key_columns(keys), "_chunk"]
+    parts = chunked.repartition(*place)
+    maps = keyed_process(parts, [*keys, "_chunk"], ["_t", "_tb"],
                          lambda: _ChunkMap(period_ms, chunk_ms),
                          f"{schema_keys}, _chunk bigint, _last_t bigint, _lower bigint, _upper bigint, "
-                         "_leave bigint, _total bigint, _rows bigint")
+                         "_leave bigint, _total bigint, _rows bigint", partitioned=True)
     entries = keyed_process(maps, keys, ["_chunk", "_upper"], _Stitch,
                             f"{schema_keys}, _chunk bigint, _d_in bigint, _end_ms bigint, _end_count bigint")
-    starts = entries.where(F.col("_chunk").isNotNull()).select(
-        *[F.col(k).alias(f"_e{k}") for k in keys], F.col("_chunk").alias("_ec"), "_d_in")
-    cond = F.col("_chunk") == F.col("_ec")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_e{k}"))
-    replay = chunked.join(starts, cond, "inner").select(*keys, "_chunk", "_t", "_tb", "_idx", "_d_in")
+    starts = _with_key_columns(entries.where(F.col("_chunk").isNotNull()), keys).select(*place, "_d_in")
+    replay = parts.join(starts, place, "inner").select(*keys, "_chunk", "_t", "_tb", "_idx", "_d_in")
     reports = keyed_process(replay, [*keys, "_chunk"], ["_t", "_tb"], lambda: _ChunkReports(period_ms),
-                            f"{schema_keys}, report_ms bigint, count bigint")
+                            f"{schema_keys}, report_ms bigint, count bigint", partitioned=True)
     final = entries.where(F.col("_chunk").isNull()).select(
         *keys, F.col("_end_ms").alias("report_ms"), F.col("_end_count").alias("count"))
     return reports.unionByName(final)

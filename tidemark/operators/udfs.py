@@ -221,15 +221,20 @@ def _norm(v):
 
 def keyed_process(df: DataFrame, keys: list[str], order: list[str],
                   make_processor: Callable[[], KeyedProcessor], schema,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, partitioned: bool = False) -> DataFrame:
     """Run caller logic per key over the key's rows in ``order``.
 
     Rows are hash-partitioned by key and sorted within each partition, then
     streamed through the processor batch by batch: a key's rows are never
     collected into memory at once, and state carries across batch
     boundaries. Logic that is truly sequential per key runs in one task per
-    key; callers should make ``keys`` as fine as their semantics allow."""
-    parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    key; callers should make ``keys`` as fine as their semantics allow.
+    ``partitioned`` says rows with equal keys already share a partition, so
+    only the sort is needed."""
+    if partitioned:
+        parts = df
+    else:
+        parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     ordered = parts.sortWithinPartitions(*keys, *order)
     names = schema.fieldNames() if isinstance(schema, T.StructType) else [
         f.split()[0] for f in schema.split(",")]
