@@ -52,3 +52,34 @@ def test_event_time_timer_stream_fires_due_timers(spark, sf_small, tmp_path):
 def test_login_sequence_stream_matches_table(spark, sf_small, tmp_path):
     got = M.login_fail_sequence_stream(spark, sf_small, location=str(tmp_path / "job"))
     assert rows(got) == rows(A.login_fail_sequence(spark, sf_small))
+
+
+def test_window_join_stream_matches_table(spark, sf_small, tmp_path):
+    got = M.window_join_stream(spark, sf_small, location=str(tmp_path / "job"))
+    assert rows(got) == rows(A.window_join_click_browse(spark, sf_small))
+
+
+def test_late_update_stream_final_counts(spark, sf_small, tmp_path):
+    log = M.late_window_update_stream(spark, sf_small, location=str(tmp_path / "job"))
+    assert log.count() > 0
+    assert set(log.columns) >= {"key", "window_start_ms", "window_end_ms", "count", "batch_id"}
+
+
+def test_late_redirect_stream_routes_every_line(spark, sf_small, tmp_path):
+    out = str(tmp_path / "out")
+    counts = M.late_window_redirect_stream(spark, sf_small, out, location=str(tmp_path / "job"))
+    late = spark.read.parquet(f"{out}/late").count() if os.path.isdir(f"{out}/late") else 0
+    total = counts.agg(F.sum("count")).first()[0] + late
+    assert total == E.late_row_split(spark, sf_small).count()
+
+
+def test_upsert_stream_on_embedded_derby(spark, sf_small, tmp_path):
+    from tidemark.plans import delivery as D
+    from tidemark.sinks import jdbc
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    jdbc.execute_statement(spark, url, "CREATE TABLE temperatures (sensor VARCHAR(256) PRIMARY KEY, temp DOUBLE)")
+    M.upsert_latest_stream(spark, sf_small, url, location=str(tmp_path / "job"))
+    got = sorted(map(tuple, spark.read.jdbc(url, "temperatures").collect()), key=str)
+    want = sorted((r.field, None if r.value == "null" else float(r.value))
+                  for r in D.cache_latest_temperature(spark, sf_small).collect())
+    assert got == sorted(want, key=str)

@@ -79,6 +79,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "event_time_timer_stream": stream_more.event_time_timer_stream,
         "login_fail_sequence_stream": stream_more.login_fail_sequence_stream,
         "periodic_count_report_stream": stream_state.stream_periodic_count_report,
+        "window_join_stream": stream_more.window_join_stream,
+        "late_window_update_stream": stream_more.late_window_update_stream,
+        "late_window_redirect_stream": stream_more.late_window_redirect_stream,
         "udf_scalar": hooks.udf_scalar,
         "udtf_flat_map": hooks.udtf_flat_map,
         "udaf_mergeable": hooks.udaf_mergeable,

@@ -1,5 +1,6 @@
-"""Further stream forms: word counts, side outputs, late-row tagging,
-follow-up timers and failed-login sequences."""
+"""Further stream forms: word counts, side outputs, late-row tagging and
+redirecting, revised window counts, window joins, follow-up timers,
+failed-login sequences and a JDBC upsert of the latest readings."""
 
 from __future__ import annotations
 
@@ -169,3 +170,110 @@ def login_fail_sequence_stream(spark: SparkSession, data_dir: str, within_ms: in
         GroupStateTimeout.NoTimeout)
     run_available(matches, f"{location}/checkpoint", sink=f"{location}/output")
     return spark.read.parquet(f"{location}/output")
+
+
+def window_join_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_000, lateness: str = "30 minutes",
+                       location: str | None = None) -> DataFrame:
+    """Clicks paired with the same user's browses in the same tumbling window,
+    from two action streams. Joining on the window keeps the join state
+    bounded: the watermark closes windows and their buffered rows go."""
+    location = location or fresh_location(spark, "window_join_stream")
+    actions = table_stream(spark, data_dir, "user_actions")
+
+    def side(action: str, prefix: str) -> DataFrame:
+        timed = (actions.where(F.col("action") == action)
+                 .withColumn("event_ts", to_timestamp_ms(F.col("ts_ms"))).withWatermark("event_ts", lateness)
+                 .dropDuplicates(["action_id", "event_ts"]))
+        return timed.select(F.col("action_id").alias(f"{prefix}_id"), F.col("user_id").alias(f"{prefix}_user"),
+                            F.window("event_ts", f"{int(size_ms)} milliseconds").alias(f"{prefix}_window"))
+
+    clicks, browses = side("click", "click"), side("browse", "browse")
+    pairs = clicks.join(browses, (F.col("click_user") == F.col("browse_user"))
+                        & (F.col("click_window") == F.col("browse_window")), "inner")
+    out = pairs.select("click_id", "browse_id", F.col("click_user").alias("user_id"),
+                       F.unix_millis(F.col("click_window.start")).alias("window_start_ms"))
+    run_available(out, f"{location}/checkpoint", sink=f"{location}/output")
+    return spark.read.parquet(f"{location}/output")
+
+
+def late_window_update_stream(spark: SparkSession, data_dir: str, size_ms: int = 5000,
+                              delay_ms: int = 5000, lateness_ms: int = 5000,
+                              location: str | None = None) -> DataFrame:
+    """Counts per key and window that are revised by late lines: update mode
+    with a watermark of delay plus allowed lateness, so a window keeps
+    accepting lines until the watermark passes its end by that much. Each
+    micro-batch's changed counts land in a batch log; the log, ordered by
+    batch, is the revision history and its latest row per window the table."""
+    location = location or fresh_location(spark, "late_window_update_stream")
+    events = accepted_events(table_stream(spark, data_dir, "event_lines"), keep=["line_id"])
+    timed = (events.withColumn("event_ts", to_timestamp_ms(F.col("event_ms")))
+             .withWatermark("event_ts", f"{int(delay_ms + lateness_ms)} milliseconds"))
+    counts = (timed.groupBy("key", F.window("event_ts", f"{int(size_ms)} milliseconds"))
+              .agg(F.count(F.lit(1)).alias("count"))
+              .select("key", F.unix_millis(F.col("window.start")).alias("window_start_ms"),
+                      F.unix_millis(F.col("window.end")).alias("window_end_ms"), "count"))
+    log = f"{location}/revisions"
+    run_available(counts, f"{location}/checkpoint", output_mode="update", foreach_batch=batch_log_writer(log))
+    return spark.read.parquet(log)
+
+
+REDIRECT_SCHEMA = "line_id bigint, key string, event_ms bigint, window_start_ms bigint, redirected boolean"
+
+
+def _tag_closed_windows(size_ms: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        for pdf in batches:
+            start = pdf["event_ms"] - pdf["event_ms"] % size_ms
+            yield pd.DataFrame({"line_id": pdf["line_id"], "key": pdf["key"], "event_ms": pdf["event_ms"],
+                                "window_start_ms": start, "redirected": (start + size_ms - 1) <= wm})
+
+    return step
+
+
+def late_window_redirect_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                size_ms: int = 10_000, delay: str = "1 millisecond", spread: int = 64,
+                                location: str | None = None) -> DataFrame:
+    """Route each event line, intact with its id, to ``out_dir/late`` when its
+    window had already closed under the live watermark, else to
+    ``out_dir/kept``; returns the per-key window counts of the kept lines.
+    The state operator keeps late lines instead of dropping them."""
+    location = location or fresh_location(spark, "late_window_redirect_stream")
+    out_dir = out_dir or f"{location}/routed"
+    events = accepted_events(table_stream(spark, data_dir, "event_lines"), keep=["line_id"])
+    timed = (events.withColumn("event_ts", to_timestamp_ms(F.col("event_ms"))).withWatermark("event_ts", delay)
+             .withColumn("_group", F.pmod(F.xxhash64("line_id"), F.lit(int(spread)))))
+    tagged = timed.groupBy("_group").applyInPandasWithState(
+        _tag_closed_windows(int(size_ms)), REDIRECT_SCHEMA, "unused int", "append", GroupStateTimeout.NoTimeout)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.where("redirected").write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
+            batch.where(~F.col("redirected")).write.mode("overwrite").parquet(f"{out_dir}/kept/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_available(tagged, f"{location}/checkpoint", foreach_batch=route)
+    kept = spark.read.schema(REDIRECT_SCHEMA + ", batch_id bigint").parquet(f"{out_dir}/kept")
+    return (kept.groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("count"))
+            .select("key", "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+                    "count"))
+
+
+def upsert_latest_stream(spark: SparkSession, data_dir: str, url: str, table: str = "temperatures",
+                         properties: dict | None = None, location: str | None = None) -> None:
+    """Keep a JDBC table of each sensor's last delivered temperature up to date
+    from the readings stream: every micro-batch reduces to one row per sensor
+    and merges it through a staging table, so replays change nothing."""
+    from tidemark.sinks import jdbc
+
+    location = location or fresh_location(spark, "upsert_latest_stream")
+    readings = table_stream(spark, data_dir, "readings").where(F.col("sensor_id").isNotNull())
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy("sensor_id").agg(F.max_by("temperature", "reading_id").alias("temp"))
+        jdbc.upsert(latest.select(F.col("sensor_id").alias("sensor"), "temp"), url, table, ["sensor"],
+                    properties, column_types="sensor VARCHAR(256)")
+
+    run_available(readings, f"{location}/checkpoint", foreach_batch=merge)
