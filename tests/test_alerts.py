@@ -7,7 +7,7 @@ from tidemark.plans import alerts as Al
 
 
 def rising_model(points, hold=1000, zero_resets=False):
-    """Sequential reference: points are (ts, temp) of one sensor, in order."""
+    """Sequential model: points are (ts, temp) of one sensor, in order."""
     out, prev, pending = [], None, None
     for t, v in points:
         if pending is not None and t >= pending:

@@ -11,7 +11,7 @@ ROW = st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 30),
                 st.one_of(st.none(), st.integers(-5, 5)))
 
 
-def reference(df):
+def by_windows(df):
     w = Window.partitionBy("k").orderBy("t", "id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -38,7 +38,7 @@ def test_scan_matches_windows(spark, rows, buckets):
         Carry("ln", "last_nonnull", F.col("v")),
         Carry("fs", "first", F.col("v")),
     ], buckets=buckets).select("id", "mx", "mn", "sm", "pv", "ln", "fs")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, reference(df).collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, by_windows(df).collect()))
 
 
 def test_scan_with_many_buckets_uses_binary_search(spark):
@@ -55,4 +55,4 @@ def test_scan_with_many_buckets_uses_binary_search(spark):
         Carry("ln", "last_nonnull", F.col("v")),
         Carry("fs", "first", F.col("v")),
     ], buckets=600).select("id", "mx", "mn", "sm", "pv", "ln", "fs")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, reference(df).collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, by_windows(df).collect()))

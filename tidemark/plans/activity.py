@@ -79,7 +79,7 @@ def login_fail_sequence(spark: SparkSession, data_dir: str, within_ms: int = 10_
                     F.col("step1_ts").alias("first_ms"), F.col(f"step{steps}_ts").alias("last_ms"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results (the tests compare the jobs with them).
 _ACTIONS = "SELECT DISTINCT action_id, user_id, action, ts_ms FROM user_actions"
 _CLICKS = f"SELECT action_id AS click_id, user_id, ts_ms AS click_ms FROM ({_ACTIONS}) WHERE action = 'click'"
 _BROWSES = f"SELECT action_id AS browse_id, user_id, ts_ms AS browse_ms FROM ({_ACTIONS}) WHERE action = 'browse'"

@@ -128,7 +128,7 @@ def land_ingested(parsed: DataFrame, out_dir: str) -> None:
     (parsed.where(~F.col("accepted")).write.mode("append").parquet(f"{out_dir}/quarantine"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results (the tests compare the jobs with them).
 _DISTINCT = "SELECT DISTINCT reading_id, sensor_id, ts_ms, temperature FROM readings"
 _READING_TEXT = ("'SensorReading(' || coalesce(sensor_id, 'null') || ',' || coalesce(CAST(ts_ms AS VARCHAR), 'null')"
                  " || ',' || coalesce(CAST(temperature AS VARCHAR), 'null') || ')'")

@@ -135,7 +135,7 @@ def processing_time_timer(spark: SparkSession, data_dir: str, delay_ms: int = 10
     return df.select("key", fire.alias("fire_ms")).distinct()
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results (the tests compare the jobs with them).
 _WS_CLASS = r"[ \t\n\x0B\f\r]"
 
 EVENT_LINE_FIELDS_SQL = f"""

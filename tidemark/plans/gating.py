@@ -30,7 +30,7 @@ def gated_tumbling_avg(spark: SparkSession, data_dir: str, size_ms: int = 5000)
         "sensor_id", "window_start_ms", "window_end_ms", "avg_temp", "n")
 
 
-# Reference SQL (DuckDB): the gate state at a reading is the last edge before
+# DuckDB statements of the results (tests compare the jobs with them): the gate state at a reading is the last edge before
 # it, edges at one millisecond ordered close, open, reading.
 CONTROL_GATE_SQL = """
 WITH r AS (SELECT DISTINCT reading_id, sensor_id, ts_ms, temperature FROM readings WHERE ts_ms IS NOT NULL),

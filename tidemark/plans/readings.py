@@ -61,7 +61,7 @@ def latest_temperature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("readings_seen"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results (the tests compare the jobs with them).
 _DISTINCT = "SELECT DISTINCT reading_id, sensor_id, ts_ms, temperature FROM readings"
 
 RUNNING_MIN_SQL = f"""

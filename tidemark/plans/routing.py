@@ -107,7 +107,7 @@ def assign_event_time(spark: SparkSession, data_dir: str, clock: str = "event")
     return df.select("reading_id", "sensor_id", ts.alias("event_ts"), "temperature")
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results (the tests compare the jobs with them).
 PROJECT_SENSOR_ID_SQL = "SELECT reading_id, sensor_id FROM readings"
 
 FILTER_SENSOR_SQL = """

@@ -84,7 +84,8 @@ def sliding_min(spark: SparkSession, data_dir: str, size_ms: int = 10000,
     ]).select("sensor_id", WINDOW_START, WINDOW_END, "min_temp")
 
 
-# Reference SQL (DuckDB), one statement per job, over views named like the tables.
+# DuckDB statements of the results, one per job, over views named like the tables; the tests
+# compare the jobs with them.
 DISTINCT_TIMED_READINGS = """
   SELECT DISTINCT reading_id, sensor_id, ts_ms, temperature FROM readings
   WHERE ts_ms IS NOT NULL AND temperature IS NOT NULL"""

@@ -63,7 +63,7 @@ def windowed_word_count_from_folder(spark: SparkSession, folder: str, size_ms: i
                     (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"), "count"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the results (the tests compare the jobs with them).
 _WS_CLASS = r"[ \t\n\x0B\f\r]"
 
 TOKENIZE_LINES_SQL = f"""

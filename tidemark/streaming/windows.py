@@ -115,7 +115,7 @@ def stream_event_time_window_count(spark: SparkSession, data_dir: str, size_ms:
     return spark.read.parquet(f"{location}/output")
 
 
-# Reference SQL (DuckDB) for the final tables of the keyed stream jobs.
+# DuckDB statements of the final tables of the keyed stream jobs (the tests compare with them).
 RESUMABLE_WINDOW_COUNT_SQL = """
 WITH r AS (SELECT DISTINCT reading_id, sensor_id, ts_ms FROM readings WHERE ts_ms IS NOT NULL),
 w AS (SELECT sensor_id, ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS window_start_ms FROM r)
