@@ -61,3 +61,30 @@ def test_sink_and_lifecycle(spark, sf_small, tmp_path):
     assert tagged.count() == raw.count()
     assert tagged.select("task").distinct().count() >= 1
     assert tagged.where(F.col("task").isNull()).count() == 0
+
+
+def test_lifecycle_runs_setup_and_teardown_once_per_task(spark, tmp_path):
+    import os
+
+    from tidemark.operators import udfs
+    marks = str(tmp_path / "marks")
+    os.makedirs(marks)
+    df = spark.createDataFrame([("first line",), ("second line",)], "value string").repartition(1)
+
+    def setup():
+        label = udfs.task_label()
+        open(os.path.join(marks, f"setup-{label}"), "a").write("x")
+        return {"task": label}
+
+    def tag(resource, pdf):
+        return pdf.assign(task=resource["task"])
+
+    def teardown(resource):
+        open(os.path.join(marks, f"teardown-{resource['task']}"), "a").write("x")
+
+    out = udfs.map_with_lifecycle(df, setup, tag, teardown, "value string, task string").collect()
+    tasks = {r.task for r in out}
+    assert len(out) == 2 and len(tasks) == 1
+    for t in tasks:
+        assert open(os.path.join(marks, f"setup-{t}")).read() == "x"
+        assert open(os.path.join(marks, f"teardown-{t}")).read() == "x"
