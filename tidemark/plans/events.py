@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import accepted_events, parse_event_lines as parse_lines
-from tidemark.functions.time import epoch_ms, window_start
+from tidemark.functions.time import epoch_ms
 from tidemark.operators import lateness as L
 from tidemark.sources import tables
 

@@ -8,7 +8,6 @@ record id, so "count each record once" is a de-duplication on that id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Columns that identify a queue record.
 MESSAGE_COORDINATES = ["topic", "msg_partition", "msg_offset"]
