@@ -104,16 +104,25 @@ def early_and_final_counts(df: DataFrame, keys: list[str], event_ms: str, size_m
                            tick_ms: int = 1000) -> DataFrame:
     """Cumulative counts of each window at every tick boundary that follows
     a row (``floor(t / tick) * tick + tick``) and ends before the window does,
-    then one final count at the window end."""
+    then one final count at the window end.
+
+    One pass: rows are counted per tick, a window over each (key, window)'s
+    ticks (at most size / tick rows) gives the running and total counts, and
+    each tick row emits its early row and, for the last tick, the final row."""
     start = window_start(F.col(event_ms), size_ms)
     tick = window_start(F.col(event_ms), tick_ms) + F.lit(tick_ms)
-    per_tick = (df.groupBy(*keys, start.alias("window_start_ms"), tick.alias("emit_ms"))
+    per_tick = (df.groupBy(*keys, start.alias("window_start_ms"), tick.alias("_tick"))
                 .agg(F.count(F.lit(1)).alias("_c")))
-    cum = F.sum("_c").over(Window.partitionBy(*keys, "window_start_ms").orderBy("emit_ms")
-                           .rowsBetween(Window.unboundedPreceding, 0))
+    w = Window.partitionBy(*keys, "window_start_ms").orderBy("_tick")
     end = F.col("window_start_ms") + F.lit(size_ms)
-    early = (per_tick.withColumn("count", cum).where(F.col("emit_ms") < end)
-             .select(*keys, "window_start_ms", "emit_ms", F.lit(False).alias("is_final"), "count"))
-    final = (per_tick.groupBy(*keys, "window_start_ms").agg(F.sum("_c").alias("count"))
-             .select(*keys, "window_start_ms", end.alias("emit_ms"), F.lit(True).alias("is_final"), "count"))
-    return early.unionByName(final)
+    framed = per_tick.select(
+        *keys, "window_start_ms", "_tick",
+        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+        F.lead("_tick").over(w).isNull().alias("_last"))
+    early = F.struct(F.col("_tick").alias("emit_ms"), F.lit(False).alias("is_final"), F.col("_cum").alias("count"))
+    final = F.struct(end.alias("emit_ms"), F.lit(True).alias("is_final"), F.col("_total").alias("count"))
+    rows = F.filter(F.array(F.when(F.col("_tick") < end, early), F.when(F.col("_last"), final)),
+                    lambda r: r.isNotNull())
+    return framed.select(*keys, "window_start_ms", F.explode(rows).alias("_r")).select(
+        *keys, "window_start_ms", "_r.emit_ms", "_r.is_final", "_r.count")
