@@ -111,7 +111,8 @@ def watermark_periodic(spark: SparkSession, data_dir: str, size_ms: int = 10000,
     """Count per key per 10 s window under a watermark of max time - 10 s that
     is refreshed only once per 60 s of arrival time."""
     df = _accepted(spark, data_dir).withColumn("_arrival_ms", epoch_ms("received_ts"))
-    df = L.periodic_watermark(df, "_arrival_ms", "event_ms", delay_ms, period_ms)
+    raw = tables.event_lines(spark, data_dir).select(epoch_ms("received_ts").alias("_arrival_ms"))
+    df = L.periodic_watermark(df, "_arrival_ms", "event_ms", delay_ms, period_ms, sample=raw)
     return L.counts_of_kept(df, ["key"], "event_ms", "wm_ms", size_ms)
 
 
