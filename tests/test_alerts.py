@@ -135,3 +135,17 @@ def test_timers_on_dirty_tables_match_models(spark, odd_dir):
     want = periodic_model(list(one["ts_ms"].astype("int64")))
     got = sorted((r.report_ms, r["count"]) for r in Al.periodic_count_report(spark, odd_dir).collect())
     assert got == want and got
+
+
+def test_rising_random_in_one_period_chunks(spark, tmp_path):
+    from tidemark.operators.timers import rising_alerts
+    rnd = random.Random(17)
+    t, pts = 0, []
+    for _ in range(1200):
+        t += rnd.choice([0, 50, 200, 700, 1300])
+        pts.append((t, float(rnd.choice([1, 2, 2, 3, 4]))))
+    d = write_tables(spark, tmp_path, readings=readings_rows(pts))
+    df = spark.read.parquet(f"{d}/readings.parquet")
+    got = sorted(r.alert_ms for r in rising_alerts(df, "sensor_id", "ts_ms", "temperature", "reading_id",
+                                                   chunk_periods=1).collect())
+    assert got == sorted(rising_model(pts))

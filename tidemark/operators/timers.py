@@ -12,9 +12,7 @@ per-piece processes (:func:`tidemark.operators.udfs.keyed_process`):
   a walk over the small maps fixes the true entering deadlines, and a
   second parallel pass emits the reports;
 * periodic reports are that chain over a sensor's readings;
-* rising alerts: a fall cancels any pending deadline, so each run between
-  two falls is independent; inside a run the timer is the same chain over
-  the rises, and the run's closing fall cancels a last deadline after it.
+* rising alerts are the same chain with kinds: a rise arms, a fall cancels.
 
 Ties follow the rule "a deadline at ``t`` fires before readings stamped
 ``t``", and at the end of a table every pending deadline fires.
@@ -30,6 +28,9 @@ from tidemark.functions.time import window_start
 from tidemark.operators.scan import Carry, key_stand_in, ordered_scan, scan_splits
 from tidemark.operators.udfs import KeyedProcessor, keyed_process
 
+# Row kinds of a deadline chain: arm a deadline, leave it, cancel it.
+ARM, NEUTRAL, CANCEL = 1, 0, -1
+
 
 def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
                   hold_ms: int = 1000, zero_resets: bool = False,
@@ -55,62 +56,74 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
     else:
         fall = F.coalesce(v < prev, F.lit(False))
         rise = F.coalesce(v > prev, F.lit(False))
-    marked = with_prev.select("_key", "_t", "_tb", fall.alias("_fall"), rise.alias("_rise"))
-    runs = ordered_scan(marked, ["_key"], ["_t", "_tb"],
-                        [Carry("_run", "sum", F.col("_fall").cast("long"), inclusive=True)], splits=splits)
-    ends = (runs.where("_fall").select(F.col("_key").alias("_ek"), (F.col("_run") - 1).alias("_er"),
-                                       F.col("_t").alias("_run_end")))
-    rises = runs.where("_rise").select("_key", "_run", "_t", "_tb")
+    # Rises arm the timer, falls cancel it; equal values change nothing and
+    # are left out, as a deadline fires at its own time whatever row follows.
+    kind = F.when(rise, F.lit(ARM)).when(fall, F.lit(CANCEL))
+    marked = with_prev.select("_key", "_t", "_tb", kind.alias("_kind")).where(F.col("_kind").isNotNull())
     key_type = df.schema[key].dataType.simpleString()
-    # Between two falls the alert timer is the self-re-arming chain over the
-    # rises; the fall that closes the run cancels a deadline after it.
-    chain = deadline_chain(rises, ["_key", "_run"], f"_key {key_type}, _run bigint", hold_ms, splits,
-                           chunk_periods, with_counts=False)
-    cond = F.col("_key").eqNullSafe(F.col("_ek")) & (F.col("_run") == F.col("_er"))
-    alerts = chain.join(ends, cond, "left").where(
-        F.col("_run_end").isNull() | (F.col("report_ms") <= F.col("_run_end")))
-    return alerts.select(F.col("_key").alias(key), F.col("report_ms").alias("alert_ms"))
+    chain = deadline_chain(marked, ["_key"], f"_key {key_type}", hold_ms, splits, chunk_periods,
+                           with_counts=False)
+    return chain.select(F.col("_key").alias(key), F.col("report_ms").alias("alert_ms"))
 
 
 class _ChunkMap(KeyedProcessor):
     """First pass over one time chunk of a key: for every deadline the chunk
-    can be entered with, the deadline it is left with.
+    can be entered with, the deadline (or nothing) it is left with.
 
-    The chain depends on the entering deadline ``D`` only through the first
-    reading at or after ``D``; entering deadlines are below the chunk start
-    plus one period, so only readings in that first period are candidates.
-    Chains from different candidates converge, so the map is kept as
-    intervals of ``D`` with one leaving deadline each."""
+    Rows arm a deadline when none is pending (``ARM``) or cancel the pending
+    one (``CANCEL``); any row at or after a pending deadline fires it first.
+    Starting with nothing pending at row ``i``, the state the chunk is left
+    in follows from pointers to the next row past the deadline and the next
+    cancelling row. An entering deadline ``D`` only matters through the first
+    row at or after it; entering deadlines lie below the chunk start plus one
+    period, so only rows of that first period are candidates, and the map is
+    kept as intervals of ``D`` with one leaving state each."""
 
     def __init__(self, period_ms: int, chunk_ms: int):
         self.period, self.chunk = period_ms, chunk_ms
 
     def start(self, key):
-        self.ts, self.idx = [], []
+        self.ts, self.idx, self.kind = [], [], []
 
     def process(self, key, rows):
         self.ts.extend(rows["_t"].tolist())
         self.idx.extend(rows["_idx"].tolist())
+        self.kind.extend(rows["_kind"].tolist())
         return ()
 
     def finish(self, key):
         t = np.asarray(self.ts, dtype=np.int64)
+        kind = self.kind
         m = len(t)
-        nxt = np.searchsorted(t, t + self.period, side="left")
-        last = list(range(m))
-        for j in range(m - 1, -1, -1):
-            if nxt[j] < m:
-                last[j] = last[nxt[j]]
+        nxt = np.searchsorted(t, t + self.period, side="left").tolist()
+        cancel_at = [m] * (m + 1)
+        for i in range(m - 1, -1, -1):
+            cancel_at[i] = i if kind[i] == CANCEL else cancel_at[i + 1]
+        leave = [None] * (m + 1)
+        for i in range(m - 1, -1, -1):
+            if kind[i] == ARM:
+                k, c = nxt[i], cancel_at[i + 1]
+                if k < m and k <= c:
+                    leave[i] = leave[k]
+                elif c < m:
+                    leave[i] = leave[c]
+                else:
+                    leave[i] = int(t[i]) + self.period
+            else:
+                leave[i] = leave[i + 1]
+        first_cancel = cancel_at[0]
         chunk_start = int(key[-1])
         candidates = int(np.searchsorted(t, chunk_start + self.period, side="left"))
+        passing = 1 if first_cancel < m else 0
+        common = (chunk_start, int(t[-1]), leave[0], passing, leave[first_cancel] if passing else None)
         out, lower = [], None
         for j in range(min(candidates + 1, m)):
-            leave = int(t[last[j]]) + self.period
+            state = leave[first_cancel] if first_cancel < j else leave[j]
             upper = int(t[j])
-            if out and out[-1][-3] == leave:
-                out[-1] = out[-1][:-4] + (upper, leave, out[-1][-2], out[-1][-1])
+            if out and out[-1][-3] == state:
+                out[-1] = out[-1][:-4] + (upper, state, out[-1][-2], out[-1][-1])
             else:
-                out.append((*key[:-1], chunk_start, int(t[-1]), lower, upper, leave, int(self.idx[-1]) + 1, m))
+                out.append((*key[:-1], *common, lower, upper, state, int(self.idx[-1]) + 1, m))
             lower = upper
         return out
 
@@ -128,29 +141,33 @@ class _Stitch(KeyedProcessor):
     def _close_chunk(self):
         if self.chunk is None:
             return
-        cid, last_t, intervals, total = self.chunk
+        cid, last_t, from_none, cancels, after_cancel, intervals, total = self.chunk
         self.entries.append((*self.key, cid, self.pending, None, None))
         d = self.pending
         if d is None:
-            self.pending = intervals[0][2]
-        elif d <= last_t:
-            for lo, hi, leave in intervals:
+            self.pending = from_none
+        elif d > last_t:
+            if cancels:
+                self.pending = after_cancel
+        else:
+            for lo, hi, state in intervals:
                 if (lo is None or d > lo) and d <= hi:
-                    self.pending = leave
+                    self.pending = state
                     break
         self.total = total
         self.chunk = None
 
     def process(self, key, rows):
         self.key = key
-        for cid, last_t, lo, hi, leave, total in zip(
-                rows["_chunk"].tolist(), rows["_last_t"].tolist(), rows["_lower"].tolist(),
-                rows["_upper"].tolist(), rows["_leave"].tolist(), rows["_total"].tolist()):
-            lo = None if lo is None or lo != lo else int(lo)
+        cols = ["_chunk", "_last_t", "_from_none", "_cancels", "_after_cancel", "_lower", "_upper",
+                "_leave", "_total"]
+        for cid, last_t, from_none, cancels, after_cancel, lo, hi, state, total in zip(
+                *[rows[c].tolist() for c in cols]):
             if self.chunk is None or self.chunk[0] != cid:
                 self._close_chunk()
-                self.chunk = (cid, int(last_t), [], int(total))
-            self.chunk[2].append((lo, int(hi), int(leave)))
+                self.chunk = (cid, int(last_t), _opt(from_none), bool(cancels), _opt(after_cancel), [],
+                              int(total))
+            self.chunk[5].append((_opt(lo), int(hi), _opt(state)))
         return ()
 
     def finish(self, key):
@@ -162,6 +179,10 @@ class _Stitch(KeyedProcessor):
         return out
 
 
+def _opt(v):
+    return None if v is None or v != v else int(v)
+
+
 class _ChunkReports(KeyedProcessor):
     """Second pass over one chunk: the chain from its true entering deadline."""
 
@@ -174,16 +195,19 @@ class _ChunkReports(KeyedProcessor):
 
     def process(self, key, rows):
         out = []
-        for t, idx, d_in in zip(rows["_t"].tolist(), rows["_idx"].tolist(), rows["_d_in"].tolist()):
+        for t, idx, kind, d_in in zip(rows["_t"].tolist(), rows["_idx"].tolist(), rows["_kind"].tolist(),
+                                      rows["_d_in"].tolist()):
             if not self.started:
-                self.pending = None if d_in is None or d_in != d_in else int(d_in)
+                self.pending = _opt(d_in)
                 self.started = True
             t, idx = int(t), int(idx)
             if self.pending is not None and t >= self.pending:
                 out.append((*key[:-1], self.pending, idx))
                 self.pending = None
-            if self.pending is None:
+            if kind == ARM and self.pending is None:
                 self.pending = t + self.period
+            elif kind == CANCEL:
+                self.pending = None
         return out
 
 
@@ -204,11 +228,14 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
                    splits: list | None, chunk_periods: int = 256, with_counts: bool = True,
                    distinct_rows: bool = False) -> DataFrame:
     """The self-re-arming deadline chain per key over ``rows`` with columns
-    ``keys``, ``_t`` and ``_tb``: a row arms ``_t + period`` when nothing is
-    pending, a pending deadline fires before the first row at or after it.
-    Returns ``keys, report_ms, count`` (rows before the deadline; 0 when
-    ``with_counts`` is off) for every deadline, including those pending at
-    the end of input."""
+    ``keys``, ``_t``, ``_tb`` and optionally ``_kind`` (``ARM`` when absent):
+    an arming row sets ``_t + period`` when nothing is pending, a cancelling
+    row drops the pending deadline, and a pending deadline fires before the
+    first row at or after it. Returns ``keys, report_ms, count`` (rows before
+    the deadline; 0 when ``with_counts`` is off) for every deadline that
+    fires, including those pending at the end of input."""
+    if "_kind" not in rows.columns:
+        rows = rows.withColumn("_kind", F.lit(ARM))
     if with_counts:
         indexed = ordered_scan(rows, keys, ["_t", "_tb"], [Carry("_idx", "sum", F.lit(1))], splits=splits,
                                distinct_rows=distinct_rows)
@@ -222,12 +249,13 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
     parts = chunked.repartition(*place)
     maps = keyed_process(parts, [*keys, "_chunk"], ["_t", "_tb"],
                          lambda: _ChunkMap(period_ms, chunk_ms),
-                         f"{schema_keys}, _chunk bigint, _last_t bigint, _lower bigint, _upper bigint, "
-                         "_leave bigint, _total bigint, _rows bigint", partitioned=True)
+                         f"{schema_keys}, _chunk bigint, _last_t bigint, _from_none bigint, _cancels int, "
+                         "_after_cancel bigint, _lower bigint, _upper bigint, _leave bigint, _total bigint, "
+                         "_rows bigint", partitioned=True)
     entries = keyed_process(maps, keys, ["_chunk", "_upper"], _Stitch,
                             f"{schema_keys}, _chunk bigint, _d_in bigint, _end_ms bigint, _end_count bigint")
     starts = _with_key_columns(entries.where(F.col("_chunk").isNotNull()), keys).select(*place, "_d_in")
-    replay = parts.join(starts, place, "inner").select(*keys, "_chunk", "_t", "_tb", "_idx", "_d_in")
+    replay = parts.join(starts, place, "inner").select(*keys, "_chunk", "_t", "_tb", "_idx", "_kind", "_d_in")
     reports = keyed_process(replay, [*keys, "_chunk"], ["_t", "_tb"], lambda: _ChunkReports(period_ms),
                             f"{schema_keys}, report_ms bigint, count bigint", partitioned=True)
     final = entries.where(F.col("_chunk").isNull()).select(
