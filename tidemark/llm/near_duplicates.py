@@ -158,7 +158,9 @@ def verified_links(texts: DataFrame, members: DataFrame, words: int, similarity:
         pairs = similar_pairs(left, right[0] if right else None, similarity) if all(map(len, sides)) else []
         return pd.DataFrame({"a": [ids[i] for i, _ in pairs], "b": [ids[j] for _, j in pairs]})
 
-    return dealt.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
+    # Without this, the rows would stay dealt by cluster alone, and a large one in a single task.
+    key = ["cluster", "low", "high"]
+    return dealt.repartition(*key).groupBy(key).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_classes(
