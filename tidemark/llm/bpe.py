@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.spans import SpanCodes, ranges
+from tidemark.llm.spans import SpanCodes, bounded_runs, ranges
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORDS = regex.compile(
@@ -128,8 +128,8 @@ def encoded(text: Column, ranks: str) -> Column:
         vocabulary = byte_vocabulary(ranks)
         for texts in batches:
             found = []
-            for at in range(0, len(texts), 1000):
-                found += vocabulary.encode([text or "" for text in texts.iloc[at : at + 1000]])
+            for run in bounded_runs(texts):
+                found += vocabulary.encode([text or "" for text in texts.iloc[run]])
             yield pd.Series(found, dtype=object)
 
     return encode(text)

@@ -16,6 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.spans import bounded_runs
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -132,8 +134,8 @@ def language_of(text: Column, model: ByteNetwork | None) -> Column:
         if model is None:
             return found
         known = np.flatnonzero([text is not None and HAS_LETTER(text) is not None for text in texts])
-        for at in range(0, len(known), 200):
-            some = known[at : at + 200]
+        for run in bounded_runs(texts.iloc[known]):
+            some = known[run]
             windows = [byte_windows(texts.iat[i]) for i in some]
             first = np.cumsum([0, *map(len, windows)])[:-1]
             every = np.concatenate(windows)

@@ -17,27 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.spans import mix, ranges, span_hashes
+from tidemark.llm.spans import bounded_runs, mix, ranges, span_hashes
 from tidemark.llm.stored import stored
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS = 30
 BAND_ROWS = 6
-CHUNK_BYTES = 8 << 20
 BLOCK_SHINGLES = 400_000
 BROADCAST_IDS = 500_000
 NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut frames with a text column into runs of rows of a bounded size together."""
-    for frame in frames:
-        sizes = np.cumsum(frame["text"].map(len, na_action="ignore").fillna(0).to_numpy())
-        for _, some in frame.groupby(sizes // CHUNK_BYTES, sort=True):
-            yield some
-
-
 def shingles(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text number and count of each distinct shingle of each text, by text.
 
@@ -63,10 +54,10 @@ def shingles(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray, np.n
 def signatures(elements: np.ndarray, sets: np.ndarray, weights: np.ndarray, n_sets: int, places: int) -> np.ndarray:
     """ProbMinHash: for each set and place, the element that arrives first there, as 32 bits."""
     best = np.full(n_sets * places, NEVER)
-    time, turn = np.zeros(len(elements)), np.uint64(0)
+    time, turn = np.zeros(len(elements)), 0
     while len(elements):
-        turn += np.uint64(1)
-        random = mix(elements + turn * np.uint64(0xD1342543DE82EF95))
+        turn += 1
+        random = mix(elements + np.uint64(turn * 0xD1342543DE82EF95 % 2**64))
         time = time - np.log1p(-(random >> np.uint64(11)) * 2.0**-53) / weights
         place = ((mix(random) >> np.uint64(32)) * np.uint64(places)) >> np.uint64(32)
         arrival = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
@@ -131,7 +122,7 @@ def verified_links(texts: DataFrame, members: DataFrame, words: int, similarity:
     known = F.broadcast(members) if members.count() <= BROADCAST_IDS else members
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for some in chunks(frames):
+        for some in (frame.iloc[run] for frame in frames for run in bounded_runs(frame["text"])):
             hashes, number, _ = shingles(some["text"].tolist(), words)
             parts = np.split((hashes >> np.uint64(32)).astype("<u4"), np.cumsum(np.bincount(number, minlength=len(some)))[:-1])
             yield some[["doc_id", "cluster"]].assign(shingles=[np.unique(x).tobytes() for x in parts])
@@ -176,7 +167,7 @@ def near_duplicate_classes(
     named = docs.select("doc_id", "text", F.coalesce(F.md5("text"), F.concat(F.lit("-"), "doc_id")).alias("copy"))
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for some in chunks(frames):
+        for some in (frame.iloc[run] for frame in frames for run in bounded_runs(frame["text"])):
             texts = [text or "" for text in some["text"]]
             yield some[["doc_id", "copy"]].assign(bands=band_keys(texts, words, bands, rows))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.spans import SpanCodes
+from tidemark.llm.spans import SpanCodes, bounded_runs
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TIERS = (256, 512, 1024, 2048)
@@ -223,8 +223,8 @@ def pack_documents(
         encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         packer = Packer(tiers, group_size, TaskContext.get().partitionId() << 40)
         for frame in frames:
-            for at in range(0, len(frame), 1000):
-                some = frame.iloc[at : at + 1000]
+            for run in bounded_runs(frame["text"]):
+                some = frame.iloc[run]
                 full = []
                 texts = [text or "" for text in some["text"]]
                 for doc_id, ids in zip(some["doc_id"].tolist(), encoder.encode(texts), strict=True):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+BLOCK = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -17,17 +19,48 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
+@lru_cache(maxsize=4)
+def power_table(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of data[start:end] for each span, the same wherever the bytes stand."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts])
+def powers(base: int, n: int) -> np.ndarray:
+    return power_table(base, max(2 * BLOCK, 1 << n.bit_length()))[:n]
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of values[start:end] for each span, the same wherever the values stand.
+
+    Neither starts nor ends may fall. Values are worked on a block of BLOCK at a time.
+    """
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        low = int(starts[at])
+        after = max(at + 1, int(np.searchsorted(ends, low + BLOCK, "right")))
+        size = int(ends[after - 1]) - low
+        sums = np.zeros(size + 1, np.uint64)
+        terms = (values[low : low + size].astype(np.uint64) + np.uint64(1)) * powers(BASE, size)
+        np.cumsum(terms, out=sums[1:])
+        first, last = starts[at:after] - low, ends[at:after] - low
+        out[at:after] = (sums[last] - sums[first]) * powers(INVERSE, size + 1)[first]
+        at = after
+    return mix(out)
+
+
+def bounded_runs(texts: Iterable[str | None], most: int = 2 << 20) -> Iterator[slice]:
+    """Cut texts into runs of at most `most` characters together; a longer text is a run of its own."""
+    first = at = total = 0
+    for at, text in enumerate(texts, 1):
+        size = len(text or "")
+        if total + size > most and at - 1 > first:
+            yield slice(first, at - 1)
+            first, total = at - 1, 0
+        total += size
+    if at > first:
+        yield slice(first, at)
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
