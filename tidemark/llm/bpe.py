@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import bound_batches
 from tidemark.llm.spans import SpanCodes, bounded_runs, ranges
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -122,6 +123,7 @@ def encoded(text: Column, ranks: str) -> Column:
     Null and empty texts have none. ranks is the path of a rank file that each executor can open: a piece in
     base64 and its rank in each line, with all 256 bytes among the pieces. No text is read as a control string.
     """
+    bound_batches()
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import bound_batches
 from tidemark.llm.stored import stored
 
 SAMPLE_PAGES = 6
@@ -228,6 +229,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Repeated rows give a row each; an empty table gives none. Wrappers travel to the pages while they are small
     together; otherwise pages and wrappers are joined by host.
     """
+    bound_batches()
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1))
     named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     wrappers = stored(host_wrappers(named), "wrappers")

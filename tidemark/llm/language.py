@@ -16,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import bound_batches
 from tidemark.llm.spans import bounded_runs
 
 WINDOW = 256
@@ -127,6 +128,7 @@ def language_of(text: Column, model: ByteNetwork | None) -> Column:
 
     A null text, one without a letter, and any text without a model give ("und", 0).
     """
+    bound_batches()
 
     @F.pandas_udf("language string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:

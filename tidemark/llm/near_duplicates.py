@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import bound_batches
 from tidemark.llm.components import connected_components
 from tidemark.llm.spans import bounded_runs, mix, ranges, span_hashes
 from tidemark.llm.stored import stored
@@ -164,6 +165,7 @@ def near_duplicate_classes(
     one with a null text. Texts without words are only linked to equal texts. Repeated rows give a row each, and an
     empty table gives none. With the default bands, a pair at the least similarity is missed once in 10,000 times.
     """
+    bound_batches()
     named = docs.select("doc_id", "text", F.coalesce(F.md5("text"), F.concat(F.lit("-"), "doc_id")).alias("copy"))
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

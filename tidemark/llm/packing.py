@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.batches import bound_batches
 from tidemark.llm.spans import SpanCodes, bounded_runs
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -218,6 +219,7 @@ def pack_documents(
     than the shortest tier. step_group names sequences of one length to train on in one step. Each task packs the
     documents that it reads, without a shuffle.
     """
+    bound_batches()
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import bound_batches
+
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 # Well-known forms: kind, role, pattern, the group that is measured, and its least length.
@@ -115,6 +117,7 @@ def credential_spans(text: Column, scope: int = SCOPE) -> Column:
     Kinds are assign, access and hex for known forms, and user, blob and endpoint for linked weak candidates. A
     null or empty text has none. A text is searched whole, where it lies: all parts of a scope are in one row.
     """
+    bound_batches()
 
     @F.pandas_udf(SPANS)
     def find(texts: pd.Series) -> pd.Series:

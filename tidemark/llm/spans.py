@@ -75,7 +75,7 @@ class SpanCodes:
     encode takes distinct spans and returns all their ids in a row and how many each has. At most `most` spans are kept.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 3_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 1_500_000):
         self.encode, self.most = encode, most
         self._clear()
 
