@@ -30,8 +30,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential in the texts; n_chars is the new length."""
-    text = F.col("text")
-    cleaned = docs.withColumn("text", secrets.masked(text, secrets.credential_spans(text)))
+    cleaned = docs.withColumn("text", secrets.masked(F.col("text")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

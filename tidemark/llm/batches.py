@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -16,3 +17,8 @@ def bound_batches() -> None:
     spark = SparkSession.active()
     if spark.conf.get(SETTING, None) is None:
         spark.conf.set(SETTING, str(BATCH_BYTES))
+
+
+def release_unused() -> None:
+    """Give back the memory that Arrow keeps of earlier batches in this Python worker, which lives on after a task."""
+    pa.default_memory_pool().release_unused()

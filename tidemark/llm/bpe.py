@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import bound_batches
+from tidemark.llm.batches import bound_batches, release_unused
 from tidemark.llm.spans import SpanCodes, bounded_runs, ranges
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -133,6 +133,7 @@ def encoded(text: Column, ranks: str) -> Column:
             for run in bounded_runs(texts):
                 found += vocabulary.encode([text or "" for text in texts.iloc[run]])
             yield pd.Series(found, dtype=object)
+        release_unused()
 
     return encode(text)
 

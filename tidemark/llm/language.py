@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import bound_batches
+from tidemark.llm.batches import bound_batches, release_unused
 from tidemark.llm.spans import bounded_runs
 
 WINDOW = 256
@@ -148,6 +148,7 @@ def language_of(text: Column, model: ByteNetwork | None) -> Column:
             best = chances.argmax(1)
             found.iloc[some, 0] = np.array(model.languages, object)[best]
             found.iloc[some, 1] = chances[np.arange(len(some)), best].astype(float)
+        release_unused()
         return found
 
     return predict(text)

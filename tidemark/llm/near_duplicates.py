@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import bound_batches
+from tidemark.llm.batches import bound_batches, release_unused
 from tidemark.llm.components import connected_components
 from tidemark.llm.spans import bounded_runs, mix, ranges, span_hashes
 from tidemark.llm.stored import stored
@@ -172,6 +172,7 @@ def near_duplicate_classes(
         for some in (frame.iloc[run] for frame in frames for run in bounded_runs(frame["text"])):
             texts = [text or "" for text in some["text"]]
             yield some[["doc_id", "copy"]].assign(bands=band_keys(texts, words, bands, rows))
+        release_unused()
 
     signed = stored(named.mapInPandas(keys, "doc_id long, copy string, bands array<long>"), "signatures")
     copies = stored(signed.groupBy("copy").agg(F.min("doc_id").alias("first")), "copies")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import bound_batches
+from tidemark.llm.batches import bound_batches, release_unused
 from tidemark.llm.spans import SpanCodes, bounded_runs
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -233,6 +233,7 @@ def pack_documents(
                     full += packer.route(doc_id, ids + end)
                 yield packer.rows(full + list(packer.pack()))
         yield packer.rows(list(packer.finish()))
+        release_unused()
 
     return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
 

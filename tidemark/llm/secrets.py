@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import bound_batches
+from tidemark.llm.batches import bound_batches, release_unused
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -123,33 +123,32 @@ def credential_spans(text: Column, scope: int = SCOPE) -> Column:
     def find(texts: pd.Series) -> pd.Series:
         found = []
         for text in texts:
-            known, weak = find_parts(text or "")
-            parts = link_parts(known, weak, scope) if weak else sorted(known, key=lambda x: (x[0], ORDER[x[2]]))
+            parts = link_parts(*find_parts(text or ""), scope)
             found.append([{"kind": kind, "start": start, "end": end} for start, end, kind, _ in parts])
+        release_unused()
         return pd.Series(found, dtype=object)
 
     return find(text)
 
 
-def masked(text: Column, spans: Column, mask: str = "[credential]") -> Column:
-    """The text with each span replaced by the mask; overlapping spans are replaced together."""
+def masked(text: Column, scope: int = SCOPE, mask: str = "[credential]") -> Column:
+    """The text with each credential replaced by the mask; overlapping ones are replaced together. Null for null."""
+    bound_batches()
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
+    def replace(texts: pd.Series) -> pd.Series:
         out = []
-        for text, parts in zip(texts, found, strict=True):
-            if text is None or parts is None or not len(parts):
-                out.append(text)
-                continue
+        for text in texts:
             kept, at = [], 0
-            for part in parts:
-                if part["start"] >= at:
-                    kept += [text[at : part["start"]], mask]
-                at = max(at, part["end"])
-            out.append("".join([*kept, text[at:]]))
+            for start, end, *_ in link_parts(*find_parts(text or ""), scope):
+                if start >= at:
+                    kept += [text[at:start], mask]
+                at = max(at, end)
+            out.append("".join([*kept, text[at:]]) if kept else text)
+        release_unused()
         return pd.Series(out, dtype=object)
 
-    return replace(text, spans)
+    return replace(text)
 
 
 def described(spans: Column) -> Column:

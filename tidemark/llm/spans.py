@@ -9,7 +9,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-BLOCK = 1 << 19
+BLOCK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix(out)
 
 
-def bounded_runs(texts: Iterable[str | None], most: int = 2 << 20) -> Iterator[slice]:
+def bounded_runs(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[slice]:
     """Cut texts into runs of at most `most` characters together; a longer text is a run of its own."""
     first = at = total = 0
     for at, text in enumerate(texts, 1):
@@ -75,7 +75,7 @@ class SpanCodes:
     encode takes distinct spans and returns all their ids in a row and how many each has. At most `most` spans are kept.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self._clear()
 
