@@ -23,7 +23,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 DEPTH = 8
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 HAS_LETTER = regex.compile(r"\p{L}").search
 
