@@ -47,11 +47,6 @@ def test_delivery_outputs(spark, sf_small, tmp_path):
     ids = {c[2] for c in read_calls(store)}
     assert ids == {r.doc_id for r in docs.collect()}
 
-    landed = str(tmp_path / "landed")
-    D.land_ingested(D.ingest_sensor_messages(spark, sf_small), landed)
-    total = spark.read.parquet(f"{landed}/readings").count() + spark.read.parquet(f"{landed}/quarantine").count()
-    assert total == D.ingest_sensor_messages(spark, sf_small).count()
-
 
 def test_text_line_stream(spark, tmp_path):
     folder = tmp_path / "incoming"

@@ -32,7 +32,7 @@ def test_running_word_count_stream_totals(spark, sf_small, tmp_path):
 def test_freezing_alarm_stream_outputs(spark, sf_small, tmp_path):
     out = str(tmp_path / "out")
     M.freezing_alarm_stream(spark, sf_small, out, location=str(tmp_path / "job"))
-    raw = spark.read.parquet(os.path.join(sf_small, "readings.parquet"))
+    raw = spark.read.parquet(os.path.join(sf_small, "readings.parquet")).dropDuplicates(["reading_id"])
     assert spark.read.parquet(f"{out}/main").count() == raw.count()
     assert spark.read.parquet(f"{out}/alarm").count() == raw.where("temperature < 32.0").count()
 

@@ -37,6 +37,9 @@ def main(argv: list[str] | None = None) -> int:
             summary = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
             print(f"{name:34s} {summary}")
         return 0
+    if args.job not in jobs and args.data_dir and not args.output_dir:
+        # Two folders without a job name: the default job over the first into the second.
+        args.job, args.data_dir, args.output_dir = DEFAULT_JOB, args.job, args.data_dir
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.data_dir or not args.output_dir:

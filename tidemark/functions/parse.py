@@ -49,7 +49,7 @@ def event_line_fields(line="line") -> dict[str, Column]:
     """
     fields = split_whitespace(line)
     seconds = parse_integer(F.get(fields, 1))
-    ok = (F.size(fields) >= 2) & seconds.isNotNull() & (F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS))
+    ok = (F.size(fields) >= 2) & seconds.isNotNull() & seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     accepted = F.coalesce(ok, F.lit(False))
     return {
         "key": F.when(accepted, F.get(fields, 0)),

@@ -24,7 +24,7 @@ def split_whitespace(line) -> Column:
     none.
     """
     line = _col(line)
-    stripped = F.regexp_replace(line, WHITESPACE_CLASS + "+$", "")
+    stripped = F.rtrim(line, F.lit(ASCII_WHITESPACE))
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, WHITESPACE_CLASS, -1)))

@@ -236,8 +236,7 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str],
     else:
         parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     ordered = parts.sortWithinPartitions(*keys, *order)
-    names = schema.fieldNames() if isinstance(schema, T.StructType) else [
-        f.split()[0] for f in schema.split(",")]
+    names = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         proc = make_processor()

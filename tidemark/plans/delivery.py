@@ -120,14 +120,6 @@ def upsert_latest_jdbc(spark: SparkSession, data_dir: str, url: str, table: str
                 column_types="sensor VARCHAR(256)", dialect=dialect)
 
 
-def land_ingested(parsed: DataFrame, out_dir: str) -> None:
-    """Write accepted records as readings to ``out_dir/readings`` and rejected
-    ones intact to ``out_dir/quarantine``."""
-    (parsed.where("accepted").select("topic", "msg_partition", "msg_offset", "sensor_id", "ts_ms", "temperature")
-     .write.mode("append").parquet(f"{out_dir}/readings"))
-    (parsed.where(~F.col("accepted")).write.mode("append").parquet(f"{out_dir}/quarantine"))
-
-
 # DuckDB statements of the results (the tests compare the jobs with them).
 _DISTINCT = "SELECT DISTINCT reading_id, sensor_id, ts_ms, temperature FROM readings"
 _READING_TEXT = ("'SensorReading(' || coalesce(sensor_id, 'null') || ',' || coalesce(CAST(ts_ms AS VARCHAR), 'null')"

@@ -1,5 +1,5 @@
-"""A file-backed client for the writer hooks: one JSON-lines file per task
-attempt in a folder the executors share.
+"""A file-backed client for the writer hooks: one JSON-lines file per
+partition in a folder the executors share.
 
 It stands in for a remote store where none is configured (dry runs, local
 sessions) and shows the client protocol the sinks expect. The folder must be
@@ -14,9 +14,9 @@ import os
 
 class JsonLinesClient:
     """``send``/``hset_many``/``bulk``/``write_rows`` append JSON lines to
-    ``folder/part-<partition>-<attempt>.jsonl``; a retried task attempt
-    writes its own file, and readers keep the rows of the last successful
-    attempt per partition."""
+    ``folder/part-<partition>-<attempt>.jsonl``; an attempt writes
+    a hidden file, which takes the partition's place when it is closed, so a
+    retried task leaves the rows of its last attempt only."""
 
     def __init__(self, folder: str):
         from pyspark import TaskContext
@@ -24,8 +24,9 @@ class JsonLinesClient:
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
         os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"part-{part:05d}-{attempt}.jsonl")
-        self.out = open(self.path, "w")
+        self.path = os.path.join(folder, f"part-{part:05d}.jsonl")
+        self.written = os.path.join(folder, f".part-{part:05d}-{attempt}.jsonl")
+        self.out = open(self.written, "w")
 
     def write_rows(self, rows: list[dict]) -> None:
         for row in rows:
@@ -44,4 +45,6 @@ class JsonLinesClient:
         self.out.flush()
 
     def close(self) -> None:
-        self.out.close()
+        if not self.out.closed:
+            self.out.close()
+            os.replace(self.written, self.path)

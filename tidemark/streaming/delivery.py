@@ -12,9 +12,7 @@ from tidemark.functions.text import json_object
 from tidemark.session import fresh_location
 from tidemark.sinks import writers
 from tidemark.sources.tables import MESSAGE_COORDINATES
-from tidemark.streaming.runner import is_directory, run_available, table_stream
-
-REPLAY_HORIZON = "1 hour"
+from tidemark.streaming.runner import is_directory, not_landed, run_available, table_stream
 
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str, out_dir: str,
@@ -24,17 +22,17 @@ def ingest_messages_stream(spark: SparkSession, data_dir: str, out_dir: str,
     Accepted records go to ``out_dir/readings``, rejected ones intact to
     ``out_dir/quarantine``, one ``batch_id=N`` folder per micro-batch so a
     replayed batch rewrites instead of duplicating. Replayed records (same
-    coordinates and append time) are dropped by stream de-duplication.
+    coordinates) are dropped by comparing with those landed before.
     Returns the landed records, accepted and rejected, as one table."""
     location = location or fresh_location(spark, "ingest_sensor_messages")
     fields = sensor_message_fields("value")
     records = (table_stream(spark, data_dir, "sensor_messages")
-               .withWatermark("msg_ts", REPLAY_HORIZON)
-               .dropDuplicates([*MESSAGE_COORDINATES, "msg_ts"])
                .select(*MESSAGE_COORDINATES, "msg_ts", "msg_key", "value",
                        *[v.alias(k) for k, v in fields.items()]))
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        for log in (f"{out_dir}/readings", f"{out_dir}/quarantine"):
+            batch = not_landed(batch, log, MESSAGE_COORDINATES, batch_id)
         batch.persist()
         try:
             (batch.where("accepted").select(*MESSAGE_COORDINATES, "sensor_id", "ts_ms", "temperature")
@@ -57,25 +55,25 @@ def publish_alarms_stream(spark: SparkSession, data_dir: str, client_factory: Ca
                           threshold: float = 32.0, location: str | None = None) -> None:
     """Publish a freezing-alarm message for every reading below the threshold.
 
-    Each micro-batch is sent through the caller's client and then recorded
-    as delivered (``location/delivered/batch_id=N``); a batch replayed after a
-    restart is skipped when its record exists, so restarts neither lose nor
-    repeat alarms (a crash between sending and recording resends that one
-    batch)."""
+    Each micro-batch is sent through the caller's client and then its reading
+    ids are recorded (``location/delivered/batch_id=N``); recorded ids are not
+    sent again. A crash between sending and recording resends that one batch:
+    every message holds its ``reading_id``, by which receivers drop repeats."""
     location = location or fresh_location(spark, "alarms_to_topic")
     readings = (table_stream(spark, data_dir, "readings")
-                .withWatermark("ingest_ts", REPLAY_HORIZON)
-                .dropDuplicates(["reading_id", "ingest_ts"])
                 .where(F.col("temperature") < F.lit(float(threshold))))
     messages = readings.select("reading_id", F.col("sensor_id").alias("msg_key"),
                                json_object("sensor_id", "reading_id", "ts_ms", "temperature").alias("value"))
 
+    delivered = f"{location}/delivered"
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{location}/delivered/batch_id={batch_id}"
-        if is_directory(spark, marker):
+        record = f"{delivered}/batch_id={batch_id}"
+        if is_directory(spark, record):
             return
-        writers.send_messages(batch, client_factory, topic)
-        batch.sparkSession.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(marker)
+        new = not_landed(batch, delivered, ["reading_id"], batch_id)
+        writers.send_messages(new, client_factory, topic)
+        new.select("reading_id").write.mode("overwrite").parquet(record)
 
     run_available(messages, f"{location}/checkpoint", foreach_batch=deliver)
 
@@ -88,8 +86,12 @@ def read_topic_stream(spark: SparkSession, data_dir: str, topic: str = "sensor-r
     location = location or fresh_location(spark, "read_topic_messages")
     records = (table_stream(spark, data_dir, "sensor_messages")
                .where(F.col("topic") == F.lit(topic))
-               .withWatermark("msg_ts", REPLAY_HORIZON)
-               .dropDuplicates([*MESSAGE_COORDINATES, "msg_ts"])
                .select("msg_partition", "msg_offset", "value"))
-    run_available(records, f"{location}/checkpoint", sink=f"{location}/output")
-    return spark.read.parquet(f"{location}/output")
+    output = f"{location}/output"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        new = not_landed(batch, output, ["msg_partition", "msg_offset"], batch_id)
+        new.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    run_available(records, f"{location}/checkpoint", foreach_batch=land)
+    return spark.read.parquet(output).drop("batch_id")

@@ -16,7 +16,7 @@ from tidemark.functions.parse import accepted_events
 from tidemark.functions.text import split_whitespace
 from tidemark.functions.time import to_timestamp_ms
 from tidemark.session import fresh_location
-from tidemark.streaming.runner import batch_log_writer, read_latest, run_available, table_stream
+from tidemark.streaming.runner import batch_log_writer, not_landed, read_latest, run_available, table_stream
 
 
 def windowed_word_count_stream(spark: SparkSession, data_dir: str, size_ms: int = 5000,
@@ -57,6 +57,7 @@ def freezing_alarm_stream(spark: SparkSession, data_dir: str, out_dir: str, thre
     readings = table_stream(spark, data_dir, "readings")
 
     def both(batch: DataFrame, batch_id: int) -> None:
+        batch = not_landed(batch, f"{out_dir}/main", ["reading_id"], batch_id)
         batch.persist()
         try:
             batch.write.mode("overwrite").parquet(f"{out_dir}/main/batch_id={batch_id}")
@@ -264,15 +265,23 @@ def late_window_redirect_stream(spark: SparkSession, data_dir: str, out_dir: str
 def upsert_latest_stream(spark: SparkSession, data_dir: str, url: str, table: str = "temperatures",
                          properties: dict | None = None, location: str | None = None) -> None:
     """Keep a JDBC table of each sensor's last delivered temperature up to date
-    from the readings stream: every micro-batch reduces to one row per sensor
-    and merges it through a staging table, so replays change nothing."""
+    from the readings stream: every micro-batch reduces to one row per sensor,
+    and the newest of all batches so far is merged through a staging table, so
+    neither replays nor old re-deliveries change anything."""
     from tidemark.sinks import jdbc
 
     location = location or fresh_location(spark, "upsert_latest_stream")
     readings = table_stream(spark, data_dir, "readings").where(F.col("sensor_id").isNotNull())
 
+    log = f"{location}/newest"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("sensor_id").agg(F.max_by("temperature", "reading_id").alias("temp"))
+        newest = F.max(F.struct("reading_id", "temperature")).alias("newest")
+        batch.groupBy("sensor_id").agg(newest).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        landed = batch.sparkSession.read.parquet(log)
+        touched = landed.where(F.col("batch_id") == batch_id).select("sensor_id")
+        latest = (landed.join(touched, "sensor_id", "left_semi").groupBy("sensor_id")
+                  .agg(F.max("newest").alias("newest")).select("sensor_id", F.col("newest.temperature").alias("temp")))
         jdbc.upsert(latest.select(F.col("sensor_id").alias("sensor"), "temp"), url, table, ["sensor"],
                     properties, column_types="sensor VARCHAR(256)")
 

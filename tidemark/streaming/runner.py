@@ -47,8 +47,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 def run_available(df: DataFrame, checkpoint: str, sink: str | None = None,
                   output_mode: str = "append", foreach_batch: Callable | None = None,
-                  timeout_s: int = 900, query_name: str | None = None) -> None:
-    """Process everything available now, then stop. Raises on failure."""
+                  timeout_s: int | None = None, query_name: str | None = None) -> None:
+    """Process everything available now, however long it takes, then stop.
+
+    Raises on failure, and after ``timeout_s`` seconds if the caller sets a limit."""
     writer = (df.writeStream.option("checkpointLocation", checkpoint)
               .outputMode(output_mode).trigger(availableNow=True))
     if query_name:
@@ -59,7 +61,7 @@ def run_available(df: DataFrame, checkpoint: str, sink: str | None = None,
         writer = writer.format("parquet").option("path", sink)
     query = writer.start()
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     error = query.exception()
@@ -77,6 +79,17 @@ def batch_log_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, in
     return write
 
 
+def not_landed(batch: DataFrame, log: str, keys: list[str], batch_id: int) -> DataFrame:
+    """The batch's rows with new ``keys``, each once: repeated deliveries are
+    found among the rows that other batches have landed in ``log``, however
+    long ago, so no horizon drops a late first delivery."""
+    fresh = batch.dropDuplicates(keys)
+    if not is_directory(batch.sparkSession, log):
+        return fresh
+    landed = batch.sparkSession.read.parquet(log).where(F.col("batch_id") != batch_id)
+    return fresh.join(landed.select(*keys), keys, "left_anti")
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
     """The latest row per key of a batch log written by :func:`batch_log_writer`."""
     log = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)

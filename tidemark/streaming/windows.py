@@ -4,14 +4,9 @@ Two sinks are used:
 
 * append mode with an event-time watermark: a window's row is written once,
   when the watermark passes its end; later rows for it are dropped;
-* update mode into a keyed batch log: every micro-batch writes the windows it
-  changed, replays rewrite the same batch folder, and the latest row per
-  window is the current table. Late rows revise their window, and a stopped
-  job resumes from its checkpoint without recounting.
-
-Re-delivered copies share their arrival time, so de-duplication keys on
-(id, arrival time) with a watermark on arrival time, which bounds the
-de-duplication state.
+* a keyed table: every micro-batch lands its rows by hour and replaces the
+  windows of the hours it touched. Late rows revise their window, and a
+  stopped job resumes from its checkpoint without recounting.
 """
 
 from __future__ import annotations
@@ -22,27 +17,37 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import accepted_events
 from tidemark.functions.time import to_timestamp_ms, window_start
 from tidemark.session import fresh_location
-from tidemark.streaming.runner import batch_log_writer, read_latest, run_available, table_stream
+from tidemark.streaming.runner import run_available, table_stream
 
-DEDUP_HORIZON = "1 hour"
+HOUR_MS = 3_600_000
 
 
-def distinct_readings_stream(spark: SparkSession, data_dir: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """The readings feed as a stream, each reading id once."""
-    stream = table_stream(spark, data_dir, "readings", max_files_per_trigger)
-    return (stream.withWatermark("ingest_ts", DEDUP_HORIZON)
-            .dropDuplicates(["reading_id", "ingest_ts"]))
+def _keyed_window_table(spark: SparkSession, data_dir: str, aggs, size_ms: int, location: str,
+                        max_files_per_trigger: int | None, columns: list[str], result: str) -> DataFrame:
+    """Keep ``location/windows`` at one row per sensor and window.
 
+    Each micro-batch lands its readings by the hour in which their window
+    starts; then the windows of those hours are computed anew from all landed
+    readings, each id once, and replace the old ones. Every reading counts,
+    however late, and a replayed batch changes nothing."""
+    landed, target = f"{location}/landed", f"{location}/windows"
+    start = window_start(F.col("ts_ms"), size_ms)
 
-def _keyed_window_job(spark: SparkSession, stream: DataFrame, aggs, size_ms: int, kind: str,
-                      location: str | None) -> tuple[str, str]:
-    location = location or fresh_location(spark, kind)
-    start = window_start(F.col("ts_ms"), size_ms).alias("window_start_ms")
-    agg = stream.where(F.col("ts_ms").isNotNull()).groupBy("sensor_id", start).agg(*aggs)
-    log = f"{location}/windows"
-    run_available(agg, f"{location}/checkpoint", output_mode="update", foreach_batch=batch_log_writer(log))
-    return location, log
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = (batch.where(F.col("ts_ms").isNotNull()).select("reading_id", "sensor_id", *columns, "ts_ms")
+                .withColumn("window_start_ms", start)
+                .withColumn("hour", F.floor(F.col("window_start_ms") / F.lit(HOUR_MS))))
+        rows.write.mode("overwrite").partitionBy("hour").parquet(f"{landed}/batch_id={batch_id}")
+        every = session.read.schema(rows.schema).parquet(landed)
+        hours = [r["hour"] for r in every.where(F.col("batch_id") == batch_id).select("hour").distinct().collect()]
+        (every.where(F.col("hour").isin(hours)).select(rows.columns).distinct()
+         .groupBy("sensor_id", "window_start_ms", "hour").agg(*aggs)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(target))
+
+    run_available(table_stream(spark, data_dir, "readings", max_files_per_trigger), f"{location}/checkpoint",
+                  foreach_batch=refresh)
+    return spark.read.schema(f"sensor_id string, window_start_ms bigint, {result}").parquet(target)
 
 
 def resumable_window_count(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
@@ -51,10 +56,9 @@ def resumable_window_count(spark: SparkSession, data_dir: str, size_ms: int = 10
     """Count of distinct readings per sensor per 10 s window, maintained
     incrementally from the readings stream. Re-running with the same
     ``location`` resumes from its checkpoint and only reads new files."""
-    stream = distinct_readings_stream(spark, data_dir, max_files_per_trigger)
-    _, log = _keyed_window_job(spark, stream, [F.count(F.lit(1)).alias("count")], size_ms,
-                               "resumable_window_count", location)
-    table = read_latest(spark, log, ["sensor_id", "window_start_ms"])
+    location = location or fresh_location(spark, "resumable_window_count")
+    table = _keyed_window_table(spark, data_dir, [F.count(F.lit(1)).alias("count")], size_ms, location,
+                                max_files_per_trigger, [], "count bigint")
     return table.select("sensor_id", "window_start_ms",
                         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"), "count")
 
@@ -64,14 +68,13 @@ def window_avg_upsert(spark: SparkSession, data_dir: str, size_ms: int = 5000,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A keyed table of per-sensor 5 s window means kept up to date from the
     readings stream; a late reading revises its window's row in place."""
-    stream = distinct_readings_stream(spark, data_dir, max_files_per_trigger).where(
-        F.col("temperature").isNotNull())
-    aggs = [F.sum("temperature").alias("_sum"), F.count(F.lit(1)).alias("n")]
-    _, log = _keyed_window_job(spark, stream, aggs, size_ms, "window_avg_upsert", location)
-    table = read_latest(spark, log, ["sensor_id", "window_start_ms"])
-    return table.select("sensor_id", "window_start_ms",
-                        (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
-                        (F.col("_sum") / F.col("n")).alias("avg_temp"), "n")
+    location = location or fresh_location(spark, "window_avg_upsert")
+    aggs = [F.avg("temperature").alias("avg_temp"), F.count("temperature").alias("n")]
+    table = _keyed_window_table(spark, data_dir, aggs, size_ms, location, max_files_per_trigger, ["temperature"],
+                                "avg_temp double, n bigint")
+    return table.where(F.col("n") > 0).select(
+        "sensor_id", "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        "avg_temp", "n")
 
 
 def tumbling_avg_stream(spark: SparkSession, data_dir: str, size_ms: int = 5000, delay_ms: int = 5000,
