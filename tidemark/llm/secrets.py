@@ -162,10 +162,11 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [kind for kind, *_ in KNOWN]
     found = docs.select("doc_id", credential_spans(F.col("text")).alias("found"))
     base = F.filter("found", lambda x: x["kind"].isin(kinds))
-    counts = [
-        F.size(F.filter("found", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in kinds
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in kinds]
     return found.select(
         "doc_id", *counts, F.sha2(described(base), 256).alias("base_sha256"), described(F.col("found")).alias("spans")
     )
