@@ -109,10 +109,19 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
 
     labelled has doc_id, text and lang; rows without text or lang are left out. None if nothing is left. lang is
     expected to take few values: the sample, which the driver holds, is bounded for each of them.
+
+    The texts with the smallest hashes are taken. Only a share of each lang that is expected to hold four times as
+    many is ranked, so that the rows ranked in one task do not grow with the table.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
-    stretches = labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select(
-        "lang", F.substring("text", place.cast("int"), F.lit(WINDOW)).alias("text"), F.xxhash64("doc_id").alias("h")
+    place = F.pmod(F.col("h"), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
+    counts = labelled.where("lang IS NOT NULL").groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    low = F.col("h").cast("double") / 2.0**64 + 0.5 <= F.lit(4.0 * per_language) / F.col("rows")
+    stretches = (
+        labelled.where("lang IS NOT NULL")
+        .select("lang", "text", F.xxhash64("doc_id").alias("h"))
+        .join(counts, "lang")
+        .where(low & F.col("text").rlike(r"\p{L}"))
+        .select("lang", F.substring("text", place.cast("int"), F.lit(WINDOW)).alias("text"), "h")
     )
     sample = (
         stretches.withColumn("n", F.expr("row_number() OVER (PARTITION BY lang ORDER BY h, text)"))
