@@ -1,7 +1,8 @@
 """Format the best branches of reply trees as conversations for chat training.
 
 Everything here is a DataFrame operation. Paths are found by joining the replies with themselves: each join doubles
-how far back a message looks, so the number of joins follows the logarithm of the longest thread.
+how far back a message looks, so the number of joins follows the logarithm of the longest thread. Messages that have
+reached their root take no part in later joins.
 """
 
 from __future__ import annotations
@@ -41,27 +42,28 @@ def path_messages(messages: DataFrame, branches: int) -> DataFrame:
     )
     jumps = []
     longest = ids.count()
-    while (1 << len(jumps)) <= longest and not level.where("up IS NOT NULL").isEmpty():
-        jumps.append(level.select(*KEY, "up").where("up IS NOT NULL"))
-        above = level.select(
+    finished, climbing = level.where("up IS NULL"), level.where("up IS NOT NULL")
+    while (1 << len(jumps)) <= longest and not climbing.isEmpty():
+        jumps.append(climbing.select(*KEY, "up"))
+        above = finished.union(climbing).select(
             "tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"),
             F.col("total").alias("more"), F.col("depth").alias("further"),
         )
-        level = stored(
-            level.join(above, ["tree_id", "up"], "left").select(
+        moved = stored(
+            climbing.join(above, ["tree_id", "up"]).select(
                 *KEY,
                 F.col("next").alias("up"),
-                F.coalesce("root", "top").alias("root"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+                F.col("top").alias("root"),
+                (F.col("total") + F.col("more")).alias("total"),
+                (F.col("depth") + F.col("further")).alias("depth"),
             ),
             "reply-paths",
         )
+        finished, climbing = finished.union(moved.where("up IS NULL")), moved.where("up IS NOT NULL")
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     best = Window.partitionBy("tree_id", "root").orderBy(F.desc("total"), "message_id")
     chosen = (
-        level.where("root IS NOT NULL")
-        .join(answered, KEY, "left_anti")
+        finished.join(answered, KEY, "left_anti")
         .withColumn("branch", F.row_number().over(best))
         .where(F.col("branch") <= branches)
     )
@@ -69,7 +71,7 @@ def path_messages(messages: DataFrame, branches: int) -> DataFrame:
     for jump in reversed(jumps):
         earlier = found.join(jump, KEY).select("tree_id", "leaf_id", F.col("up").alias("message_id"))
         found = stored(found.union(earlier), "reply-paths")
-    return found.join(level.select(*KEY, "depth"), KEY)
+    return found.join(finished.select(*KEY, "depth"), KEY)
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1, learned_role: str = "assistant") -> DataFrame:

@@ -108,7 +108,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     """Train on a bounded sample: at most per_language texts of each lang, a stretch from inside each of them.
 
     labelled has doc_id, text and lang; rows without text or lang are left out. None if nothing is left. lang is
-    expected to take few values: the sample, which the driver holds, is bounded for each of them.
+    expected to take few values: the sample, which the driver holds, is bounded for each of them, and their counts
+    are broadcast.
 
     The texts with the smallest hashes are taken. Only a share of each lang that is expected to hold four times as
     many is ranked, so that the rows ranked in one task do not grow with the table.
@@ -119,7 +120,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     stretches = (
         labelled.where("lang IS NOT NULL")
         .select("lang", "text", F.xxhash64("doc_id").alias("h"))
-        .join(counts, "lang")
+        .join(F.broadcast(counts), "lang")
         .where(low & F.col("text").rlike(r"\p{L}"))
         .select("lang", F.substring("text", place.cast("int"), F.lit(WINDOW)).alias("text"), "h")
     )
