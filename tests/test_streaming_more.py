@@ -1,7 +1,9 @@
 """Stream forms against their table forms."""
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import activity as A
@@ -37,9 +39,22 @@ def test_freezing_alarm_stream_outputs(spark, sf_small, tmp_path):
     assert spark.read.parquet(f"{out}/alarm").count() == raw.where("temperature < 32.0").count()
 
 
-def test_late_row_split_stream_tags_every_line(spark, sf_small, tmp_path):
-    got = M.late_row_split_stream(spark, sf_small, location=str(tmp_path / "job"))
-    assert got.count() == E.late_row_split(spark, sf_small).count()
+@pytest.fixture
+def arriving(spark, sf_small, tmp_path):
+    """The event lines in three files, in order of arrival; each becomes a micro-batch."""
+    lines = spark.read.parquet(os.path.join(sf_small, "event_lines.parquet"))
+    bounds = lines.approxQuantile("line_id", [0.3, 0.7], 0.01)
+    for part in (F.col("line_id") <= bounds[0], F.col("line_id").between(bounds[0] + 1, bounds[1]),
+                 F.col("line_id") > bounds[1]):
+        lines.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "data" / "event_lines.parquet"))
+        time.sleep(0.05)
+    return str(tmp_path / "data")
+
+
+def test_late_lines_are_found_across_batches(spark, arriving, tmp_path):
+    got = M.late_row_split_stream(spark, arriving, location=str(tmp_path / "job"), max_files_per_trigger=1)
+    assert got.where("is_late").count() > 0
+    assert rows(got.drop("wm_ms")) == rows(E.late_row_split(spark, arriving))
 
 
 def test_event_time_timer_stream_fires_due_timers(spark, sf_small, tmp_path):
@@ -59,18 +74,22 @@ def test_window_join_stream_matches_table(spark, sf_small, tmp_path):
     assert rows(got) == rows(A.window_join_click_browse(spark, sf_small))
 
 
-def test_late_update_stream_final_counts(spark, sf_small, tmp_path):
-    log = M.late_window_update_stream(spark, sf_small, location=str(tmp_path / "job"))
-    assert log.count() > 0
-    assert set(log.columns) >= {"key", "window_start_ms", "window_end_ms", "count", "batch_id"}
+def test_late_lines_revise_windows_across_batches(spark, arriving, tmp_path):
+    got = M.late_window_update_stream(spark, arriving, location=str(tmp_path / "job"), max_files_per_trigger=1)
+    want = E.late_window_update(spark, arriving)
+    assert rows(got.select(want.columns)) == rows(want)
 
 
-def test_late_redirect_stream_routes_every_line(spark, sf_small, tmp_path):
+def test_late_lines_are_redirected_intact(spark, arriving, tmp_path):
     out = str(tmp_path / "out")
-    counts = M.late_window_redirect_stream(spark, sf_small, out, location=str(tmp_path / "job"))
-    late = spark.read.parquet(f"{out}/late").count() if os.path.isdir(f"{out}/late") else 0
-    total = counts.agg(F.sum("count")).first()[0] + late
-    assert total == E.late_row_split(spark, sf_small).count()
+    counts = M.late_window_redirect_stream(spark, arriving, out, location=str(tmp_path / "job"),
+                                           max_files_per_trigger=1)
+    assert rows(counts) == rows(E.late_window_redirect(spark, arriving))
+    E.late_window_redirect_outputs(spark, arriving, str(tmp_path / "table"))
+    columns = ["line_id", "received_ts", "line"]
+    late = spark.read.parquet(f"{out}/late").select(columns)
+    assert late.count() > 0
+    assert rows(late) == rows(spark.read.parquet(str(tmp_path / "table" / "late")).select(columns))
 
 
 def test_upsert_stream_on_embedded_derby(spark, sf_small, tmp_path):

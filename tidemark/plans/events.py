@@ -19,7 +19,7 @@ from tidemark.sources import tables
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.event_lines(spark, data_dir)
-    return accepted_events(lines, keep=["line_id", "received_ts"])
+    return accepted_events(lines, keep=["line_id", "received_ts", "line"])
 
 
 def _with_wm(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
@@ -91,7 +91,7 @@ def late_window_redirect_outputs(spark: SparkSession, data_dir: str, out_dir: st
         L.counts_of_kept(df, ["key"], "event_ms", "wm_ms", size_ms).write.mode("overwrite").parquet(
             f"{out_dir}/counts")
         (df.where(L.window_closed("event_ms", "wm_ms", size_ms))
-         .select("line_id", "received_ts", "key", "event_ms")
+         .select("line_id", "received_ts", "line", "key", "event_ms")
          .write.mode("overwrite").parquet(f"{out_dir}/late"))
     finally:
         df.unpersist()

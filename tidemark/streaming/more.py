@@ -5,18 +5,33 @@ failed-login sequences and a JDBC upsert of the latest readings."""
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.parse import accepted_events
 from tidemark.functions.text import split_whitespace
-from tidemark.functions.time import to_timestamp_ms
+from tidemark.functions.time import to_timestamp_ms, window_start
+from tidemark.operators.lateness import (
+    counts_of_kept,
+    is_late,
+    revisions_with_lateness,
+    window_closed,
+    with_watermark_column,
+)
 from tidemark.session import fresh_location
-from tidemark.streaming.runner import batch_log_writer, not_landed, read_latest, run_available, table_stream
+from tidemark.streaming.runner import (
+    batch_log_writer,
+    is_directory,
+    not_landed,
+    read_latest,
+    run_available,
+    table_stream,
+)
+from tidemark.streaming.windows import HOUR_MS
 
 
 def windowed_word_count_stream(spark: SparkSession, data_dir: str, size_ms: int = 5000,
@@ -70,31 +85,49 @@ def freezing_alarm_stream(spark: SparkSession, data_dir: str, out_dir: str, thre
     run_available(readings, f"{location}/checkpoint", foreach_batch=both)
 
 
-LATE_SCHEMA = "line_id bigint, key string, event_ms bigint, wm_ms bigint, is_late boolean"
-
+def _land_marked_lines(spark: SparkSession, data_dir: str, location: str, delay_ms: int,
+                       max_files_per_trigger: int | None, land: Callable[[DataFrame, int], None]) -> None:
+    """Hand each micro-batch of accepted event lines to ``land``, with the
+    watermark ``wm_ms`` that held when each line arrived: the greatest time of
+    the lines before it, in its own batch or an earlier one, less the delay.
+
+    Each batch records its greatest time, so a restarted job goes on with the
+    same watermark and a replayed batch gets the same one again."""
+    peaks = f"{location}/peaks"
+    events = accepted_events(table_stream(spark, data_dir, "event_lines", max_files_per_trigger),
+                             keep=["line_id", "received_ts", "line"])
+
+    def mark(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if is_directory(batch.sparkSession, peaks):
+            before = batch.sparkSession.read.parquet(peaks).where(F.col("batch_id") < batch_id)
+            earlier = before.agg(F.max("peak_ms") - F.lit(delay_ms)).first()[0]
+        marked = with_watermark_column(batch, ["line_id"], "event_ms", delay_ms)
+        marked = marked.withColumn("wm_ms", F.greatest("wm_ms", F.lit(earlier).cast("bigint"))).persist()
+        try:
+            land(marked, batch_id)
+            (marked.agg(F.max("event_ms").alias("peak_ms")).write.mode("overwrite")
+             .parquet(f"{peaks}/batch_id={batch_id}"))
+        finally:
+            marked.unpersist()
 
-def _tag_late(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    wm = state.getCurrentWatermarkMs()
-    for pdf in batches:
-        marks = pd.Series(wm, index=pdf.index, dtype="int64")
-        yield pd.DataFrame({"line_id": pdf["line_id"], "key": pdf["key"], "event_ms": pdf["event_ms"],
-                            "wm_ms": marks, "is_late": pdf["event_ms"] < wm})
+    run_available(events, f"{location}/checkpoint", foreach_batch=mark)
 
 
-def late_row_split_stream(spark: SparkSession, data_dir: str, delay: str = "1 millisecond",
-                          spread: int = 64, location: str | None = None) -> DataFrame:
-    """Tag each accepted event line late or on time against the stream's
-    current watermark. Lines are spread over ``spread`` groups by a hash of
-    their id (the split is not keyed), and the state operator keeps late
-    lines instead of dropping them, so the late notices can be written."""
+def late_row_split_stream(spark: SparkSession, data_dir: str, delay_ms: int = 1, location: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tag each accepted event line late or on time against the watermark at
+    its arrival, also within a micro-batch. Late notices land in
+    ``location/output/batch_id=N/is_late=true``, the others beside them."""
     location = location or fresh_location(spark, "late_row_split_stream")
-    events = accepted_events(table_stream(spark, data_dir, "event_lines"), keep=["line_id"])
-    timed = (events.withColumn("event_ts", to_timestamp_ms(F.col("event_ms"))).withWatermark("event_ts", delay)
-             .withColumn("_group", F.pmod(F.xxhash64("line_id"), F.lit(int(spread)))))
-    tagged = timed.groupBy("_group").applyInPandasWithState(
-        _tag_late, LATE_SCHEMA, "unused int", "append", GroupStateTimeout.NoTimeout)
-    run_available(tagged, f"{location}/checkpoint", sink=f"{location}/output")
-    return spark.read.parquet(f"{location}/output")
+
+    def land(marked: DataFrame, batch_id: int) -> None:
+        (marked.select("line_id", "key", "event_ms", "wm_ms", is_late().alias("is_late"))
+         .write.mode("overwrite").partitionBy("is_late").parquet(f"{location}/output/batch_id={batch_id}"))
+
+    _land_marked_lines(spark, data_dir, location, int(delay_ms), max_files_per_trigger, land)
+    columns = "line_id bigint, key string, event_ms bigint, wm_ms bigint, is_late boolean"
+    return spark.read.schema(columns).parquet(f"{location}/output").select("line_id", "key", "event_ms", "wm_ms", "is_late")
 
 
 FIRE_SCHEMA = "key string, fire_ms bigint"
@@ -198,68 +231,49 @@ def window_join_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_000
 
 
 def late_window_update_stream(spark: SparkSession, data_dir: str, size_ms: int = 5000,
-                              delay_ms: int = 5000, lateness_ms: int = 5000,
-                              location: str | None = None) -> DataFrame:
-    """Counts per key and window that are revised by late lines: update mode
-    with a watermark of delay plus allowed lateness, so a window keeps
-    accepting lines until the watermark passes its end by that much. Each
-    micro-batch's changed counts land in a batch log; the log, ordered by
-    batch, is the revision history and its latest row per window the table."""
+                              delay_ms: int = 5000, lateness_ms: int = 5000, location: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Counts per key and window, revised by each line that comes within the
+    allowed lateness after the window fired.
+
+    Each micro-batch lands its lines by the hour of their window, then counts
+    the windows of the touched hours anew and replaces them, so the table
+    holds the whole revision history whatever the cut into batches."""
     location = location or fresh_location(spark, "late_window_update_stream")
-    events = accepted_events(table_stream(spark, data_dir, "event_lines"), keep=["line_id"])
-    timed = (events.withColumn("event_ts", to_timestamp_ms(F.col("event_ms")))
-             .withWatermark("event_ts", f"{int(delay_ms + lateness_ms)} milliseconds"))
-    counts = (timed.groupBy("key", F.window("event_ts", f"{int(size_ms)} milliseconds"))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select("key", F.unix_millis(F.col("window.start")).alias("window_start_ms"),
-                      F.unix_millis(F.col("window.end")).alias("window_end_ms"), "count"))
-    log = f"{location}/revisions"
-    run_available(counts, f"{location}/checkpoint", output_mode="update", foreach_batch=batch_log_writer(log))
-    return spark.read.parquet(log)
-
+    landed, target = f"{location}/landed", f"{location}/revisions"
 
-REDIRECT_SCHEMA = "line_id bigint, key string, event_ms bigint, window_start_ms bigint, redirected boolean"
+    def hour(start: Column) -> Column:
+        return F.floor(start / F.lit(HOUR_MS)).alias("hour")
 
+    def land(marked: DataFrame, batch_id: int) -> None:
+        rows = marked.select("line_id", "key", "event_ms", "wm_ms", hour(window_start("event_ms", size_ms)))
+        rows.write.mode("overwrite").partitionBy("hour").parquet(f"{landed}/batch_id={batch_id}")
+        touched = [r["hour"] for r in rows.select("hour").distinct().collect()]
+        every = marked.sparkSession.read.schema(rows.schema).parquet(landed).where(F.col("hour").isin(touched))
+        revised = revisions_with_lateness(every, ["key"], "event_ms", "wm_ms", ["line_id"], size_ms, lateness_ms)
+        (revised.select("*", hour(F.col("window_start_ms"))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(target))
 
-def _tag_closed_windows(size_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        for pdf in batches:
-            start = pdf["event_ms"] - pdf["event_ms"] % size_ms
-            yield pd.DataFrame({"line_id": pdf["line_id"], "key": pdf["key"], "event_ms": pdf["event_ms"],
-                                "window_start_ms": start, "redirected": (start + size_ms - 1) <= wm})
-
-    return step
+    _land_marked_lines(spark, data_dir, location, int(delay_ms), max_files_per_trigger, land)
+    return spark.read.parquet(target).drop("hour")
 
 
 def late_window_redirect_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                size_ms: int = 10_000, delay: str = "1 millisecond", spread: int = 64,
-                                location: str | None = None) -> DataFrame:
+                                size_ms: int = 10_000, delay_ms: int = 1, location: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Route each event line, intact with its id, to ``out_dir/late`` when its
-    window had already closed under the live watermark, else to
-    ``out_dir/kept``; returns the per-key window counts of the kept lines.
-    The state operator keeps late lines instead of dropping them."""
+    window had already closed under the watermark at its arrival, else to
+    ``out_dir/kept``; returns the per-key window counts of the kept lines."""
     location = location or fresh_location(spark, "late_window_redirect_stream")
     out_dir = out_dir or f"{location}/routed"
-    events = accepted_events(table_stream(spark, data_dir, "event_lines"), keep=["line_id"])
-    timed = (events.withColumn("event_ts", to_timestamp_ms(F.col("event_ms"))).withWatermark("event_ts", delay)
-             .withColumn("_group", F.pmod(F.xxhash64("line_id"), F.lit(int(spread)))))
-    tagged = timed.groupBy("_group").applyInPandasWithState(
-        _tag_closed_windows(int(size_ms)), REDIRECT_SCHEMA, "unused int", "append", GroupStateTimeout.NoTimeout)
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.where("redirected").write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
-            batch.where(~F.col("redirected")).write.mode("overwrite").parquet(f"{out_dir}/kept/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+    def land(marked: DataFrame, batch_id: int) -> None:
+        closed = window_closed("event_ms", "wm_ms", size_ms)
+        for name, part in (("late", closed), ("kept", ~closed)):
+            marked.where(part).write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
-    run_available(tagged, f"{location}/checkpoint", foreach_batch=route)
-    kept = spark.read.schema(REDIRECT_SCHEMA + ", batch_id bigint").parquet(f"{out_dir}/kept")
-    return (kept.groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("count"))
-            .select("key", "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
-                    "count"))
+    _land_marked_lines(spark, data_dir, location, int(delay_ms), max_files_per_trigger, land)
+    return counts_of_kept(spark.read.parquet(f"{out_dir}/kept"), ["key"], "event_ms", "wm_ms", size_ms)
 
 
 def upsert_latest_stream(spark: SparkSession, data_dir: str, url: str, table: str = "temperatures",
