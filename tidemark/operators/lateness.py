@@ -51,18 +51,15 @@ def counts_of_kept(df: DataFrame, keys: list[str], event_ms: str, wm: str,
 
 
 def periodic_watermark(df: DataFrame, arrival_ts_ms: str, event_ms: str, delay_ms: int,
-                       period_ms: int, name: str = "wm_ms", sample: DataFrame | None = None) -> DataFrame:
+                       period_ms: int, name: str = "wm_ms") -> DataFrame:
     """Watermark refreshed once per ``period_ms`` of arrival time: a row sees
     the greatest event time among rows in strictly earlier arrival periods,
-    minus the delay. ``sample`` (with ``arrival_ts_ms``) sets the bucket
-    bounds of the scan over periods cheaply."""
-    period = window_start(F.col(arrival_ts_ms), period_ms)
-    df = df.withColumn("_period", period)
+    minus the delay. The rows are first reduced to one per period, so the
+    window over all periods is as long as the feed lasted, not as it is dense."""
+    df = df.withColumn("_period", window_start(F.col(arrival_ts_ms), period_ms))
     per_period = df.groupBy("_period").agg(F.max(event_ms).alias("_period_max"))
-    periods = sample.select(period.alias("_period")) if sample is not None else None
-    marks = ordered_scan(per_period, [], ["_period"], [Carry("_before", "max", F.col("_period_max"))],
-                         sample=periods)
-    marks = marks.select("_period", (F.col("_before") - F.lit(int(delay_ms))).alias(name))
+    earlier = Window.orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_period.select("_period", (F.max("_period_max").over(earlier) - F.lit(int(delay_ms))).alias(name))
     return df.join(marks, "_period", "left").drop("_period")
 
 
