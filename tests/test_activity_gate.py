@@ -10,6 +10,7 @@ from tidemark.plans import gating as G
     (A.interval_join_click_browse, A.INTERVAL_JOIN_CLICK_BROWSE_SQL),
     (A.click_browse_counts, A.CLICK_BROWSE_COUNTS_SQL),
     (A.window_join_click_browse, A.WINDOW_JOIN_CLICK_BROWSE_SQL),
+    (A.user_visit_report, A.USER_VISIT_REPORT_SQL),
     (A.watermark_multi_input, A.WATERMARK_MULTI_INPUT_SQL),
     (A.login_fail_sequence, A.LOGIN_FAIL_SEQUENCE_SQL),
     (G.control_gate, G.CONTROL_GATE_SQL),
@@ -87,3 +88,9 @@ def test_gate_overlap_example(spark, tmp_path):
     d = write_tables(spark, tmp_path, readings=rows, switches=switches)
     assert sorted(r.ts_ms for r in G.control_gate(spark, d).collect()) == [1000, 9000, 13000]
     assert assert_same(G.control_gate(spark, d), G.CONTROL_GATE_SQL, d) == 3
+
+
+def test_pause_of_exactly_the_limit_stays_in_the_visit(spark, tmp_path):
+    rows = actions([("1", "cart", 1_200_001), ("1", "click", 600_000), ("1", "browse", 0), (None, "click", 5)])
+    found = A.user_visit_report(spark, write_tables(spark, tmp_path, user_actions=rows)).collect()
+    assert sorted(map(tuple, found)) == [("1", 0, 600_000, 2, 1, 1, 0), ("1", 1_200_001, 1_200_001, 1, 0, 0, 1)]

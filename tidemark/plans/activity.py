@@ -41,6 +41,25 @@ def click_browse_counts(spark: SparkSession, data_dir: str, lower_ms: int = -600
     return counted.select("click_id", "user_id", "click_ms", "browses")
 
 
+def user_visit_report(spark: SparkSession, data_dir: str, pause_ms: int = 600_000) -> DataFrame:
+    """Each user's actions cut into visits wherever a pause is longer than
+    ``pause_ms``, with the visit's bounds and its browses, clicks and carts.
+
+    Actions are first reduced to one row per user and millisecond, so a busy
+    user's visits are as long to build as the feed lasted, not as it is dense."""
+    kinds = {"browses": "browse", "clicks": "click", "carts": "cart"}
+    actions = tables.user_actions(spark, data_dir).where("user_id IS NOT NULL AND ts_ms IS NOT NULL")
+    moments = actions.groupBy("user_id", "ts_ms").agg(
+        F.count(F.lit(1)).alias("actions"),
+        *[F.count_if(F.col("action") == kind).alias(name) for name, kind in kinds.items()])
+    # Half a millisecond more than the pause: an action exactly that long after another still belongs to its visit.
+    visit = F.session_window(F.timestamp_millis("ts_ms"), f"{int(pause_ms) * 1000 + 500} microseconds")
+    return (moments.groupBy("user_id", visit.alias("visit"))
+            .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"),
+                 *[F.sum(name).alias(name) for name in ("actions", *kinds)])
+            .drop("visit"))
+
+
 def window_join_click_browse(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
     """Each click paired with every browse of the same user in the same 10 s
     tumbling window."""
@@ -121,3 +140,13 @@ s AS (SELECT *,
 SELECT user_id, login_id AS first_login_id, id2 AS second_login_id, id3 AS third_login_id,
        ip AS first_ip, ip2 AS second_ip, ip3 AS third_ip, event_ms AS first_ms, ms3 AS last_ms
 FROM s WHERE event_type = 'fail' AND t2 = 'fail' AND t3 = 'fail' AND ms3 - event_ms < 10000"""
+
+USER_VISIT_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT * FROM user_actions WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL),
+g AS (SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, action_id) > 600000, true) AS new
+      FROM a),
+v AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY user_id ORDER BY ts_ms, action_id) AS visit FROM g)
+SELECT user_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS actions,
+       count(*) FILTER (action = 'browse') AS browses, count(*) FILTER (action = 'click') AS clicks,
+       count(*) FILTER (action = 'cart') AS carts
+FROM v GROUP BY user_id, visit"""

@@ -60,6 +60,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "interval_join_click_browse": activity.interval_join_click_browse,
         "click_browse_counts": activity.click_browse_counts,
         "window_join_click_browse": activity.window_join_click_browse,
+        "user_visit_report": activity.user_visit_report,
         "watermark_multi_input": activity.watermark_multi_input,
         "login_fail_sequence": activity.login_fail_sequence,
         "control_gate": gating.control_gate,
