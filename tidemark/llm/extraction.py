@@ -1,7 +1,7 @@
 """Extract the main text of web pages with a wrapper learnt for each host.
 
-Pages of one host are aligned by simple tree matching. What matched nodes say on every page is template; nodes whose
-text varies are slots, and the part of the tree that holds most of the varying text is the host's content region.
+Pages of one host are aligned by simple tree matching. What matched nodes say on every page is template. All other text
+is the page's own, and belongs to the main text unless an element around it is an aside by its name.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track".split())
-TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 ul ol dl li dt dd pre blockquote table figure figcaption".split())
 # An element that opens closes an open one of these kinds.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}}
 CLOSES |= {"td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"}}
@@ -159,45 +158,26 @@ def matched_nodes(a: Node, b: Node) -> list[tuple[Node, Node]]:
     return out
 
 
-def induce_wrapper(pages: list[str]) -> tuple[Path, set[tuple[Path, str]]]:
-    """The content region of some pages of a host, and the texts that every one of them has in the same place.
+def induce_wrapper(pages: list[str]) -> set[tuple[Path, str]]:
+    """The texts that every one of some pages of a host has in the same place.
 
     Fewer than LEAST_PAGES different pages say too little about what is constant, so then no text is.
     """
     trees = [page_tree(text_blocks(page)) for page in sorted(set(pages))]
+    if len(trees) < LEAST_PAGES:
+        return set()
     first = trees[0]
     constant = {id(node): set(node.texts) for node in first.walk()}
     for other in trees[1:]:
         matched = {id(node): partner.texts for node, partner in matched_nodes(first, other)}
         for key, texts in constant.items():
             texts &= matched.get(key, set())
-    if len(trees) < LEAST_PAGES:
-        constant = dict.fromkeys(constant, set())
-
-    def varying(node: Node) -> int:
-        if is_aside(node.path):
-            return 0
-        return sum(map(len, node.texts - constant[id(node)])) + sum(map(varying, node.children))
+    return {(node.path, text) for node in first.walk() for text in constant[id(node)]}
 
-    region = first
-    while inner := [x for x in region.children if x.path[-1].partition(" ")[0] not in TEXT_BLOCKS]:
-        largest = max(inner, key=varying)
-        if 2 * varying(largest) <= varying(region):
-            break
-        region = largest
-    return region.path, {(node.path, text) for node in first.walk() for text in constant[id(node)]}
 
-
-def main_text(html: str, region: Path, constant: set[tuple[Path, str]]) -> str:
-    """The blocks of the content region without template, joined by empty lines.
-
-    A page without that region gives its article, or else all that is not an aside.
-    """
-    blocks = [(path, text) for path, text in text_blocks(html) if not is_aside(path)]
-    inside = [block for block in blocks if block[0][: len(region)] == region]
-    if not inside:
-        inside = [x for x in blocks if any(name.partition(" ")[0] in ("article", "main") for name in x[0])] or blocks
-    return "\n\n".join(block[1] for block in inside if block not in constant)
+def main_text(html: str, constant: set[tuple[Path, str]]) -> str:
+    """The blocks of a page that are neither template nor in an aside, joined by empty lines."""
+    return "\n\n".join(block[1] for block in text_blocks(html) if not is_aside(block[0]) and block not in constant)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -209,17 +189,15 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     )
 
     def induce(sample: pd.DataFrame) -> pd.DataFrame:
-        region, constant = induce_wrapper(sample["html"].tolist())
-        wrapper = json.dumps([region, sorted(constant)])
+        wrapper = json.dumps(sorted(induce_wrapper(sample["html"].tolist())))
         return pd.DataFrame({"host": [sample["host"].iat[0]], "wrapper": [wrapper]})
 
     return picked.select("host", "html").groupBy("host").applyInPandas(induce, "host string, wrapper string")
 
 
 @lru_cache(maxsize=1000)
-def parsed_wrapper(wrapper: str) -> tuple[Path, set[tuple[Path, str]]]:
-    region, constant = json.loads(wrapper)
-    return tuple(region), {(tuple(path), text) for path, text in constant}
+def parsed_wrapper(wrapper: str) -> set[tuple[Path, str]]:
+    return {(tuple(path), text) for path, text in json.loads(wrapper)}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -238,7 +216,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        return pd.Series([main_text(x, *parsed_wrapper(y)) for x, y in zip(html, wrapper, strict=True)], dtype=object)
+        return pd.Series([main_text(x, parsed_wrapper(y)) for x, y in zip(html, wrapper, strict=True)], dtype=object)
 
     return joined.select("page_id", "url", extract("html", "wrapper").alias("text"))
 
