@@ -1,16 +1,15 @@
 """Extract the main text of web pages with a wrapper learnt for each host.
 
-Pages of one host are aligned by simple tree matching. What matched nodes say on every page is template. All other text
-is the page's own, and belongs to the main text unless an element around it is an aside by its name.
+What nearly all different pages of a host say in the same place, below elements of the same names, is template. All
+other text is the page's own, and belongs to the main text unless an element around it is an aside by its name.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -20,9 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import bound_batches
 from tidemark.llm.stored import stored
 
-SAMPLE_PAGES = 6
 LEAST_PAGES = 4
-RUNS = 300
+TEMPLATE_SHARE = 0.9
 BROADCAST_BYTES = 32 << 20
 
 MARKUP = re.compile(
@@ -104,121 +102,66 @@ def text_blocks(html: str) -> list[tuple[Path, str]]:
     return blocks
 
 
-@dataclass
-class Node:
-    """Neighbouring elements of one name, as one node, with what they say themselves."""
-
-    path: Path
-    children: list[Node] = field(default_factory=list)
-    texts: set[str] = field(default_factory=set)
-
-    def walk(self) -> Iterator[Node]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+def own_blocks(html: str) -> list[tuple[int, str]]:
+    """The page's blocks outside asides, each with a key of its place and text."""
+    blocks = []
+    for path, text in text_blocks(html):
+        if not is_aside(path):
+            key = blake2b("\n".join((*path, text)).encode(errors="replace"), digest_size=8).digest()
+            blocks.append((int.from_bytes(key, signed=True), text))
+    return blocks
 
 
-def page_tree(blocks: list[tuple[Path, str]]) -> Node:
-    root = Node(())
-    for path, text in blocks:
-        node = root
-        for depth, name in enumerate(path, 1):
-            if not node.children or node.children[-1].path[-1] != name:
-                if len(node.children) == RUNS:
-                    break
-                node.children.append(Node(path[:depth]))
-            node = node.children[-1]
-        else:
-            node.texts.add(text)
-    return root
-
-
-def matched_nodes(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Simple tree matching: the largest set of node pairs that keeps names, order and parents."""
-    rows, columns = len(a.children), len(b.children)
-    pairs = {
-        (i, j): matched_nodes(x, y)
-        for i, x in enumerate(a.children)
-        for j, y in enumerate(b.children)
-        if x.path[-1] == y.path[-1]
-    }
-    best = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows):
-        for j in range(columns):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + len(pairs.get((i, j), ())))
-    out, i, j = [(a, b)], rows, columns
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            out += pairs[i, j]
-    return out
+def main_text(html: str, template: Iterable[int]) -> str:
+    """The blocks of a page that are neither template nor in an aside, joined by empty lines."""
+    known = set(template)
+    return "\n\n".join(text for key, text in own_blocks(html) if key not in known)
 
 
-def induce_wrapper(pages: list[str]) -> set[tuple[Path, str]]:
-    """The texts that every one of some pages of a host has in the same place.
+def host_templates(pages: DataFrame) -> DataFrame:
+    """host and template, the keys of the blocks that at least TEMPLATE_SHARE of the host's different pages have.
 
-    Fewer than LEAST_PAGES different pages say too little about what is constant, so then no text is.
+    Pages with the same blocks count once. Fewer than LEAST_PAGES different pages say too little about what is
+    constant, so their host has no row.
     """
-    trees = [page_tree(text_blocks(page)) for page in sorted(set(pages))]
-    if len(trees) < LEAST_PAGES:
-        return set()
-    first = trees[0]
-    constant = {id(node): set(node.texts) for node in first.walk()}
-    for other in trees[1:]:
-        matched = {id(node): partner.texts for node, partner in matched_nodes(first, other)}
-        for key, texts in constant.items():
-            texts &= matched.get(key, set())
-    return {(node.path, text) for node in first.walk() for text in constant[id(node)]}
-
-
-def main_text(html: str, constant: set[tuple[Path, str]]) -> str:
-    """The blocks of a page that are neither template nor in an aside, joined by empty lines."""
-    return "\n\n".join(block[1] for block in text_blocks(html) if not is_aside(block[0]) and block not in constant)
 
-
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """host and wrapper (JSON), learnt from at most SAMPLE_PAGES pages of each host, picked by a hash."""
-    picked = (
-        pages.select("host", "html", F.xxhash64("html").alias("place"))
-        .withColumn("n", F.expr("row_number() OVER (PARTITION BY host ORDER BY place)"))
-        .where(F.col("n") <= SAMPLE_PAGES)
+    @F.pandas_udf("array<long>")
+    def block_keys(html: pd.Series) -> pd.Series:
+        return pd.Series([sorted({key for key, _ in own_blocks(x)}) for x in html], dtype=object)
+
+    keyed = pages.select("host", block_keys("html").alias("keys"))
+    different = stored(keyed.distinct(), "page-blocks").where(F.size("keys") > 0)
+    hosts = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    blocks = different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
+    constant = blocks.where(F.col("n") >= TEMPLATE_SHARE * LEAST_PAGES).join(hosts, "host")
+    return (
+        constant.where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+        .groupBy("host")
+        .agg(F.collect_list("key").alias("template"))
     )
 
-    def induce(sample: pd.DataFrame) -> pd.DataFrame:
-        wrapper = json.dumps(sorted(induce_wrapper(sample["html"].tolist())))
-        return pd.DataFrame({"host": [sample["host"].iat[0]], "wrapper": [wrapper]})
-
-    return picked.select("host", "html").groupBy("host").applyInPandas(induce, "host string, wrapper string")
-
-
-@lru_cache(maxsize=1000)
-def parsed_wrapper(wrapper: str) -> set[tuple[Path, str]]:
-    return {(tuple(path), text) for path, text in json.loads(wrapper)}
-
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of each row of pages (page_id, url, html; other columns are ignored).
 
-    A null html is empty and gives an empty text. Pages with a null url, or one without a host, share a wrapper.
-    Repeated rows give a row each; an empty table gives none. Wrappers travel to the pages while they are small
-    together; otherwise pages and wrappers are joined by host.
+    A null html is empty and gives an empty text. Pages with a null url, or one without a host, share a template.
+    Repeated rows give a row each; an empty table gives none. Templates travel to the pages while they are small
+    together; otherwise pages and templates are joined by host.
     """
     bound_batches()
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1))
     named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    wrappers = stored(host_wrappers(named), "wrappers")
-    size = wrappers.agg(F.sum(F.length("host") + F.length("wrapper"))).first()[0] or 0
-    joined = named.join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, "host")
+    templates = stored(host_templates(named), "templates")
+    size = templates.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
+    joined = named.join(F.broadcast(templates) if size <= BROADCAST_BYTES else templates, "host", "left")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        return pd.Series([main_text(x, parsed_wrapper(y)) for x, y in zip(html, wrapper, strict=True)], dtype=object)
+    def extract(html: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([main_text(x, y) for x, y in zip(html, template, strict=True)], dtype=object)
 
-    return joined.select("page_id", "url", extract("html", "wrapper").alias("text"))
+    return joined.select(
+        "page_id", "url", extract("html", F.coalesce("template", F.array().cast("array<long>"))).alias("text")
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
