@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +53,9 @@ WEAK = (
 ORDER = {kind: i for i, (kind, *_) in enumerate((*KNOWN, *WEAK))}
 WITH_SIGN = {"assign", "user", "endpoint"}  # forms that hold a colon or an equals sign
 SCOPE = 300
+# The last line of a wrapped key, which may be short, and the least length of the line before it.
+LAST_LINE = re.compile(r"""(?:[ \t]*\r?\n[ \t]*|\\n)[A-Za-z0-9+/_-]+={0,2}(?=[ \t]*(?:[\r\n]|\Z)|[\\"'])""")
+WRAPPED = 40
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -62,6 +66,20 @@ def looks_random(text: str) -> bool:
     return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()) >= 3.5
 
 
+def joined_lines(text: str, lines: list[tuple]) -> list[tuple]:
+    """Random-looking runs (start, end) of one text, with those on neighbouring lines, as of a wrapped key, as one."""
+    out = []
+    for start, end in lines:
+        if end - start >= WRAPPED and (last := LAST_LINE.match(text, end)):
+            end = last.end()
+        between = text[out[-1][1] : start] if out else "-"
+        if start < (out[-1][1] if out else 0) or (not between.strip(" \t\r\n\\") and re.search(r"[\n\\]", between)):
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def find_parts(text: str) -> tuple[list[tuple], list[tuple]]:
     """Known and weak parts of one text, each as (start, end, kind, role)."""
     signed = ":" in text or "=" in text
@@ -72,42 +90,45 @@ def find_parts(text: str) -> tuple[list[tuple], list[tuple]]:
         for found in pattern.finditer(text)
         if found.end(group) - found.start(group) >= least
     ]
-    weak = [
-        (found.start(), found.end(), kind, role)
-        for kind, role, pattern in WEAK
-        if signed or kind not in WITH_SIGN
-        for found in pattern.finditer(text)
-        if kind != "blob" or looks_random(found[0])
-    ]
+    weak = []
+    for kind, role, pattern in WEAK:
+        if signed or kind not in WITH_SIGN:
+            found = [x.span() for x in pattern.finditer(text) if kind != "blob" or looks_random(x[0])]
+            weak += [(*span, kind, role) for span in (joined_lines(text, found) if kind == "blob" else found)]
     return known, weak
 
 
 def link_parts(known: list[tuple], weak: list[tuple], scope: int) -> list[tuple]:
     """The known parts and those weak ones that complete a credential, by start.
 
-    Each weak part is joined with the parts whose starts lie in the interval of scope characters around its own.
-    An identifier needs a secret there, a secret an identifier, and an endpoint both. A weak part inside a known
-    one is the same thing seen twice and is left out.
+    Each weak part is joined with the parts that at most scope characters separate from it, whatever their lengths.
+    An identifier needs a secret there, a secret an identifier, and an endpoint both. A weak part that meets a known
+    one is the same thing seen twice and is left out, unless it is a secret that reaches beyond it.
     """
-    covered = sorted((start, end) for start, end, *_ in known)
-    furthest, ends = 0, []
-    for _, end in covered:
-        ends.append(furthest := max(furthest, end))
-    fresh = []
-    for part in weak:
-        at = bisect_left(covered, (part[1],))
-        if not at or ends[at - 1] <= part[0]:
-            fresh.append(part)
-    starts = {
-        role: sorted(part[0] for part in (*known, *fresh) if part[3] == role) for role in (IDENTIFIER, SECRET)
-    }
-    needs = {IDENTIFIER: (SECRET,), SECRET: (IDENTIFIER,), ENDPOINT: (IDENTIFIER, SECRET)}
-
-    def near(role: str, start: int) -> bool:
-        at = bisect_left(starts[role], start - scope)
-        return at < len(starts[role]) and starts[role][at] <= start + scope
 
-    linked = [part for part in fresh if all(near(role, part[0]) for role in needs[part[3]])]
+    def reach(parts: list[tuple]) -> tuple[list[int], list[int]]:
+        """The starts of the parts in order, and the furthest end up to each."""
+        parts = sorted(parts)
+        return [part[0] for part in parts], list(accumulate((part[1] for part in parts), max))
+
+    def meets(reached: tuple[list[int], list[int]], start: int, end: int) -> bool:
+        """Whether a part starts at end or before and ends at start or after."""
+        at = bisect_right(reached[0], end)
+        return at > 0 and reached[1][at - 1] >= start
+
+    covered = reach(known)
+    fresh = [
+        part
+        for part in weak
+        if not (meets(covered, part[1], part[0]) if part[3] == SECRET else meets(covered, part[0] + 1, part[1] - 1))
+    ]
+    by_role = {role: reach([x for x in (*known, *fresh) if x[3] == role]) for role in (IDENTIFIER, SECRET)}
+    needs = {IDENTIFIER: (SECRET,), SECRET: (IDENTIFIER,), ENDPOINT: (IDENTIFIER, SECRET)}
+    linked = [
+        part
+        for part in fresh
+        if all(meets(by_role[role], part[0] - scope, part[1] + scope) for role in needs[part[3]])
+    ]
     return sorted((*known, *linked), key=lambda part: (part[0], ORDER[part[2]]))
 
 
