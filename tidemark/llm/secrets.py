@@ -48,10 +48,20 @@ WEAK = (
         ),
     ),
     ("blob", SECRET, re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")),
+    (
+        "password",
+        SECRET,
+        # A value in quotes ends with them, and any other at white space or before the next assignment.
+        re.compile(
+            r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+            r"""(?:"[^"\n]+(?=")|'[^'\n]+(?=')|["']?(?:(?![,;&]\x20*[\w.-]{1,40}["']?\x20*[:=])[^\s"'<>])+(?<![,;)\]}]))""",
+            re.ASCII | re.IGNORECASE,
+        ),
+    ),
     ("endpoint", ENDPOINT, re.compile(r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/?#\"'<>]+", re.ASCII)),
 )
 ORDER = {kind: i for i, (kind, *_) in enumerate((*KNOWN, *WEAK))}
-WITH_SIGN = {"assign", "user", "endpoint"}  # forms that hold a colon or an equals sign
+WITH_SIGN = {"assign", "user", "password", "endpoint"}  # forms that hold a colon or an equals sign
 SCOPE = 300
 # The last line of a wrapped key, which may be short, and the least length of the line before it.
 LAST_LINE = re.compile(r"""(?:[ \t]*\r?\n[ \t]*|\\n)[A-Za-z0-9+/_-]+={0,2}(?=[ \t]*(?:[\r\n]|\Z)|[\\"'])""")
@@ -135,8 +145,8 @@ def link_parts(known: list[tuple], weak: list[tuple], scope: int) -> list[tuple]
 def credential_spans(text: Column, scope: int = SCOPE) -> Column:
     """Spans of credentials as an array of (kind, start, end), in code points, end exclusive, by start.
 
-    Kinds are assign, access and hex for known forms, and user, blob and endpoint for linked weak candidates. A
-    null or empty text has none. A text is searched whole, where it lies: all parts of a scope are in one row.
+    Kinds are assign, access and hex for known forms, and user, blob, password (an
+    assigned secret of any length) and endpoint for linked weak candidates. A null or empty text has none. A text is searched whole, where it lies: all parts of a scope are in one row.
     """
     bound_batches()
 
