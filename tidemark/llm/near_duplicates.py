@@ -3,8 +3,9 @@
 A document is a weighted set of word shingles. Each shingle sends arrivals at a rate of its weight to random places
 of the signature, and each place keeps the shingle that arrives first; a shingle stops as soon as all places have
 earlier arrivals. Two signatures agree in a place with a probability equal to the documents' probability Jaccard
-similarity. Documents that agree in a whole band of places fall into one cluster, and the clusters' documents are
-compared by their full sets of shingles.
+similarity. A document that repeats shingles has a second signature with equal weights, whose places agree with a
+probability equal to the similarity of the plain sets. Documents that agree in a whole band of places fall into one
+cluster, and the clusters' documents are compared by their full sets of shingles.
 """
 
 from __future__ import annotations
@@ -69,16 +70,26 @@ def signatures(elements: np.ndarray, sets: np.ndarray, weights: np.ndarray, n_se
 
 
 def band_keys(texts: list[str], words: int, bands: int, rows: int) -> list[np.ndarray]:
-    """One key per band for each text with words; equal keys mean equal places in that band."""
+    """Keys of the bands of each text with words; equal keys mean equal places in that band.
+
+    Weights lower the similarity of texts that repeat the same shingles differently often, so bands with equal weights
+    are there for each text. Without repeated shingles both are the same.
+    """
     elements, sets, counts = shingles(texts, words)
-    full, number = np.unique(sets, return_inverse=True)
-    signature = signatures(elements, number, 1 + np.log(counts), len(full), bands * rows)
-    keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(full), bands))
-    for values in signature.reshape(len(full), bands, rows).transpose(2, 0, 1):
-        keys = mix(keys * np.uint64(0x9FB21C651E98DF25) + values)
+
+    def keyed(chosen: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        full, number = np.unique(sets[chosen], return_inverse=True)
+        signature = signatures(elements[chosen], number, weights[chosen], len(full), bands * rows)
+        keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(full), bands))
+        for values in signature.reshape(len(full), bands, rows).transpose(2, 0, 1):
+            keys = mix(keys * np.uint64(0x9FB21C651E98DF25) + values)
+        return full, keys.view(np.int64)
+
     out = [np.zeros(0, np.int64)] * len(texts)
-    for i, row in zip(full.tolist(), keys.view(np.int64), strict=True):
-        out[i] = row
+    repeats = np.bincount(sets[counts > 1], minlength=len(texts)) > 0
+    for full, keys in (keyed(np.full(len(sets), True), np.ones(len(sets))), keyed(repeats[sets], 1 + np.log(counts))):
+        for i, row in zip(full.tolist(), keys, strict=True):
+            out[i] = np.union1d(out[i], row) if len(out[i]) else row
     return out
 
 
