@@ -12,8 +12,13 @@ from tidemark.llm.stored import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language; a missing lang becomes the predicted one."""
+    """Drop documents without any language; a missing lang becomes the predicted one.
+
+    If no document has a lang, there is nothing to predict from: texts with a letter stay, and their lang stays null.
+    """
     model = language.fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("lang_pred", language.language_of(F.col("text"), model)["language"])
     kept = found.where(F.col("lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
