@@ -25,12 +25,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
+    """Keep the document with the smallest id of each near-duplicate class, and one of rows that repeat id and text."""
     classes = near_duplicates.near_duplicate_classes(docs)
     dropped = stored(classes.where("doc_id <> class_id").select("doc_id"), "near-duplicates")
     if dropped.count() <= near_duplicates.BROADCAST_IDS:
         dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    ids = repeated.count()
+    if not ids:
+        return kept
+    if ids <= near_duplicates.BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

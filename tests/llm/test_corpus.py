@@ -10,3 +10,10 @@ def test_documents_stay_when_none_has_a_language(spark):
     docs = spark.createDataFrame([(i, text, None, "web", 0) for i, text in enumerate(texts)], DOCS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (1, None)]
+
+
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (3, "another"), (4, "first"), (4, "second")]
+    docs = spark.createDataFrame([(*row, "en", "web", 0) for row in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [rows[0], *rows[3:]]
