@@ -37,21 +37,6 @@ def test_whole_window_median(spark, sf_mid):
     assert assert_same(H.udf_whole_window(spark, sf_mid), sql, sf_mid) > 0
 
 
-def test_keyed_process_silence(spark, sf_mid):
-    sql = f"""WITH s AS (SELECT sensor_id, ts_ms, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms, reading_id) AS nxt
-                         FROM ({DISTINCT}) WHERE ts_ms IS NOT NULL)
-              SELECT sensor_id, ts_ms + 60000 AS silent_from_ms, nxt AS resumed_ms FROM s
-              WHERE nxt IS NULL OR nxt >= ts_ms + 60000"""
-    assert assert_same(H.udf_keyed_process(spark, sf_mid), sql, sf_mid) > 0
-
-
-def test_co_process_gate_equals_table_gate(spark, sf_mid, odd_dir):
-    for folder in (sf_mid, odd_dir):
-        got = sorted(map(tuple, H.udf_co_process(spark, folder).collect()))
-        want = sorted(map(tuple, G.control_gate(spark, folder).collect()))
-        assert got == want and got
-
-
 def test_sink_and_lifecycle(spark, sf_small, tmp_path):
     written = H.udf_sink(spark, sf_small, str(tmp_path / "store"))
     _, want = duckdb_rows(DISTINCT, sf_small)

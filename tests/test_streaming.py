@@ -78,12 +78,6 @@ def test_rising_alert_stream_arrival_clock(spark, tmp_path):
     assert sorted(r.alert_ms - t0 for r in got.collect()) == [1500]
 
 
-def test_gate_stream_matches_table(spark, sf_mid, tmp_path):
-    got = SS.stream_control_gate(spark, sf_mid, location=str(tmp_path / "job"))
-    want = G.control_gate(spark, sf_mid)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-
-
 def test_stream_interval_join_matches_table(spark, sf_small, tmp_path):
     from tidemark.plans import activity as A
     got = SJ.stream_interval_join(spark, sf_small, location=str(tmp_path / "job"))
@@ -109,21 +103,6 @@ def test_alarm_stream_delivers_each_alarm_once(spark, sf_small, tmp_path):
     assert sent == want
 
 
-def test_periodic_report_stream_resumes(spark, sf_small, tmp_path):
-    from tidemark.plans import alerts as Al
-    folder = str(tmp_path / "data")
-    pieces = split_readings(spark, sf_small, parts=2)
-    target = f"{folder}/readings.parquet"
-    location = str(tmp_path / "job")
-    pieces[0].write.parquet(target)
-    SS.stream_periodic_count_report(spark, folder, location=location)
-    pieces[1].write.mode("append").parquet(target)
-    got = sorted((r.report_ms, r["count"]) for r in SS.stream_periodic_count_report(spark, folder, location=location).collect())
-    want = sorted((r.report_ms, r["count"]) for r in Al.periodic_count_report(spark, folder).collect())
-    # the stream has not yet fired the deadlines its watermark has not passed
-    assert got and got == want[:len(got)]
-
-
 def test_stream_window_tables_on_dirty_rows(spark, odd_dir, tmp_path):
     got = SW.window_avg_upsert(spark, odd_dir, location=str(tmp_path / "avg"))
     assert assert_same(got, SW.WINDOW_AVG_UPSERT_SQL, odd_dir) > 0

@@ -261,13 +261,3 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str],
                 yield pd.DataFrame(tail, columns=names)
 
     return ordered.mapInPandas(run, schema)
-
-
-def co_process(left: DataFrame, right: DataFrame, keys: list[str], order: list[str],
-               make_processor: Callable[[], KeyedProcessor], schema) -> DataFrame:
-    """:func:`keyed_process` over two inputs that share per-key state: the
-    inputs are tagged (``_input`` = 0 or 1), unioned by name and processed in
-    one ordered pass per key."""
-    tagged = (left.withColumn("_input", F.lit(0))
-              .unionByName(right.withColumn("_input", F.lit(1)), allowMissingColumns=True))
-    return keyed_process(tagged, keys, order + ["_input"], make_processor, schema)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import activity, alerts, delivery, events, gating, hooks, readings, routing, windows, words
+from tidemark.plans import activity, alerts, delivery, events, gating, hooks, readings, reports, routing, windows, words
 from tidemark.streaming import joins as stream_joins
 from tidemark.streaming import more as stream_more
 from tidemark.streaming import stateful as stream_state
@@ -61,6 +61,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "click_browse_counts": activity.click_browse_counts,
         "window_join_click_browse": activity.window_join_click_browse,
         "user_visit_report": activity.user_visit_report,
+        "login_attack_report": reports.login_attack_report,
+        "sensor_silence_report": reports.sensor_silence_report,
+        "sensor_silence_stream": stream_state.sensor_silence_stream,
         "watermark_multi_input": activity.watermark_multi_input,
         "login_fail_sequence": activity.login_fail_sequence,
         "control_gate": gating.control_gate,

@@ -18,6 +18,8 @@ from tidemark.session import fresh_location, local_path
 from tidemark.sinks.files import JsonLinesClient
 from tidemark.sinks.writers import for_each_partition
 from tidemark.sources import tables
+from tidemark.streaming import keyed, stateful
+from tidemark.streaming.runner import table_stream
 
 ERROR_CODE = -999.0
 
@@ -105,80 +107,62 @@ def udf_whole_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000)
                                  "n bigint, median_temp double")
 
 
-class _SilenceDetector(udfs.KeyedProcessor):
-    """Per sensor, each reading re-arms a timer ``quiet_ms`` later; when the
-    timer fires before the next reading the sensor was silent. Pending
-    timers fire at end of input."""
-
-    def __init__(self, quiet_ms: int):
-        self.quiet = quiet_ms
-
-    def start(self, key):
-        self.deadline = None
-
-    def process(self, key, rows):
-        out = []
-        for t in rows["ts_ms"].tolist():
-            if self.deadline is not None and t >= self.deadline:
-                out.append((key[0], self.deadline, t))
-            self.deadline = t + self.quiet
-        return out
-
-    def finish(self, key):
-        return [(key[0], self.deadline, None)] if self.deadline is not None else []
-
-
-def udf_keyed_process(spark: SparkSession, data_dir: str, quiet_ms: int = 60_000) -> DataFrame:
-    """Per sensor, in event-time order, a caller's stateful logic with a
-    timer: report each stretch of at least a minute without readings."""
-    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms"]).where(F.col("ts_ms").isNotNull())
-    return udfs.keyed_process(df, ["sensor_id"], ["ts_ms", "reading_id"],
-                              lambda: _SilenceDetector(quiet_ms),
-                              "sensor_id string, silent_from_ms bigint, resumed_ms bigint")
-
-
-class _GateProcessor(udfs.KeyedProcessor):
-    """Shared per-sensor state over switches and readings: a switch opens the
-    gate and schedules a close; readings pass while it is open."""
-
-    def start(self, key):
-        self.closes = []
-        self.open = False
-
-    def process(self, key, rows):
-        out = []
-        for side, t, rid, temp, dur in zip(rows["_input"].tolist(), rows["ts_ms"].tolist(),
-                                           rows["reading_id"].tolist(), rows["temperature"].tolist(),
-                                           rows["duration_ms"].tolist()):
-            while self.closes and self.closes[0] <= t:
-                self.closes.pop(0)
-                self.open = False
-            if side == 0:
-                if self.open:
-                    out.append((int(rid), key[0], int(t), temp))
-            elif dur is not None and dur == dur and dur > 0:
-                self.open = True
-                self.closes.append(int(t + dur))
-                self.closes.sort()
-        return out
-
-
-def udf_co_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switches and readings sharing per-sensor state in one ordered pass: a
-    caller's co-process implementation of the control gate. At one
-    millisecond, scheduled closes apply first, then switches, then readings."""
-    readings = (tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
-                .where(F.col("ts_ms").isNotNull())
-                .select("sensor_id", "ts_ms", "reading_id", "temperature",
-                        F.lit(None).cast("bigint").alias("duration_ms"), F.lit(1).alias("_order")))
-    switches = (tables.switches(spark, data_dir)
-                .select("sensor_id", F.col("switch_ms").alias("ts_ms"), F.col("switch_id").alias("reading_id"),
-                        F.lit(None).cast("double").alias("temperature"), "duration_ms",
-                        F.lit(0).alias("_order")))
-    # Readings are input 0 and switches input 1; ``_order`` puts switches first at a tie.
-    return udfs.co_process(readings.where(F.col("sensor_id").isNotNull()), switches,
-                           ["sensor_id"], ["ts_ms", "_order", "reading_id"], _GateProcessor,
-                           "reading_id bigint, sensor_id string, ts_ms bigint, temperature double")
+class _Warming(keyed.KeyedLogic):
+    """Looks back on a sensor once a minute while it sends: its last temperature against that of the last look."""
+
+    state = "looked_at double, last double"
+
+    def on_row(self, key, state, row, timers):
+        state["last"] = row.temperature
+        if not timers:
+            timers.add(row.ts_ms + 60_000)
+        return ()
+
+    def on_timer(self, key, state, at_ms, timers):
+        if state["looked_at"] is not None and state["last"] > state["looked_at"]:
+            yield key[0], at_ms, state["last"] - state["looked_at"]
+        state["looked_at"] = state["last"]
+
+
+def udf_keyed_process(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Per sensor, in event-time order, a caller's logic with state and a timer that outlive the query: by how much the
+    sensor has warmed up from one look to the next, looks being a minute after the first reading since the last."""
+    location = location or fresh_location(spark, "udf_keyed_process")
+    readings = table_stream(spark, data_dir, "readings").select("sensor_id", "reading_id", "ts_ms", "temperature")
+    known = readings.where("temperature IS NOT NULL AND NOT isnan(temperature)")
+    return keyed.run_keyed(known, location, lambda rows: keyed.process_stream(
+        rows, ["sensor_id"], "ts_ms", _Warming(), "sensor_id string, at_ms bigint, warmer_by double",
+        stateful.LATENESS_MS, ["reading_id"], ["reading_id"]), "ts_ms")
+
+
+class _GateCounts(keyed.KeyedLogic):
+    """Counts the readings that pass an open gate, and reports them when it closes."""
+
+    state = "opened_ms bigint, passed bigint"
+
+    def on_row(self, key, state, row, timers):
+        if row._input == 1:
+            timers.add(row.ts_ms + row.duration_ms)
+            if state["opened_ms"] is None:
+                state.update(opened_ms=row.ts_ms, passed=0)
+        elif state["opened_ms"] is not None:
+            state["passed"] += 1
+        return ()
+
+    def on_timer(self, key, state, at_ms, timers):
+        if state["opened_ms"] is not None:
+            yield key[0], state["opened_ms"], at_ms, state["passed"]
+        state["opened_ms"] = None
+
+
+def udf_co_process(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Switches and readings sharing state and timers per sensor: a caller's logic that reports each time a gate was open
+    and how many readings it let through, as soon as it has closed."""
+    location = location or fresh_location(spark, "udf_co_process")
+    rows = stateful.gate_inputs(table_stream(spark, data_dir, "readings"), table_stream(spark, data_dir, "switches"))
+    return keyed.run_keyed(rows, location, lambda rows: keyed.process_stream(
+        rows, ["sensor_id"], "ts_ms", _GateCounts(), "sensor_id string, opened_ms bigint, closed_ms bigint, passed bigint",
+        stateful.LATENESS_MS, ["turn", "reading_id"], ["_input", "reading_id"]), "ts_ms")
 
 
 def udf_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
