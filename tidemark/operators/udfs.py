@@ -11,7 +11,6 @@ Arrow batches (pandas), never one row per call.
                               finish) with map-side partial aggregation
 * :func:`apply_per_window`    a caller's function over all rows of a window
 * :func:`keyed_process`       per-key state and timers, rows in time order
-* :func:`co_process`          the same over two inputs sharing the state
 """
 
 from __future__ import annotations

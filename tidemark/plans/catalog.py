@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import activity, alerts, delivery, events, gating, hooks, readings, reports, routing, windows, words
+from tidemark.streaming import board
 from tidemark.streaming import joins as stream_joins
 from tidemark.streaming import more as stream_more
 from tidemark.streaming import stateful as stream_state
@@ -72,6 +73,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "periodic_count_report": alerts.periodic_count_report,
         "resumable_window_count": stream_windows.resumable_window_count,
         "window_avg_upsert": stream_windows.window_avg_upsert,
+        "queue_to_sensor_board": board.queue_to_sensor_board,
+        "live_event_counts": board.live_event_counts,
         "stream_event_time_window_count": stream_windows.stream_event_time_window_count,
         "stream_interval_join": stream_joins.stream_interval_join,
         "stream_rising_temperature_alert": stream_state.stream_rising_temperature_alert,
