@@ -11,6 +11,7 @@ LOGIN = "login_id bigint, user_id string, event_type string, ip string, event_ms
 @pytest.mark.parametrize("job, sql", [
     (reports.sensor_silence_report, reports.SENSOR_SILENCE_REPORT_SQL),
     (reports.login_attack_report, reports.LOGIN_ATTACK_REPORT_SQL),
+    (reports.temperature_outliers, reports.TEMPERATURE_OUTLIERS_SQL),
 ])
 def test_same_as_sql(spark, sf_mid, odd_dir, job, sql):
     for folder in (sf_mid, odd_dir):

@@ -11,6 +11,7 @@ from tidemark.plans import activity, alerts, delivery, events, gating, hooks, re
 from tidemark.streaming import board
 from tidemark.streaming import joins as stream_joins
 from tidemark.streaming import more as stream_more
+from tidemark.streaming import records
 from tidemark.streaming import stateful as stream_state
 from tidemark.streaming import windows as stream_windows
 
@@ -75,6 +76,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "window_avg_upsert": stream_windows.window_avg_upsert,
         "queue_to_sensor_board": board.queue_to_sensor_board,
         "live_event_counts": board.live_event_counts,
+        "temperature_records": records.temperature_records,
+        "temperature_outliers": reports.temperature_outliers,
         "stream_event_time_window_count": stream_windows.stream_event_time_window_count,
         "stream_interval_join": stream_joins.stream_interval_join,
         "stream_rising_temperature_alert": stream_state.stream_rising_temperature_alert,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Carry, ordered_scan
@@ -60,6 +60,76 @@ def login_attack_report(spark: SparkSession, data_dir: str, fails: int = 3, with
             .where("attack").select("user_id", *of_fails, "success_login_id", "success_ip"))
 
 
+def merged_moments(parts: Column) -> Column:
+    """Count ``n``, ``mean`` and sum of squared deviations ``m2`` of the union of groups, from an array of the same of
+    each. Nothing is lost where values are large and close together."""
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+
+    def both(x: Column, y: Column) -> Column:
+        n, apart = x["n"] + y["n"], y["mean"] - x["mean"]
+        joined = F.struct(n.alias("n"), (x["mean"] + apart * y["n"] / n).alias("mean"),
+                          (x["m2"] + y["m2"] + apart * apart * x["n"] * y["n"] / n).alias("m2"))
+        return F.when(y["n"] > 0, joined).otherwise(x)
+
+    return F.aggregate(parts, zero, both)
+
+
+def _moments(over: WindowSpec | None = None) -> Column:
+    found = [F.count("temperature"), F.avg("temperature"), F.var_pop("temperature")]
+    n, mean, spread = [x.over(over) for x in found] if over else found
+    return F.struct(n.alias("n"), F.coalesce(mean, F.lit(0.0)).alias("mean"),
+                    F.coalesce(spread * n, F.lit(0.0)).alias("m2"))
+
+
+def temperature_outliers(spark: SparkSession, data_dir: str, span_ms: int = 600_000, factor: float = 3.0,
+                         least: int = 10, error_code: float = -999.0, slices: int = 20) -> DataFrame:
+    """Readings that are more than ``factor`` standard deviations off what their sensor measured in the ``span_ms``
+    before, if that were ``least`` readings or more.
+
+    Time is cut into slices, ``slices`` to a span. What came before a reading is the start of its own slice, the slices
+    in between, and the end of the slice that lies a span back. Each part is a running or whole sum over one slice, so no
+    reading meets another, and a busy sensor is spread over all its slices."""
+    width = span_ms // slices
+    key = ["sensor_id", "slice"]
+    own = F.floor(F.col("ts_ms") / F.lit(width)).cast("bigint")
+    known = "ts_ms IS NOT NULL AND abs(temperature) < double('Infinity')"
+    readings = (tables.read_table(spark, data_dir, "readings").where(known).where(F.col("temperature") != error_code)
+                .select("reading_id", "sensor_id", "ts_ms", "temperature").withColumn("slice", own)
+                .repartition(*key).distinct())
+    earlier = Window.partitionBy(*key).orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, -1)
+    with_start = readings.withColumn("start", _moments(earlier))
+
+    whole = readings.groupBy(*key).agg(_moments().alias("moments"))
+    between = Window.partitionBy("sensor_id").orderBy("slice").rangeBetween(1 - slices, -1)
+    middle = whole.select(*key, merged_moments(F.collect_list("moments").over(between)).alias("middle"))
+
+    asking = with_start.select(
+        "sensor_id", (F.col("slice") - slices).alias("slice"), (F.col("ts_ms") - span_ms).alias("at_ms"),
+        F.struct("reading_id", "ts_ms", "temperature", "start").alias("asks"))
+    measured = readings.select(*key, F.col("ts_ms").alias("at_ms"), "temperature")
+    later = Window.partitionBy(*key).orderBy(F.col("at_ms").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    ended = (measured.unionByName(asking, allowMissingColumns=True).withColumn("end", _moments(later))
+             .where("asks IS NOT NULL").select("sensor_id", (F.col("slice") + slices).alias("slice"), "asks.*", "end"))
+
+    same = ended["sensor_id"].eqNullSafe(middle["sensor_id"]) & (ended["slice"] == middle["slice"])
+    before = merged_moments(F.array("end", "middle", "start"))
+    found = ended.join(middle, same).select(
+        "reading_id", ended["sensor_id"], "ts_ms", "temperature", before.alias("before"))
+    spread = F.sqrt(F.col("before.m2") / F.col("before.n"))
+    off = F.abs(F.col("temperature") - F.col("before.mean")) > factor * spread + 0.000001
+    return found.where((F.col("before.n") >= least) & off).select(
+        "reading_id", "sensor_id", "ts_ms", "temperature", F.col("before.mean").alias("expected_temp"),
+        F.col("before.n").alias("background"))
+
+
+TEMPERATURE_OUTLIERS_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, sensor_id, ts_ms, temperature FROM readings
+           WHERE ts_ms IS NOT NULL AND isfinite(temperature) AND temperature <> -999),
+b AS (SELECT *, avg(temperature) OVER w AS m, stddev_pop(temperature) OVER w AS s, count(*) OVER w AS n FROM r
+      WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms RANGE BETWEEN 600000 PRECEDING AND 1 PRECEDING))
+SELECT reading_id, sensor_id, ts_ms, temperature, m AS expected_temp, n AS background
+FROM b WHERE n >= 10 AND abs(temperature - m) > 3 * s + 0.000001"""
+
 SENSOR_SILENCE_REPORT_SQL = """
 WITH r AS (SELECT sensor_id, ts_ms, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS next_ms
            FROM readings WHERE ts_ms IS NOT NULL),
