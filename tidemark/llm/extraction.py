@@ -1,144 +1,81 @@
 """Extract the main text of web pages with a wrapper learnt for each host.
 
-What nearly all different pages of a host say in the same place, below elements of the same names, is template. All
-other text is the page's own, and belongs to the main text unless an element around it is an aside by its name.
+Pages of a host are aligned as trees. Nodes that say the same on nearly all different pages are template; all other text
+is the page's own, and belongs to the main text unless an element around it is an aside, such as a menu or an advert.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import lru_cache
-from hashlib import blake2b
-from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import bound_batches
+from tidemark.llm.page_trees import PageTree, constant_keys
 from tidemark.llm.stored import stored
 
 LEAST_PAGES = 4
 TEMPLATE_SHARE = 0.9
 BROADCAST_BYTES = 32 << 20
-
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
-    re.DOTALL | re.IGNORECASE,
-)
-INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
-)
-VOID = set("area base br col embed hr img input link meta param source track".split())
-# An element that opens closes an open one of these kinds.
-CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}}
-CLOSES |= {"td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"}}
-ASIDE_TAGS = set("head title nav footer aside form button select dialog menu".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|widget|ads?|adverts?|"
-    r"advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|"
-    r"social|comments?|replies|disqus|related|recommended|pagination|pager)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-Path = tuple[str, ...]
-
-
-@lru_cache(maxsize=10_000)
-def element_name(tag: str, attributes: str) -> str:
-    """The tag with its classes, id and role, digits left out, so that it is the same on all pages of a host."""
-    names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes))
-    return f"{tag} {re.sub(r'[0-9]+', '', names)}".strip().lower()
-
-
-@lru_cache(maxsize=10_000)
-def is_aside(path: Path) -> bool:
-    """Whether an element or one around it is a menu, notice, advert, form, comment or the like by its name."""
-    in_article = False
-    for name in path:
-        tag, _, names = name.partition(" ")
-        if tag in ASIDE_TAGS or (tag == "header" and not in_article) or ASIDE_NAMES.search(names):
-            return True
-        in_article |= tag in ("article", "main")
-    return False
-
-
-def text_blocks(html: str) -> list[tuple[Path, str]]:
-    """The page's blocks of text in order, each with the elements around it, outermost first."""
-    blocks, run, path = [], [], []
-    at = 0
-
-    def end_block() -> None:
-        if text := " ".join(unescape("".join(run)).split()):
-            blocks.append((tuple(path), text))
-        run.clear()
-
-    for found in MARKUP.finditer(html):
-        run.append(html[at : found.start()])
-        at = found.end()
-        closing, tag = found[2], (found[3] or "").lower()
-        if tag in INLINE or not tag:
-            continue
-        if tag in VOID:
-            run.append(" ")
-            if tag == "hr":
-                end_block()
-            continue
-        end_block()
-        if not closing:
-            closes = CLOSES.get(tag, {"p"})
-            while path and path[-1].partition(" ")[0] in closes:
-                path.pop()
-            path.append(element_name(tag, found[4]))
-        else:
-            open_tags = [name.partition(" ")[0] for name in path]
-            if tag in open_tags:
-                del path[len(path) - 1 - open_tags[::-1].index(tag) :]
-    run.append(html[at:])
-    end_block()
-    return blocks
-
-
-def own_blocks(html: str) -> list[tuple[int, str]]:
-    """The page's blocks outside asides, each with a key of its place and text."""
-    blocks = []
-    for path, text in text_blocks(html):
-        if not is_aside(path):
-            key = blake2b("\n".join((*path, text)).encode(errors="replace"), digest_size=8).digest()
-            blocks.append((int.from_bytes(key, signed=True), text))
-    return blocks
+BROADCAST_ROWS = 500_000
+PIVOTS = 3
 
 
 def main_text(html: str, template: Iterable[int]) -> str:
     """The blocks of a page that are neither template nor in an aside, joined by empty lines."""
     known = set(template)
-    return "\n\n".join(text for key, text in own_blocks(html) if key not in known)
+    return "\n\n".join(text for _, key, text in PageTree(html).blocks if key not in known)
+
+
+@lru_cache(maxsize=64)
+def pivot_tree(html: str) -> PageTree:
+    return PageTree(html)
+
+
+def small(table: DataFrame, size: Column) -> DataFrame:
+    """The table, marked for broadcasting if its rows are few bytes together."""
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else table
+
+
+def host_pivots(pages: DataFrame) -> DataFrame:
+    """host and pivots, up to PIVOTS different pages of each host that all its pages are aligned with."""
+    hashed = pages.select("host", "html", F.xxhash64("html").alias("hash"))
+    order = F.row_number().over(Window.partitionBy("host").orderBy("hash"))
+    chosen = hashed.select("host", "hash").distinct().withColumn("n", order).where(F.col("n") <= PIVOTS).drop("n")
+    pages = hashed.join(F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen, ["host", "hash"])
+    return pages.dropDuplicates(["host", "hash"]).groupBy("host").agg(F.collect_list("html").alias("pivots"))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """host and template, the keys of the blocks that at least TEMPLATE_SHARE of the host's different pages have.
 
-    Pages with the same blocks count once. Fewer than LEAST_PAGES different pages say too little about what is
-    constant, so their host has no row.
+    Each page is aligned with a few pages of its host; what matched nodes say alike may be template, and counting over
+    all pages confirms it. Pages with the same blocks count once. Fewer than LEAST_PAGES different pages say too little
+    about what is constant, so their host has no row.
     """
 
-    @F.pandas_udf("array<long>")
-    def block_keys(html: pd.Series) -> pd.Series:
-        return pd.Series([sorted({key for key, _ in own_blocks(x)}) for x in html], dtype=object)
-
-    keyed = pages.select("host", block_keys("html").alias("keys"))
-    different = stored(keyed.distinct(), "page-blocks").where(F.size("keys") > 0)
+    @F.pandas_udf("page long, keys array<long>")
+    def constants(html: pd.Series, pivots: pd.Series) -> pd.DataFrame:
+        found = []
+        for text, others in zip(html, pivots, strict=True):
+            page = PageTree(text)
+            same = set().union(*(constant_keys(page, pivot_tree(other)) for other in others if other != text))
+            found.append((hash(tuple(key for _, key, _ in page.blocks)), sorted(same)))
+        return pd.DataFrame(found, columns=["page", "keys"])
+
+    pivots = stored(host_pivots(pages), "page-pivots")
+    asked = pages.join(small(pivots, F.length(F.array_join("pivots", ""))), "host")
+    different = stored(
+        asked.select("host", constants("html", "pivots").alias("found")).select("host", "found.*"), "page-constants"
+    ).dropDuplicates(["host", "page"])
     hosts = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     blocks = different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
-    constant = blocks.where(F.col("n") >= TEMPLATE_SHARE * LEAST_PAGES).join(hosts, "host")
-    return (
-        constant.where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-        .groupBy("host")
-        .agg(F.collect_list("key").alias("template"))
-    )
+    # A pivot is not aligned with itself, so its own template counts through the others.
+    constant = blocks.join(hosts, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    return constant.groupBy("host").agg(F.collect_list("key").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -152,8 +89,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1))
     named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     templates = stored(host_templates(named), "templates")
-    size = templates.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
-    joined = named.join(F.broadcast(templates) if size <= BROADCAST_BYTES else templates, "host", "left")
+    joined = named.join(small(templates, F.length("host") + 8 * F.size("template")), "host", "left")
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, template: pd.Series) -> pd.Series:
