@@ -141,16 +141,22 @@ def both(left: DataFrame, right: DataFrame) -> DataFrame:
 
 @contextmanager
 def keyed_state_store(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, which :func:`process_stream` needs."""
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    """Queries started in this block keep their state in RocksDB, which :func:`process_stream` needs.
+
+    They get a state partition for each core and not for each shuffle partition: every one of them has a store and a
+    Python worker to open in each micro-batch. The number stays with the query's checkpoint."""
+    settings = {PROVIDER: ROCKSDB, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_keyed(rows: DataFrame, location: str, process: Callable[[DataFrame], DataFrame], time_ms: str,
