@@ -148,13 +148,15 @@ def encoded(text: Column, model: str) -> Column:
 
 
 def decoded(ids: Column, model: str) -> Column:
-    """The text that token ids stand for; null for null."""
+    """The text that token ids stand for, none of them null; null for a null array."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = piece_vocabulary(model).library
         for batch in batches:
-            yield pa.array([None if x is None else library.decode(x) for x in batch.to_pylist()], pa.string())
+            ids, edges = batch.values.to_numpy().tolist(), batch.offsets.to_pylist()
+            rows = zip(edges, edges[1:], batch.is_valid().to_pylist(), strict=False)
+            yield pa.array([library.decode(ids[a:b]) if known else None for a, b, known in rows], pa.string())
 
     return decode(ids)
 
