@@ -57,9 +57,9 @@ def test_reading_text_form(spark):
 
 
 def test_replicate_literal(spark):
-    df = spark.createDataFrame([("apple",), ("mellon",), ("banana",)], "value string")
-    got = sorted(r[0] for r in T.replicate(df, "value", {"apple": 2, "banana": 1}).collect())
-    assert got == ["apple", "apple", "banana"]
+    df = spark.createDataFrame([("tea",), ("milk",), ("water",)], "value string")
+    got = sorted(r[0] for r in T.replicate(df, "value", {"tea": 2, "water": 1}).collect())
+    assert got == ["tea", "tea", "water"]
 
 
 def test_co_map_literal(spark):
