@@ -2,6 +2,7 @@ import pytest
 from oracle import assert_same
 from tables import readings_rows, write_tables
 
+from tidemark.operators.patterns import sequence_match
 from tidemark.plans import activity as A
 from tidemark.plans import gating as G
 
@@ -80,6 +81,17 @@ def test_login_sequences_across_buckets(spark, tmp_path):
     assert assert_same(A.login_fail_sequence(spark, d), A.LOGIN_FAIL_SEQUENCE_SQL, d) > 100
 
 
+def test_sequences_do_not_depend_on_the_number_of_buckets(spark):
+    # Made-up logins: a bucket for almost each event, so that a sequence spans several.
+    rows = [("u", "fail" if i % 5 else "success", i, i * 900) for i in range(700)]
+    events = spark.createDataFrame(rows + rows[:50], "user string, kind string, id long, ms long")
+    expected = [i for i in range(698) if i % 5 in (1, 2)]
+    for buckets in (1, 8, 600):
+        found = sequence_match(events, "user", "ms", "id", "kind", ["fail"] * 3, 10_000, ["id"], buckets,
+                               distinct_rows=True)
+        assert sorted((r.step1_id, r.step3_id) for r in found.collect()) == [(i, i + 2) for i in expected]
+
+
 def test_gate_overlap_example(spark, tmp_path):
     pts = [(t, 20.0) for t in (1000, 9000, 11000, 13000, 16000, 23000)]
     rows = readings_rows(pts, sensor="sensor_2")

@@ -3,6 +3,7 @@ import random
 import pytest
 from tables import readings_rows, write_tables
 
+from tidemark.operators.timers import ARM, CANCEL, NEUTRAL, REARM, one_row_per_millisecond
 from tidemark.plans import alerts as Al
 
 
@@ -149,3 +150,22 @@ def test_rising_random_in_one_period_chunks(spark, tmp_path):
     got = sorted(r.alert_ms for r in rising_alerts(df, "sensor_id", "ts_ms", "temperature", "reading_id",
                                                    chunk_periods=1).collect())
     assert got == sorted(rising_model(pts))
+
+
+def test_chains_hold_one_row_per_millisecond(spark):
+    kinds = [(1, ARM), (2, CANCEL), (3, ARM), (4, NEUTRAL)]
+    rows = [("s", t, 4 * i + tb, kind, 4 * i + tb) for t in (5, 6) for i in range(200) for tb, kind in kinds]
+    rows += [("s", 7, 1, ARM, 900), ("s", 7, 2, CANCEL, 901), ("s", 8, 1, NEUTRAL, 902), ("s", 9, 1, ARM, 903)]
+    df = spark.createDataFrame(rows, "key string, _t long, _tb long, _kind int, _idx long")
+    found = sorted((r._t, r._kind, r._n) for r in one_row_per_millisecond(df, ["key"]).collect())
+    assert found == [(5, REARM, 800), (6, REARM, 800), (7, CANCEL, 2), (8, NEUTRAL, 1), (9, ARM, 1)]
+
+
+def test_rising_with_many_readings_in_each_millisecond(spark, tmp_path):
+    rnd = random.Random(5)
+    points = sorted((rnd.randrange(0, 60) * 50, rnd.choice([1.0, 2.0, 3.0])) for _ in range(400))
+    rnd.shuffle(points)
+    points.sort(key=lambda point: point[0])
+    d = write_tables(spark, tmp_path, readings=readings_rows(points))
+    found = sorted(r.alert_ms for r in Al.rising_temperature_alert(spark, d, hold_ms=40).collect())
+    assert found == rising_model(points, hold=40) and len(found) > 10

@@ -51,3 +51,8 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert schemas and all("ingest_ts" not in s for s in schemas)
     plan = physical(routing.filter_project(spark, sf_small))
     assert "PushedFilters: [IsNotNull(sensor_id), EqualTo(sensor_id,sensor_1)]" in plan
+
+
+def test_readings_cross_one_exchange(spark, sf_small):
+    last, first = physical(windows.tumbling_avg_with_bounds(spark, sf_small)).split("Exchange hashpartitioning")[1:]
+    assert "partial_avg" in last and "partial_avg" not in first

@@ -4,10 +4,9 @@ steps within a time span.
 Adjacency means "next event of the same key", so any other event in between
 breaks a run, and matches may overlap. On a table this is ``lead`` over the
 key's events in time order. To keep an active key from landing in one task,
-events are cut into time buckets of about equal row count; a bucket also
-receives copies of the events that follow it within the span, which is all
-a match starting in the bucket can reach. Matches are only reported from an
-event's home bucket, so each is found exactly once.
+events are cut into time buckets of about equal row count. A match can reach
+beyond its bucket by ``n - 1`` events, so each bucket is given that many first
+events of the buckets after it, from a table with one row per key and bucket.
 """
 
 from __future__ import annotations
@@ -33,23 +32,30 @@ def sequence_match(df: DataFrame, key: str, ts: str, tiebreak: str, step_col: st
     n = len(steps)
     source = sample if sample is not None else df
     splits = quantile_splits(source.where(F.col(ts).isNotNull()), ts, bucket_count(source, buckets))
-    payload = F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tb"), F.col(step_col).alias("step"),
-                       *[F.col(c).alias(c) for c in carry])
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    rows = with_buckets(rows, F.col(ts), name="_home", splits=splits)
-    rows = with_buckets(rows, F.col(ts) - F.lit(int(within_ms)), name="_reach", splits=splits)
-    spread = (rows.select(F.col(key).alias("_key"), payload.alias("_e"), "_home", "_reach")
-              .withColumn("_bucket", F.explode(F.sequence(F.col("_reach"), F.col("_home")))))
-    if distinct_rows:
-        spread = spread.repartition("_key", "_bucket").distinct()
-    w = Window.partitionBy("_key", "_bucket").orderBy(F.col("_e.ts"), F.col("_e.tb"))
-    nxt = [F.col("_e")] + [F.lead("_e", i).over(w) for i in range(1, n)]
-    framed = spread.select("_key", "_bucket", "_home", *[x.alias(f"_s{i}") for i, x in enumerate(nxt)])
-    cond = F.col("_bucket") == F.col("_home")
+    event = F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("tb"), F.col(step_col).alias("step"),
+                     *[F.col(c).alias(c) for c in carry])
+    rows = with_buckets(df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()), ts, name="_bucket", splits=splits)
+    place = ["_key", "_bucket"]
+    placed = rows.select(F.col(key).alias("_key"), "_bucket", event.alias("_e")).repartition(*place)
+    in_order = Window.partitionBy(*place).orderBy("_e.ts", "_e.tb")
+    numbered = (placed.distinct() if distinct_rows else placed).select(
+        *place, F.row_number().over(in_order).alias("_at"),
+        *[(F.lead("_e", i).over(in_order) if i else F.col("_e")).alias(f"_s{i}") for i in range(n)])
+
+    first = F.sort_array(F.collect_list(F.when(F.col("_at") < n, F.col("_s0"))))
+    summary = numbered.groupBy(*place).agg(F.count(F.lit(1)).alias("_size"), first.alias("_first"))
+    later = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(1, max(1, n - 1))
+    ahead = summary.select(*place, "_size", F.flatten(F.collect_list("_first").over(later)).alias("_ahead"))
+
+    joined = numbered.join(ahead, place)
+    found = [F.col("_s0")]
+    for i in range(1, n):
+        beyond = F.col("_at") + i - F.col("_size")
+        found.append(F.when(beyond > 0, F.get("_ahead", beyond.cast("int") - 1)).otherwise(F.col(f"_s{i}")))
+    framed = joined.select("_key", *[x.alias(f"_s{i}") for i, x in enumerate(found)])
+    matches = framed.where(F.col(f"_s{n - 1}.ts") - F.col("_s0.ts") < F.lit(int(within_ms)))
     for i, value in enumerate(steps):
-        cond = cond & (F.col(f"_s{i}.step") == F.lit(value))
-    cond = cond & (F.col(f"_s{n - 1}.ts") - F.col("_s0.ts") < F.lit(int(within_ms)))
-    matches = framed.where(cond)
+        matches = matches.where(F.col(f"_s{i}.step") == F.lit(value))
     out = [F.col("_key").alias(key)]
     for i in range(n):
         out += [F.col(f"_s{i}.{c}").alias(f"step{i + 1}_{c}") for c in carry]

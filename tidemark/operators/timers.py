@@ -28,8 +28,8 @@ from tidemark.functions.time import window_start
 from tidemark.operators.scan import Carry, key_stand_in, ordered_scan, scan_splits
 from tidemark.operators.udfs import KeyedProcessor, keyed_process
 
-# Row kinds of a deadline chain: arm a deadline, leave it, cancel it.
-ARM, NEUTRAL, CANCEL = 1, 0, -1
+# Row kinds of a deadline chain: arm a deadline, leave it, cancel it, cancel it and arm a new one.
+ARM, NEUTRAL, CANCEL, REARM = 1, 0, -1, 2
 
 
 def rising_alerts(df: DataFrame, key: str, ts: str, value: str, tiebreak: str,
@@ -70,8 +70,10 @@ class _ChunkMap(KeyedProcessor):
     """First pass over one time chunk of a key: for every deadline the chunk
     can be entered with, the deadline (or nothing) it is left with.
 
-    Rows arm a deadline when none is pending (``ARM``) or cancel the pending
-    one (``CANCEL``); any row at or after a pending deadline fires it first.
+    Rows arm a deadline when none is pending (``ARM``), cancel the pending
+    one (``CANCEL``) or replace it (``REARM``); any row at or after a pending
+    deadline fires it first. There is one row per millisecond, so a chunk is
+    no longer than its time span, however dense the readings are.
     Starting with nothing pending at row ``i``, the state the chunk is left
     in follows from pointers to the next row past the deadline and the next
     cancelling row. An entering deadline ``D`` only matters through the first
@@ -83,12 +85,12 @@ class _ChunkMap(KeyedProcessor):
         self.period, self.chunk = period_ms, chunk_ms
 
     def start(self, key):
-        self.ts, self.idx, self.kind = [], [], []
+        self.ts, self.kind, self.total = [], [], 0
 
     def process(self, key, rows):
         self.ts.extend(rows["_t"].tolist())
-        self.idx.extend(rows["_idx"].tolist())
         self.kind.extend(rows["_kind"].tolist())
+        self.total = int(rows["_idx"][-1] + rows["_n"][-1])
         return ()
 
     def finish(self, key):
@@ -98,10 +100,10 @@ class _ChunkMap(KeyedProcessor):
         nxt = np.searchsorted(t, t + self.period, side="left").tolist()
         cancel_at = [m] * (m + 1)
         for i in range(m - 1, -1, -1):
-            cancel_at[i] = i if kind[i] == CANCEL else cancel_at[i + 1]
+            cancel_at[i] = i if kind[i] in (CANCEL, REARM) else cancel_at[i + 1]
         leave = [None] * (m + 1)
         for i in range(m - 1, -1, -1):
-            if kind[i] == ARM:
+            if kind[i] in (ARM, REARM):
                 k, c = nxt[i], cancel_at[i + 1]
                 if k < m and k <= c:
                     leave[i] = leave[k]
@@ -123,7 +125,7 @@ class _ChunkMap(KeyedProcessor):
             if out and out[-1][-3] == state:
                 out[-1] = out[-1][:-4] + (upper, state, out[-1][-2], out[-1][-1])
             else:
-                out.append((*key[:-1], *common, lower, upper, state, int(self.idx[-1]) + 1, m))
+                out.append((*key[:-1], *common, lower, upper, state, self.total, m))
             lower = upper
         return out
 
@@ -204,7 +206,7 @@ class _ChunkReports(KeyedProcessor):
             if self.pending is not None and t >= self.pending:
                 out.append((*key[:-1], self.pending, idx))
                 self.pending = None
-            if kind == ARM and self.pending is None:
+            if kind == REARM or kind == ARM and self.pending is None:
                 self.pending = t + self.period
             elif kind == CANCEL:
                 self.pending = None
@@ -224,6 +226,17 @@ def _with_key_columns(df: DataFrame, keys: list[str]) -> DataFrame:
     return df
 
 
+def one_row_per_millisecond(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """What the rows of each ``keys`` and ``_t`` do together: ``_kind``, the least ``_idx``, and their number ``_n``.
+
+    No deadline fires between rows of one time, so after a cancelling row only the arming rows behind it matter."""
+    armed, cancelled = (F.max(F.when(F.col("_kind") == kind, F.col("_tb"))) for kind in (ARM, CANCEL))
+    kind = (F.when(cancelled.isNull(), F.when(armed.isNull(), NEUTRAL).otherwise(ARM))
+            .when(armed > cancelled, REARM).otherwise(CANCEL))
+    return rows.groupBy(*keys, "_t").agg(kind.alias("_kind"), F.min("_idx").alias("_idx"),
+                                         F.count(F.lit(1)).alias("_n"))
+
+
 def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms: int,
                    splits: list | None, chunk_periods: int = 256, with_counts: bool = True,
                    distinct_rows: bool = False) -> DataFrame:
@@ -246,8 +259,8 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
     # One shuffle of the rows serves both passes: partition on non-null key
     # columns and chunk, and join the entering deadlines on the same columns.
     place = [*_key_columns(keys), "_chunk"]
-    parts = chunked.repartition(*place)
-    maps = keyed_process(parts, [*keys, "_chunk"], ["_t", "_tb"],
+    parts = one_row_per_millisecond(chunked.repartition(*place), [*keys, *place])
+    maps = keyed_process(parts, [*keys, "_chunk"], ["_t"],
                          lambda: _ChunkMap(period_ms, chunk_ms),
                          f"{schema_keys}, _chunk bigint, _last_t bigint, _from_none bigint, _cancels int, "
                          "_after_cancel bigint, _lower bigint, _upper bigint, _leave bigint, _total bigint, "
@@ -255,8 +268,8 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
     entries = keyed_process(maps, keys, ["_chunk", "_upper"], _Stitch,
                             f"{schema_keys}, _chunk bigint, _d_in bigint, _end_ms bigint, _end_count bigint")
     starts = _with_key_columns(entries.where(F.col("_chunk").isNotNull()), keys).select(*place, "_d_in")
-    replay = parts.join(starts, place, "inner").select(*keys, "_chunk", "_t", "_tb", "_idx", "_kind", "_d_in")
-    reports = keyed_process(replay, [*keys, "_chunk"], ["_t", "_tb"], lambda: _ChunkReports(period_ms),
+    replay = parts.join(starts, place, "inner").select(*keys, "_chunk", "_t", "_idx", "_kind", "_d_in")
+    reports = keyed_process(replay, [*keys, "_chunk"], ["_t"], lambda: _ChunkReports(period_ms),
                             f"{schema_keys}, report_ms bigint, count bigint", partitioned=True)
     final = entries.where(F.col("_chunk").isNull()).select(
         *keys, F.col("_end_ms").alias("report_ms"), F.col("_end_count").alias("count"))
@@ -275,7 +288,7 @@ def periodic_reports(df: DataFrame, key: str, ts: str, tiebreak: str, period_ms:
     per chunk, entering deadline to leaving deadline; a per-key walk over
     those small maps (about one row per chunk) fixes each chunk's entering
     deadline; a second pass replays each chunk from it and emits the reports.
-    No task holds more than one chunk of one key."""
+    No task holds more than one chunk of one key, with a row per millisecond."""
     rows = df.where(F.col(ts).isNotNull()).select(
         F.col(key).alias("_key"), F.col(ts).alias("_t"), F.col(tiebreak).alias("_tb"))
     splits = scan_splits(sample if sample is not None else df, ts)

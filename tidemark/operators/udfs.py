@@ -139,17 +139,20 @@ class _MergePartials:
 
 
 def apply_per_window(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int,
-                     fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
+                     fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame], schema,
+                     distinct_rows: bool = False) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and
     tumbling window with all of the window's rows (a pandas DataFrame); it
     returns output rows as a DataFrame or an iterable of tuples. The window bounds the
     group, so a hot key is split by time; only one window's rows are held in
-    memory at a time."""
+    memory at a time. With ``distinct_rows``, identical rows (re-delivered
+    copies) count once; they are dropped where the window's rows meet."""
     start = window_start(F.col(ts_ms), size_ms)
     framed = df.where(F.col(ts_ms).isNotNull()).withColumn("_window_start", start)
     columns = list(df.columns)
-    return keyed_process(framed, [*keys, "_window_start"], [ts_ms],
-                         lambda: _WholeWindow(fn, size_ms, columns), schema)
+    placed = framed.repartition(*keys, "_window_start")
+    return keyed_process(placed.distinct() if distinct_rows else placed, [*keys, "_window_start"], [ts_ms],
+                         lambda: _WholeWindow(fn, size_ms, columns), schema, partitioned=True)
 
 
 class _WholeWindow:

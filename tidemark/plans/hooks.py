@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import window_start
 from tidemark.operators import udfs
+from tidemark.plans.windows import windowed_readings
 from tidemark.session import fresh_location, local_path
 from tidemark.sinks.files import JsonLinesClient
 from tidemark.sinks.writers import for_each_partition
@@ -82,11 +82,8 @@ class _MeanAndSpread(udfs.Accumulator):
 def udaf_mergeable(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
     """Per sensor and 5 s window, count, mean and spread of temperature from
     a caller's accumulator (create, add, merge, finish)."""
-    df = (tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"])
-          .where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull())
-          .withColumn("window_start_ms", window_start(F.col("ts_ms"), size_ms)))
     return udfs.aggregate_mergeable(
-        df, ["sensor_id", "window_start_ms"], _MeanAndSpread(),
+        windowed_readings(spark, data_dir, size_ms), ["sensor_id", "window_start_ms"], _MeanAndSpread(),
         "sensor_id string, window_start_ms bigint, n bigint, mean_temp double, spread double",
         ["temperature"])
 
@@ -101,10 +98,10 @@ def _window_median(key, start, end, rows: pd.DataFrame) -> list[tuple]:
 def udf_whole_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
     """Per sensor and 10 s window, a caller's function over all the window's
     rows: the median temperature, which no incremental accumulator gives."""
-    df = tables.readings(spark, data_dir, columns=["sensor_id", "ts_ms", "temperature"]).drop("reading_id")
+    df = tables.readings(spark, data_dir, distinct=False, columns=["sensor_id", "ts_ms", "temperature"])
     return udfs.apply_per_window(df, ["sensor_id"], "ts_ms", size_ms, _window_median,
                                  "sensor_id string, window_start_ms bigint, window_end_ms bigint, "
-                                 "n bigint, median_temp double")
+                                 "n bigint, median_temp double", distinct_rows=True)
 
 
 class _Warming(keyed.KeyedLogic):

@@ -6,8 +6,8 @@ group of its own) and epoch-aligned windows of ``ts_ms``. Every row counts
 however late it arrived, because a table has the whole history.
 
 Aggregates that are idempotent under re-delivered copies (min, max, last)
-skip de-duplication and its shuffle; counts and means de-duplicate on
-``reading_id`` first.
+skip de-duplication and its shuffle; counts and means drop copies where the
+readings of a window meet.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import window_start
 from tidemark.operators.windows import (WINDOW_END, WINDOW_START, last_by, mean,
                                         sliding_aggregate, tumbling_aggregate)
 from tidemark.sources import tables
@@ -25,11 +26,20 @@ def _timed_readings(spark: SparkSession, data_dir: str, distinct: bool) -> DataF
             .where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()))
 
 
+def windowed_readings(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
+    """Temperature, sensor and window start of each reading, copies removed.
+
+    The readings are shuffled once, to places by sensor and window, where their copies meet as well."""
+    framed = _timed_readings(spark, data_dir, distinct=False).select(
+        "reading_id", "sensor_id", window_start(F.col("ts_ms"), size_ms).alias(WINDOW_START), "temperature")
+    return tables.distinct_within(framed, ["sensor_id", WINDOW_START], "reading_id")
+
+
 def window_means(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
     """Mean temperature and reading count per sensor and tumbling window."""
-    df = _timed_readings(spark, data_dir, distinct=True)
-    return tumbling_aggregate(df, ["sensor_id"], "ts_ms", size_ms,
-                              [mean("temperature"), F.count(F.lit(1)).alias("n")])
+    return (windowed_readings(spark, data_dir, size_ms).groupBy("sensor_id", WINDOW_START)
+            .agg(mean("temperature"), F.count(F.lit(1)).alias("n"))
+            .withColumn(WINDOW_END, F.col(WINDOW_START) + F.lit(size_ms)))
 
 
 def tumbling_avg_with_bounds(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:

@@ -8,6 +8,7 @@ record id, so "count each record once" is a de-duplication on that id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Columns that identify a queue record.
 MESSAGE_COORDINATES = ["topic", "msg_partition", "msg_offset"]
@@ -48,6 +49,17 @@ def distinct_by_id(df: DataFrame, id_cols: str | list[str]) -> DataFrame:
     return df.repartition(*cols).distinct()
 
 
+def distinct_within(df: DataFrame, keys: list[str], id_col: str, parts: int = 8) -> DataFrame:
+    """Keep one row per record id, with the rows of each group of ``keys`` in ``parts`` places at most.
+
+    Copies are identical rows, so they share their keys and the part that their id falls into. An aggregate by ``keys``
+    that follows has one partial result for each place: only those cross another exchange, and none with one part."""
+    if parts == 1:
+        return df.repartition(*keys).distinct()
+    placed = df.withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(parts)))
+    return placed.repartition(*keys, "_part").distinct().drop("_part")
+
+
 def _load(spark: SparkSession, data_dir: str, name: str, ids, distinct: bool,
           columns: list[str] | None) -> DataFrame:
     """Read a table, keep ``columns`` (all by default) and drop re-delivered
