@@ -10,6 +10,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 OTHER = regex.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]|'").search
+LONG_WORD = 100  # bytes; below, looking through all pairs is faster than a heap
 SPACE, DIGIT, SIGN, LETTER = range(4)
 CLASSES = np.full(256, SIGN, np.uint8)
 CLASSES[[9, 10, 11, 12, 13, 32]] = SPACE
@@ -52,6 +54,8 @@ class ByteVocabulary:
         ranks = self.ranks
         if word in ranks:
             return [ranks[word]]
+        if len(word) > LONG_WORD:
+            return self._merged_long(word)
         parts = [word[i : i + 1] for i in range(len(word))]
         none = len(self.lengths)
         joint = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
@@ -65,6 +69,29 @@ class ByteVocabulary:
                 joint[i] = ranks.get(parts[i] + parts[i + 1], none)
         return [ranks[part] for part in parts]
 
+    def _merged_long(self, word: bytes) -> list[int]:
+        """The same for a long word, in n log n steps: pairs of neighbours wait in a heap.
+
+        The piece from i on ends at ends[i], where the next one starts; 0 marks a piece that was joined to another."""
+        n, ranks = len(word), self.ranks
+        ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(n - 1) if word[i : i + 2] in ranks]
+        heapify(pairs)
+        while pairs:
+            _, i, end = heappop(pairs)
+            middle = ends[i]
+            if not middle or middle == n or ends[middle] != end:
+                continue
+            ends[i], ends[middle] = end, 0
+            fresh = [(before[i], end)] if i else []
+            if end < n:
+                before[end] = i
+                fresh.append((i, ends[end]))
+            for start, stop in fresh:
+                if (rank := ranks.get(word[start:stop])) is not None:
+                    heappush(pairs, (rank, start, stop))
+        return [ranks[word[i:end]] for i, end in enumerate(ends) if end]
+
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = [self.merged(word) for word in words]
         counts = np.fromiter(map(len, found), np.int64, len(found))

@@ -136,7 +136,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
 def language_of(text: Column, model: ByteNetwork | None) -> Column:
     """A struct of the predicted language and its probability, from the whole text.
 
-    A null text, one without a letter, and any text without a model give ("und", 0).
+    A null text, one without a letter, and any text without a model give ("und", 0). A filter on the result does not
+    make Spark predict twice.
     """
     bound_batches()
 
@@ -161,7 +162,8 @@ def language_of(text: Column, model: ByteNetwork | None) -> Column:
         release_unused()
         return found
 
-    return predict(text)
+    # Spark copies deterministic functions into filters and predicts there once more.
+    return predict.asNondeterministic()(text)
 
 
 def held_out() -> Column:

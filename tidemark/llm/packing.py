@@ -44,7 +44,8 @@ class WordEncoder:
 
     Serves tokenizers that drop white space and letter case and end each word in a token of its own: a text's ids
     are its words' ids in a row. Words are told apart by character class in texts of ASCII and accented Latin
-    letters; texts with other characters or control strings go to the tokenizer whole.
+    letters; texts with other characters or control strings go to the tokenizer whole. So do all texts if the
+    tokenizer is of another kind.
     """
 
     def __init__(self, path: str):
@@ -53,12 +54,17 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words = SpanCodes(self._encode_words)
+        apart, together = (
+            [i for text in texts for i in self.tokenizer.encode(text, add_special_tokens=False).ids]
+            for texts in (["two", "words", "12", "!"], [" Two  WORDS\n12! "])
+        )
+        self.by_words = apart == together and bool(self.ends_word[apart[-1]])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes | None] = [None] * len(texts)
         raw = {}
         for i, text in enumerate(texts):
-            if "<|" in text or not text.isascii() and OTHER(text):
+            if not self.by_words or "<|" in text or not text.isascii() and OTHER(text):
                 ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
                 out[i] = np.array(ids, "<u4").tobytes()
             else:

@@ -63,6 +63,8 @@ WEAK = (
 ORDER = {kind: i for i, (kind, *_) in enumerate((*KNOWN, *WEAK))}
 WITH_SIGN = {"assign", "user", "password", "endpoint"}  # forms that hold a colon or an equals sign
 SCOPE = 300
+# The value of an assigned secret that is no plain word: in quotes, or with a digit or a sign inside.
+NO_WORD = re.compile(r"""[:=]\x20*(?:["']|[A-Za-z.-]*(?:[0-9]|[^\sA-Za-z.-](?=[^\s.])))""")
 # The last line of a wrapped key, which may be short, and the least length of the line before it.
 LAST_LINE = re.compile(r"""(?:[ \t]*\r?\n[ \t]*|\\n)[A-Za-z0-9+/_-]+={0,2}(?=[ \t]*(?:[\r\n]|\Z)|[\\"'])""")
 WRAPPED = 40
@@ -103,7 +105,8 @@ def find_parts(text: str) -> tuple[list[tuple], list[tuple]]:
     weak = []
     for kind, role, pattern in WEAK:
         if signed or kind not in WITH_SIGN:
-            found = [x.span() for x in pattern.finditer(text) if kind != "blob" or looks_random(x[0])]
+            accepts = {"blob": looks_random, "password": NO_WORD.search}.get(kind, bool)
+            found = [x.span() for x in pattern.finditer(text) if accepts(x[0])]
             weak += [(*span, kind, role) for span in (joined_lines(text, found) if kind == "blob" else found)]
     return known, weak
 
@@ -146,7 +149,7 @@ def credential_spans(text: Column, scope: int = SCOPE) -> Column:
     """Spans of credentials as an array of (kind, start, end), in code points, end exclusive, by start.
 
     Kinds are assign, access and hex for known forms, and user, blob, password (an
-    assigned secret of any length) and endpoint for linked weak candidates. A null or empty text has none. A text is searched whole, where it lies: all parts of a scope are in one row.
+    assigned secret of any length, but no plain word outside quotes) and endpoint for linked weak candidates. A null or empty text has none. A text is searched whole, where it lies: all parts of a scope are in one row.
     """
     bound_batches()
 

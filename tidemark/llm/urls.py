@@ -66,30 +66,29 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "entropy": F.aggregate(shares, F.lit(0.0), lambda total, x: total - x * F.log2(x)),
             "parameters": F.size(F.regexp_extract_all(url, F.lit(r"[?&][^=&#]*="), F.lit(0))),
             "hyphens": F.length(F.regexp_replace("host", "[^-]", "")),
+            "half": F.pmod(F.xxhash64(url), F.lit(2)).cast("int"),
             "suffix": F.pmod(F.xxhash64(F.substring_index("host", ".", -1)), F.lit(SUFFIX_BUCKETS)),
         }
     )
 
 
 def suffix_statistics(urls: DataFrame) -> DataFrame:
-    """Per suffix bucket, its share of all urls and the smoothed part of its labelled urls that is blocked.
+    """Per suffix bucket, its share of all urls and, for the urls of each half, the part that is blocked in the other.
+
+    So no url's own label, and none of its copies', enters its features. The parts are smoothed.
 
     There are at most SUFFIX_BUCKETS rows, however many suffixes occur.
     """
-    blocked = F.count_if(F.col("label") == 1)
-    counts = urls.groupBy("suffix").agg(F.count("*").alias("n"), blocked.alias("blocked"), F.count("label").alias("of"))
-    return counts.select(
-        "suffix",
-        F.log1p("n").alias("suffix_share"),
-        ((F.col("blocked") + 1) / (F.col("of") + 2)).alias("suffix_blocked"),
-    )
+    in_other = [F.when(F.col("half") != half, F.col("label")) for half in (0, 1)]
+    parts = [(F.coalesce(F.sum(label), F.lit(0.0)) + 1) / (F.count(label) + 2) for label in in_other]
+    return urls.groupBy("suffix").agg(F.log1p(F.count("*")).alias("suffix_share"), F.array(*parts).alias("blocked_parts"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """page_id, host, path, rule and verdict of each row of pages (page_id, url; other columns are ignored).
 
     A fitting rule decides; otherwise boosted trees do, trained on at most training_rows urls that a rule judged,
-    spread over all of them by a hash. Where the rules have judged all those urls alike, or none, that verdict
+    spread over all of them by a hash; allowed and blocked ones weigh the same in sum. Where the rules have judged all those urls alike, or none, that verdict
     holds for the rest, or allow. A null url, or one without ://, has an empty host and path and is judged like any
     other. Repeated rows are judged each; an empty table gives no rows.
     """
@@ -100,7 +99,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, training_rows: i
     labelled = ruled.withColumns({"by_rule": by_rule, "label": F.when(by_rule.isNotNull(), (by_rule == BLOCK).cast("double"))})
     urls = lexical_features(labelled)
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        urls.join(F.broadcast(suffix_statistics(urls)), "suffix")
+        urls.join(F.broadcast(suffix_statistics(urls)), "suffix").withColumn(
+            "suffix_blocked", F.col("blocked_parts")[F.col("half")]
+        )
     )
     sample = (
         features.where("label IS NOT NULL")
@@ -109,13 +110,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, training_rows: i
         .limit(training_rows)
         .persist()
     )
-    classes = sorted(row["label"] for row in sample.select("label").distinct().collect())
+    classes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(classes) == 2:
-        trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=7).fit(sample)
+        weight = F.when(F.col("label") == 1, 1 / classes[1.0]).otherwise(1 / classes[0.0]) * sum(classes.values()) / 2
+        trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=7, weightCol="weight").fit(
+            sample.withColumn("weight", weight)
+        )
         scored = trees.transform(features)
         learned = F.when(vector_to_array("probability")[1] >= 0.5, BLOCK).otherwise(ALLOW)
     else:
-        scored, learned = features, F.lit(BLOCK if classes == [1.0] else ALLOW)
+        scored, learned = features, F.lit(BLOCK if 1.0 in classes else ALLOW)
     sample.unpersist()
     return scored.select("page_id", "host", "path", "rule", F.coalesce("by_rule", learned).alias("verdict"))
 
