@@ -7,7 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import activity, alerts, delivery, events, gating, hooks, readings, reports, routing, windows, words
+from tidemark.plans import (activity, addresses, alerts, delivery, events, gating, hooks, readings, reports, routing,
+                            windows, words)
 from tidemark.streaming import board
 from tidemark.streaming import joins as stream_joins
 from tidemark.streaming import more as stream_more
@@ -47,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "tokenize_lines": words.tokenize_lines,
         "running_word_count": words.running_word_count,
         "windowed_word_count": words.windowed_word_count,
+        "trending_words": words.trending_words,
         "running_min": readings.running_min,
         "running_reduce": readings.running_reduce,
         "late_rows_report": readings.late_rows_report,
@@ -64,6 +66,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "window_join_click_browse": activity.window_join_click_browse,
         "user_visit_report": activity.user_visit_report,
         "login_attack_report": reports.login_attack_report,
+        "address_attack_report": addresses.address_attack_report,
         "sensor_silence_report": reports.sensor_silence_report,
         "sensor_silence_stream": stream_state.sensor_silence_stream,
         "watermark_multi_input": activity.watermark_multi_input,

@@ -7,7 +7,7 @@ ones go, case and accents are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import split_whitespace
@@ -50,6 +50,22 @@ def windowed_word_count(spark: SparkSession, data_dir: str, size_ms: int = 5000)
                     (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"), "count"))
 
 
+def trending_words(spark: SparkSession, data_dir: str, most: int = 10, hour_ms: int = 3_600_000) -> DataFrame:
+    """The ``most`` words of each hour whose use rose most since the hour before.
+
+    A word has one row per hour once it is counted, and Spark keeps the best of each task before it brings an hour's
+    words together, so neither a frequent word nor an hour fills a task."""
+    start = window_start(epoch_ms("received_ts"), hour_ms).alias("hour_start_ms")
+    counts = tokens(tables.word_lines(spark, data_dir), keep=["received_ts"]).groupBy("word", start).agg(
+        F.count(F.lit(1)).alias("count"))
+    earlier = Window.partitionBy("word").orderBy("hour_start_ms").rangeBetween(-hour_ms, -hour_ms)
+    rising = counts.withColumn("count_before", F.coalesce(F.max("count").over(earlier), F.lit(0))).where(
+        "count > count_before")
+    order = [(F.col("count") - F.col("count_before")).desc(), F.col("count").desc(), F.col("word")]
+    ranked = rising.withColumn("rank", F.row_number().over(Window.partitionBy("hour_start_ms").orderBy(*order)))
+    return ranked.where(F.col("rank") <= most).select("hour_start_ms", "rank", "word", "count", "count_before")
+
+
 def windowed_word_count_from_folder(spark: SparkSession, folder: str, size_ms: int = 5000) -> DataFrame:
     """The same count over plain text files, using each line's file
     modification time as its arrival time."""
@@ -88,3 +104,12 @@ WITH t AS (
 SELECT word, ms - ((ms % 5000) + 5000) % 5000 AS window_start_ms,
        ms - ((ms % 5000) + 5000) % 5000 + 5000 AS window_end_ms, count(*) AS count
 FROM t GROUP BY ALL"""
+
+TRENDING_WORDS_SQL = f"""
+WITH c AS (SELECT word, window_start_ms - window_start_ms % 3600000 AS hour_start_ms, sum(count)::BIGINT AS count
+           FROM ({WINDOWED_WORD_COUNT_SQL}) GROUP BY ALL),
+r AS (SELECT c.*, coalesce(b.count, 0) AS count_before
+      FROM c LEFT JOIN c b ON b.word = c.word AND b.hour_start_ms = c.hour_start_ms - 3600000)
+SELECT hour_start_ms, row_number() OVER (PARTITION BY hour_start_ms ORDER BY count - count_before DESC, count DESC, word)::INT AS rank,
+       word, count, count_before
+FROM r WHERE count > count_before QUALIFY rank <= 10"""
