@@ -1,11 +1,12 @@
 """Keyed logic on streams: the same rows as over tables, across batches and stops."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.plans import alerts, gating, hooks, reports
-from tidemark.streaming import stateful
+from tidemark.streaming import keyed, stateful
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,24 @@ def test_callers_logic_with_a_timer(spark, sf_mid):
     found = hooks.udf_keyed_process(spark, sf_mid)
     assert found.count() > found.where("warmer_by > 0").count() - 1 > 0
     assert found.where("warmer_by <= 0").count() == 0
+
+
+def test_rows_of_a_key_travel_as_one_value():
+    batch = pa.RecordBatch.from_pydict({
+        "sensor_id": ["a", None, "b", "a"] * 500, "reading_id": [2**62 + i for i in range(1999)] + [None],
+        keyed.TIME: list(range(2000, 0, -1))})
+    found = pa.Table.from_batches(keyed._packed_by_key(["sensor_id"])(iter([batch] * 3)))
+    assert sorted(map(str, found["sensor_id"].to_pylist())) == ["None", "a", "b"]
+    rows = keyed._from_packs(found[keyed.PACK].to_pylist())
+    columns = ["sensor_id", "reading_id", keyed.TIME]
+    wanted = [row for row in batch.select(columns).to_pylist() for _ in range(3)]
+    assert sorted(rows.select(columns).to_pylist(), key=str) == sorted(wanted, key=str)
+
+
+def test_alerts_are_the_same_across_stops(spark, parts, tmp_path):
+    folder, location = str(tmp_path / "data"), str(tmp_path / "job")
+    for i, part in enumerate(parts[:2]):
+        part.write.mode("append").parquet(f"{folder}/readings.parquet")
+        found = stateful.stream_rising_temperature_alert(spark, folder, location=location, closing=i == 1)
+        assert found.count() > 0
+    assert rows(found) == rows(stateful.stream_rising_temperature_alert(spark, folder))

@@ -3,17 +3,18 @@
 A :class:`KeyedLogic` sees the rows of one key in time order and may set timers.
 :func:`process_stream` runs it over a stream: rows wait in the state store until
 the watermark has passed them, so neither the cut into micro-batches nor a stop
-changes what the logic sees. Two inputs that share their state are joined by
+changes what the logic sees. Many rows of a key travel and wait as one value. Two inputs that share their state are joined by
 :func:`both` first.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,9 @@ PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CLOSING_MS = 253_370_764_800_000
 TIME = "_time_ms"
+PACK = "_rows"
+PACK_ROWS, PACK_BYTES = 500_000, 32_000_000
+BLOCK_MS = 600_000
 
 
 class Timers(set):
@@ -56,58 +60,142 @@ def _fire(logic: KeyedLogic, key: tuple, state: dict, timers: Timers, until_ms:
         yield from logic.on_timer(key, state, at, timers)
 
 
+def _to_pack(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_packs(packs: Iterable[bytes]) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(pack).read_all() for pack in packs])
+
+
+def _packed_by_key(keys: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Puts the rows of a key that a task meets among ``PACK_ROWS`` rows into one binary value, in order of time."""
+
+    def pack(rows: pa.Table) -> pa.RecordBatch:
+        code = np.zeros(len(rows), dtype=np.int64)
+        for name in keys:
+            values = rows[name].combine_chunks().dictionary_encode(null_encoding="encode")
+            code = np.unique(code * len(values.dictionary) + values.indices.to_numpy(), return_inverse=True)[1]
+        order = np.lexsort((rows[TIME].to_numpy(), code))
+        rows, code = rows.take(order), code[order]
+        starts = np.flatnonzero(np.diff(code, prepend=-1))
+        packs = [_to_pack(rows.slice(lo, hi - lo)) for lo, hi in zip(starts, [*starts[1:], len(rows)])]
+        firsts = rows.select(keys).take(starts).combine_chunks()
+        return pa.RecordBatch.from_arrays([*(x.combine_chunks() for x in firsts.columns), pa.array(packs, pa.binary())],
+                                          names=[*keys, PACK])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += batch.num_rows
+            if count >= PACK_ROWS:
+                yield pack(pa.Table.from_batches(held))
+                held, count = [], 0
+        if count:
+            yield pack(pa.Table.from_batches(held))
+
+    return run
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    """Python values as Spark's rows have them: instants in local time, without a zone."""
+    values = column.to_pylist()
+    if pa.types.is_timestamp(column.type) and column.type.tz:
+        return [x and x.astimezone().replace(tzinfo=None) for x in values]
+    return values
+
+
 class _StreamProcessor(StatefulProcessor):
-    """Keeps waiting rows by slices of time and hands over those that the watermark has passed."""
+    """Keeps waiting rows by blocks of time and hands over those that the watermark has passed.
+
+    Rows come and wait in packs. One block of a key is in memory at a time, and of that ``PACK_ROWS`` rows as Python
+    objects at most."""
 
     def __init__(self, logic: KeyedLogic, schema: T.StructType, order: list[str], unique: list[str], slice_ms: int):
         self.logic, self.order, self.unique, self.slice = logic, order, unique, slice_ms
+        self.block = slice_ms * -(-BLOCK_MS // slice_ms)
         self.make = Row(*schema.fieldNames())
         self.fields = T.StructType.fromDDL(logic.state).fieldNames()
-        self.kept_schema = T.StructType.fromDDL(f"{logic.state}, _timers array<bigint>, _slices array<bigint>")
-        self.slice_schema, self.rows_schema = T.StructType.fromDDL("slice bigint"), T.StructType.fromDDL("rows binary")
+        self.kept_schema = T.StructType.fromDDL(
+            f"{logic.state}, _timers array<bigint>, _blocks array<struct<at: bigint, packs: bigint, first_ms: bigint>>")
+        self.place_schema, self.pack_schema = T.StructType.fromDDL("at bigint, pack bigint"), T.StructType.fromDDL("rows binary")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.kept = handle.getValueState("kept", self.kept_schema)
-        self.waiting = handle.getMapState("waiting", self.slice_schema, self.rows_schema)
+        self.waiting = handle.getMapState("waiting", self.place_schema, self.pack_schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        arrived = defaultdict(list)
-        for row in rows:
-            arrived[row[TIME] // self.slice].append(row)
-        return self._advance(key, arrived, timerValues.getCurrentWatermarkInMs())
+        return self._advance(key, (row[PACK] for row in rows), timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        return self._advance(key, {}, timerValues.getCurrentWatermarkInMs())
-
-    def _advance(self, key, arrived: dict[int, list[Row]], watermark: int) -> Iterator[Row]:
-        *values, timers, slices = self.kept.get() if self.kept.exists() else [None] * (len(self.fields) + 2)
-        state, timers, slices = dict(zip(self.fields, values)), Timers(timers or ()), set(slices or ())
-        done = watermark // self.slice
-        for at in sorted({*arrived, *(x for x in slices if x < done)}):
-            rows = arrived.get(at, [])
-            if at in slices:
-                rows = [*pickle.loads(self.waiting.getValue((at,))[0]), *rows]
-            if at >= done:
-                self.waiting.updateValue((at,), (pickle.dumps(self._once(rows)),))
-                slices.add(at)
-                continue
-            for row in sorted(self._once(rows), key=lambda row: [row[x] for x in self.order]):
+        return self._advance(key, (), timerValues.getCurrentWatermarkInMs())
+
+    def _advance(self, key, arrived: Iterable[bytes], watermark: int) -> Iterator[Row]:
+        *values, timers, blocks = self.kept.get() if self.kept.exists() else [None] * (len(self.fields) + 2)
+        state, timers = dict(zip(self.fields, values)), Timers(timers or ())
+        blocks = {at: (packs, first) for at, packs, first in blocks or ()}
+        self._keep(arrived, blocks)
+        until = watermark // self.slice * self.slice
+        for at in sorted(at for at, (_, first) in blocks.items() if first < until):
+            for row in self._due(at, blocks, until):
                 yield from self._rows(_fire(self.logic, key, state, timers, row[TIME]))
                 yield from self._rows(self.logic.on_row(key, state, row, timers))
-            if at in slices:
-                self.waiting.removeKey((at,))
-                slices.discard(at)
-        yield from self._rows(_fire(self.logic, key, state, timers, done * self.slice))
-        self.kept.update((*(state[x] for x in self.fields), sorted(timers), sorted(slices)))
-        self._wake(timers, slices, watermark)
-
-    def _once(self, rows: list[Row]) -> list[Row]:
-        return list({tuple(row[x] for x in self.unique): row for row in rows}.values()) if self.unique else rows
-
-    def _wake(self, timers: Timers, slices: set[int], watermark: int) -> None:
-        """Be called again when the first waiting slice or timer is due, even if the key gets no more rows."""
-        due = [(at + 1) * self.slice for at in slices] + [-(-at // self.slice) * self.slice for at in timers]
+        yield from self._rows(_fire(self.logic, key, state, timers, until))
+        self.kept.update((*(state[x] for x in self.fields), sorted(timers), [(at, *x) for at, x in sorted(blocks.items())]))
+        self._wake(timers, [first for _, first in blocks.values()], watermark)
+
+    def _keep(self, arrived: Iterable[bytes], blocks: dict[int, tuple[int, int]]) -> None:
+        """Let the rows that arrived wait, each in the block of its time."""
+        held, count = [], 0
+        for pack in arrived:
+            held.append(pack)
+            count += len(pack)
+            if count >= PACK_BYTES:
+                self._add(_from_packs(held), blocks)
+                held, count = [], 0
+        if held:
+            self._add(_from_packs(held), blocks)
+
+    def _add(self, rows: pa.Table, blocks: dict[int, tuple[int, int]]) -> None:
+        rows = rows.sort_by(TIME)
+        times = rows[TIME].to_numpy()
+        starts = np.flatnonzero(np.diff(times // self.block, prepend=times[0] // self.block - 1)).tolist()
+        for lo, hi in zip(starts, [*starts[1:], len(rows)]):
+            at, first = int(times[lo]) // self.block, int(times[lo])
+            packs, earliest = blocks.get(at, (0, first))
+            self.waiting.updateValue((at, packs), (_to_pack(rows.slice(lo, hi - lo)),))
+            blocks[at] = packs + 1, min(first, earliest)
+
+    def _due(self, at: int, blocks: dict[int, tuple[int, int]], until: int) -> Iterator[Row]:
+        """The rows of a block before ``until``, in order; the others go on waiting."""
+        packs, _ = blocks.pop(at)
+        rows = _from_packs([self.waiting.getValue((at, i))[0] for i in range(packs)])
+        for i in range(packs):
+            self.waiting.removeKey((at, i))
+        if (at + 1) * self.block > until:
+            due = pc.less(rows[TIME], until)
+            later, rows = rows.filter(pc.invert(due)), rows.filter(due)
+            if len(later):
+                self._add(self._once(later), blocks)
+        rows = self._once(rows).sort_by([(x, "ascending") for x in self.order])
+        make = Row(*rows.column_names)
+        for lo in range(0, len(rows), PACK_ROWS // 10):
+            yield from map(make, *(_values(x) for x in rows.slice(lo, PACK_ROWS // 10).columns))
+
+    def _once(self, rows: pa.Table) -> pa.Table:
+        if not self.unique or len(rows) < 2:
+            return rows
+        numbered = rows.select(self.unique).append_column("_row", pa.array(np.arange(len(rows))))
+        return rows.take(numbered.group_by(self.unique).aggregate([("_row", "max")])["_row_max"])
+
+    def _wake(self, timers: Timers, firsts: list[int], watermark: int) -> None:
+        """Be called again when the first waiting row or timer is due, even if the key gets no more rows."""
+        due = [(at // self.slice + 1) * self.slice for at in firsts] + [-(-at // self.slice) * self.slice for at in timers]
         for old in list(self.handle.listTimers()):
             self.handle.deleteTimer(old)
         if due:
@@ -131,7 +219,8 @@ def process_stream(df: DataFrame, keys: list[str], time_ms: str, logic: KeyedLog
     rows = marked.where(F.col("_event_ts") < to_timestamp_ms(F.lit(CLOSING_MS))).drop("_event_ts")
     output = T.StructType.fromDDL(schema)
     processor = _StreamProcessor(logic, output, [TIME, *(order or [])], unique or [], slice_ms)
-    return rows.groupBy(*keys).transformWithState(processor, output, "Append", "EventTime")
+    packs = rows.mapInArrow(_packed_by_key(keys), T.StructType([*(rows.schema[x] for x in keys), T.StructField(PACK, T.BinaryType())]))
+    return packs.groupBy(*keys).transformWithState(processor, output, "Append", "EventTime")
 
 
 def both(left: DataFrame, right: DataFrame) -> DataFrame:
