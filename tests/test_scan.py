@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import scan
 from tidemark.operators.scan import Carry, ordered_scan
 
 ROW = st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 30),
@@ -56,3 +57,13 @@ def test_scan_with_many_buckets_uses_binary_search(spark):
         Carry("fs", "first", F.col("v")),
     ], buckets=600).select("id", "mx", "mn", "sm", "pv", "ln", "fs")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, by_windows(df).collect()))
+
+
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 50)
+    rows = spark.range(3000).selectExpr("id", "id % 7 AS key", "id AS value")
+    found = scan.ordered_scan(rows.unionByName(rows), ["key"], ["id"], [scan.Carry("before", "prev", F.col("value"))],
+                              sample=rows, distinct_rows=True)
+    assert found.where("id < 7 AND before IS NULL OR before = id - 7").count() == found.count() == 3000
+    assert "hashpartitioning(_kn0" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert f", {scan.scan_tasks(rows, [0] * 59)}), REPARTITION_BY_NUM" in plan

@@ -56,7 +56,7 @@ class Carry:
             raise ValueError(f"unknown carry kind {self.kind!r}")
 
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 1 << 17
 TREE_LIMIT = 255
 
@@ -136,6 +136,12 @@ def scan_splits(sample: DataFrame, on: str, buckets: int | None = None) -> list:
     return quantile_splits(sample, on, bucket_count(sample, buckets))
 
 
+def scan_tasks(df: DataFrame, splits: list) -> int:
+    """Partitions for an exchange of the rows that ``splits`` cut: one for each bucket, so that more rows make more
+    tasks and not larger ones."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, len(splits) + 1)
+
+
 def with_buckets(df: DataFrame, on, buckets: int | None = None,
                  sample: DataFrame | None = None, name: str = BUCKET,
                  splits: list | None = None) -> DataFrame:
@@ -242,14 +248,16 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], carries: list
     keys = list(keys)
     order = list(order)
     bucket_on = bucket_on or order[0]
-    data = with_buckets(df, bucket_on, buckets, sample, splits=splits)
+    if splits is None:
+        splits = scan_splits(sample if sample is not None else df, bucket_on, buckets)
+    data = with_buckets(df, bucket_on, splits=splits)
     group = []
     for i, k in enumerate(keys):
         data = (data.withColumn(f"_kn{i}", F.col(k).isNull())
                 .withColumn(f"_kv{i}", F.coalesce(F.col(k), key_stand_in(df.schema[k].dataType))))
         group += [f"_kn{i}", f"_kv{i}"]
     if distinct_rows:
-        data = data.repartition(*group, BUCKET).distinct()
+        data = data.repartition(scan_tasks(df, splits), *group, BUCKET).distinct()
 
     summary_cols = [f"_s{i}" for i in range(len(carries))]
     summary = data.groupBy(*group, BUCKET).agg(

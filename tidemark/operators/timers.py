@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import window_start
-from tidemark.operators.scan import Carry, key_stand_in, ordered_scan, scan_splits
+from tidemark.operators.scan import Carry, key_stand_in, ordered_scan, scan_splits, scan_tasks
 from tidemark.operators.udfs import KeyedProcessor, keyed_process
 
 # Row kinds of a deadline chain: arm a deadline, leave it, cancel it, cancel it and arm a new one.
@@ -259,7 +259,7 @@ def deadline_chain(rows: DataFrame, keys: list[str], schema_keys: str, period_ms
     # One shuffle of the rows serves both passes: partition on non-null key
     # columns and chunk, and join the entering deadlines on the same columns.
     place = [*_key_columns(keys), "_chunk"]
-    parts = one_row_per_millisecond(chunked.repartition(*place), [*keys, *place])
+    parts = one_row_per_millisecond(chunked.repartition(scan_tasks(rows, splits or []), *place), [*keys, *place])
     maps = keyed_process(parts, [*keys, "_chunk"], ["_t"],
                          lambda: _ChunkMap(period_ms, chunk_ms),
                          f"{schema_keys}, _chunk bigint, _last_t bigint, _from_none bigint, _cancels int, "
