@@ -2,6 +2,7 @@ import pytest
 from oracle import assert_same
 from tables import readings_rows, write_tables
 
+from tidemark.sources import tables
 from tidemark.plans import windows as W
 
 BASE = [(1000, 30.0), (2000, 10.0), (4000, 20.0), (6000, 40.0)]
@@ -48,3 +49,13 @@ def test_sliding_min_literal(spark, base_dir):
 def test_against_duckdb(spark, sf_mid, odd_dir, job, sql):
     for folder in (sf_mid, odd_dir):
         assert assert_same(job(spark, folder), sql, folder) > 0
+
+
+def test_more_readings_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    (spark.range(3000).selectExpr("id AS reading_id", "concat('s', id % 3) AS sensor_id", "id * 100 AS ts_ms",
+                                  "double(id % 5) AS temperature", "timestamp_millis(id) AS ingest_ts")
+     .write.parquet(f"{tmp_path}/readings.parquet"))
+    assert W.windowed_readings(spark, str(tmp_path)).rdd.getNumPartitions() == 60
+    assert tables.readings(spark, str(tmp_path)).rdd.getNumPartitions() == 60
+    assert W.tumbling_avg_with_bounds(spark, str(tmp_path)).agg({"n": "sum"}).first()[0] == 3000

@@ -29,10 +29,12 @@ def _timed_readings(spark: SparkSession, data_dir: str, distinct: bool) -> DataF
 def windowed_readings(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
     """Temperature, sensor and window start of each reading, copies removed.
 
-    The readings are shuffled once, to places by sensor and window, where their copies meet as well."""
+    The readings are shuffled once, to places by sensor and window, where their copies meet as well. A window of up to a
+    minute has one place, so an aggregate of it needs no further exchange."""
     framed = _timed_readings(spark, data_dir, distinct=False).select(
         "reading_id", "sensor_id", window_start(F.col("ts_ms"), size_ms).alias(WINDOW_START), "temperature")
-    return tables.distinct_within(framed, ["sensor_id", WINDOW_START], "reading_id")
+    return tables.distinct_within(framed, ["sensor_id", WINDOW_START], "reading_id", parts=1 if size_ms <= 60_000 else 8,
+                                  tasks=tables.tasks_for(spark, data_dir, "readings"))
 
 
 def window_means(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:

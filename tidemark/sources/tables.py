@@ -36,7 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def distinct_by_id(df: DataFrame, id_cols: str | list[str]) -> DataFrame:
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Partitions for an exchange of a table's rows: more rows make more tasks and not larger ones. The files know how
+    many rows they hold."""
+    rows = read_table(spark, data_dir, name).count()
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
+def distinct_by_id(df: DataFrame, id_cols: str | list[str], tasks: int | None = None) -> DataFrame:
     """Keep one row per record id.
 
     Re-deliveries are identical rows sharing the id, so removing duplicate
@@ -46,18 +56,18 @@ def distinct_by_id(df: DataFrame, id_cols: str | list[str]) -> DataFrame:
     already clusters equal rows) and runs as a hash aggregate.
     """
     cols = [id_cols] if isinstance(id_cols, str) else list(id_cols)
-    return df.repartition(*cols).distinct()
+    return (df.repartition(tasks, *cols) if tasks else df.repartition(*cols)).distinct()
 
 
-def distinct_within(df: DataFrame, keys: list[str], id_col: str, parts: int = 8) -> DataFrame:
+def distinct_within(df: DataFrame, keys: list[str], id_col: str, parts: int = 8, tasks: int | None = None) -> DataFrame:
     """Keep one row per record id, with the rows of each group of ``keys`` in ``parts`` places at most.
 
     Copies are identical rows, so they share their keys and the part that their id falls into. An aggregate by ``keys``
     that follows has one partial result for each place: only those cross another exchange, and none with one part."""
     if parts == 1:
-        return df.repartition(*keys).distinct()
+        return distinct_by_id(df, keys, tasks)
     placed = df.withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(parts)))
-    return placed.repartition(*keys, "_part").distinct().drop("_part")
+    return distinct_by_id(placed, [*keys, "_part"], tasks).drop("_part")
 
 
 def _load(spark: SparkSession, data_dir: str, name: str, ids, distinct: bool,
@@ -70,7 +80,7 @@ def _load(spark: SparkSession, data_dir: str, name: str, ids, distinct: bool,
     if columns is not None:
         id_list = [ids] if isinstance(ids, str) else list(ids)
         df = df.select(*dict.fromkeys([*id_list, *columns]))
-    return distinct_by_id(df, ids) if distinct else df
+    return distinct_by_id(df, ids, tasks_for(spark, data_dir, name)) if distinct else df
 
 
 def readings(spark: SparkSession, data_dir: str, distinct: bool = True,
