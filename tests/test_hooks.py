@@ -1,6 +1,7 @@
 from oracle import assert_same, duckdb_rows, normalise
 from pyspark.sql import functions as F
 
+from tidemark.operators import udfs
 from tidemark.plans import gating as G
 from tidemark.plans import hooks as H
 
@@ -73,3 +74,23 @@ def test_lifecycle_runs_setup_and_teardown_once_per_task(spark, tmp_path):
     for t in tasks:
         assert open(os.path.join(marks, f"setup-{t}")).read() == "x"
         assert open(os.path.join(marks, f"teardown-{t}")).read() == "x"
+
+
+def test_partial_accumulators_are_passed_on_before_all_keys_are_held(spark):
+    class Count(udfs.Accumulator):
+        def create(self):
+            return 0
+
+        def add(self, acc, rows):
+            return acc + len(rows["id"])
+
+        def merge(self, a, b):
+            assert b == 1
+            return a + b
+
+        def finish(self, acc):
+            return {"n": acc}
+
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id", "id % 25000 AS key")
+    found = udfs.aggregate_mergeable(rows, ["key"], Count(), "key bigint, n bigint", ["id"], partitions=3)
+    assert found.groupBy("n").count().collect() == [(4, 25_000)]

@@ -90,17 +90,24 @@ class Accumulator:
         raise NotImplementedError
 
 
+KEYS_HELD = 20_000
+
+
 def aggregate_mergeable(df: DataFrame, keys: list[str], acc: Accumulator, schema: str,
-                        value_cols: list[str]) -> DataFrame:
+                        value_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Aggregate per key with a caller's accumulator.
 
     Each task folds its own rows into one partial accumulator per key (the
     map-side combine), only the pickled partials are shuffled, and the final
-    step merges a key's partials and finishes. A hot key costs one partial
-    per input partition, never all of its rows in one task."""
+    step merges a key's partials and finishes, in ``partitions`` tasks. A hot
+    key costs few partials per input partition, never all of its rows in one
+    task; a task passes its partials on whenever it holds ``KEYS_HELD`` keys."""
     key_schema = T.StructType([df.schema[k] for k in keys])
     partial_schema = T.StructType(list(key_schema.fields) + [T.StructField("_acc", T.BinaryType())])
 
+    def packed(state: dict) -> pd.DataFrame:
+        return pd.DataFrame([[*k, pickle.dumps(v)] for k, v in state.items()], columns=[*keys, "_acc"])
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict = {}
         for pdf in batches:
@@ -112,12 +119,14 @@ def aggregate_mergeable(df: DataFrame, keys: list[str], acc: Accumulator, schema
                 got = state.get(key)
                 state[key] = acc.add(acc.create() if got is None else got,
                                      {c: a[lo:hi] for c, a in arrays.items()})
+            if len(state) >= KEYS_HELD:
+                yield packed(state)
+                state = {}
         if state:
-            out = [list(k) + [pickle.dumps(v)] for k, v in state.items()]
-            yield pd.DataFrame(out, columns=keys + ["_acc"])
+            yield packed(state)
 
     partial = df.select(*keys, *value_cols).mapInPandas(partials, partial_schema)
-    return keyed_process(partial, keys, [], lambda: _MergePartials(acc), schema)
+    return keyed_process(partial, keys, [], lambda: _MergePartials(acc), schema, partitions)
 
 
 class _MergePartials:
@@ -140,7 +149,7 @@ class _MergePartials:
 
 def apply_per_window(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int,
                      fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame], schema,
-                     distinct_rows: bool = False) -> DataFrame:
+                     distinct_rows: bool = False, partitions: int | None = None) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and
     tumbling window with all of the window's rows (a pandas DataFrame); it
     returns output rows as a DataFrame or an iterable of tuples. The window bounds the
@@ -150,8 +159,9 @@ def apply_per_window(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int,
     start = window_start(F.col(ts_ms), size_ms)
     framed = df.where(F.col(ts_ms).isNotNull()).withColumn("_window_start", start)
     columns = list(df.columns)
-    placed = framed.repartition(*keys, "_window_start")
-    return keyed_process(placed.distinct() if distinct_rows else placed, [*keys, "_window_start"], [ts_ms],
+    places = [*keys, "_window_start"]
+    placed = framed.repartition(partitions, *places) if partitions else framed.repartition(*places)
+    return keyed_process(placed.distinct() if distinct_rows else placed, places, [ts_ms],
                          lambda: _WholeWindow(fn, size_ms, columns), schema, partitioned=True)
 
 

@@ -85,7 +85,7 @@ def udaf_mergeable(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> D
     return udfs.aggregate_mergeable(
         windowed_readings(spark, data_dir, size_ms), ["sensor_id", "window_start_ms"], _MeanAndSpread(),
         "sensor_id string, window_start_ms bigint, n bigint, mean_temp double, spread double",
-        ["temperature"])
+        ["temperature"], tables.tasks_for(spark, data_dir, "readings"))
 
 
 def _window_median(key, start, end, rows: pd.DataFrame) -> list[tuple]:
@@ -101,7 +101,8 @@ def udf_whole_window(spark: SparkSession, data_dir: str, size_ms: int = 10_000)
     df = tables.readings(spark, data_dir, distinct=False, columns=["sensor_id", "ts_ms", "temperature"])
     return udfs.apply_per_window(df, ["sensor_id"], "ts_ms", size_ms, _window_median,
                                  "sensor_id string, window_start_ms bigint, window_end_ms bigint, "
-                                 "n bigint, median_temp double", distinct_rows=True)
+                                 "n bigint, median_temp double", distinct_rows=True,
+                                 partitions=tables.tasks_for(spark, data_dir, "readings"))
 
 
 class _Warming(keyed.KeyedLogic):
