@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans import alerts, gating, hooks, reports
@@ -69,6 +69,18 @@ def test_rows_of_a_key_travel_as_one_value():
     assert sorted(rows.select(columns).to_pylist(), key=str) == sorted(wanted, key=str)
 
 
+def test_rows_have_their_values_by_name_without_a_search():
+    table = pa.table({"count": [1, None], "name": ["a", None], "share": [None, float("inf")], "big": [2**62 + 1, None]})
+    columns = [keyed._values(x) for x in table.columns]
+    assert columns == [x.to_pylist() for x in table.columns]
+    assert [type(x) for x in columns[3]] == [int, type(None)]
+    kind = keyed._row_type(table.column_names)
+    row = tuple.__new__(kind, next(zip(*columns)))
+    assert isinstance(vars(kind)["name"], property)
+    assert row == Row(count=1, name="a", share=None, big=2**62 + 1)
+    assert (row.name, row["count"], row.asDict()) == ("a", 1, dict(zip(table.column_names, row)))
+
+
 def test_alerts_are_the_same_across_stops(spark, parts, tmp_path):
     folder, location = str(tmp_path / "data"), str(tmp_path / "job")
     for i, part in enumerate(parts[:2]):

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -101,8 +103,20 @@ def _packed_by_key(keys: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
+def _row_type(names: list[str]) -> type[Row]:
+    """Rows of these columns that find a value by its name without a search, as logic asks for several of every row."""
+    named = {x: property(itemgetter(i)) for i, x in enumerate(names) if not hasattr(Row, x)}
+    return type("Row", (Row,), {"__fields__": names, **named})
+
+
 def _values(column: pa.ChunkedArray) -> list:
     """Python values as Spark's rows have them: instants in local time, without a zone."""
+    if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
+        numbers = column.fill_null(0).to_numpy().astype(object)
+        numbers[column.is_null().to_numpy()] = None
+        return numbers.tolist()
+    if pa.types.is_string(column.type):
+        return column.to_numpy().tolist()
     values = column.to_pylist()
     if pa.types.is_timestamp(column.type) and column.type.tz:
         return [x and x.astimezone().replace(tzinfo=None) for x in values]
@@ -142,9 +156,11 @@ class _StreamProcessor(StatefulProcessor):
         self._keep(arrived, blocks)
         until = watermark // self.slice * self.slice
         for at in sorted(at for at, (_, first) in blocks.items() if first < until):
-            for row in self._due(at, blocks, until):
-                yield from self._rows(_fire(self.logic, key, state, timers, row[TIME]))
-                yield from self._rows(self.logic.on_row(key, state, row, timers))
+            for time, row in self._due(at, blocks, until):
+                if timers and min(timers) <= time:
+                    yield from self._rows(_fire(self.logic, key, state, timers, time))
+                for found in self.logic.on_row(key, state, row, timers):
+                    yield self.make(*found)
         yield from self._rows(_fire(self.logic, key, state, timers, until))
         self.kept.update((*(state[x] for x in self.fields), sorted(timers), [(at, *x) for at, x in sorted(blocks.items())]))
         self._wake(timers, [first for _, first in blocks.values()], watermark)
@@ -171,8 +187,8 @@ class _StreamProcessor(StatefulProcessor):
             self.waiting.updateValue((at, packs), (_to_pack(rows.slice(lo, hi - lo)),))
             blocks[at] = packs + 1, min(first, earliest)
 
-    def _due(self, at: int, blocks: dict[int, tuple[int, int]], until: int) -> Iterator[Row]:
-        """The rows of a block before ``until``, in order; the others go on waiting."""
+    def _due(self, at: int, blocks: dict[int, tuple[int, int]], until: int) -> Iterator[tuple[int, Row]]:
+        """The rows of a block before ``until``, in order and with their times; the others go on waiting."""
         packs, _ = blocks.pop(at)
         rows = _from_packs([self.waiting.getValue((at, i))[0] for i in range(packs)])
         for i in range(packs):
@@ -183,9 +199,10 @@ class _StreamProcessor(StatefulProcessor):
             if len(later):
                 self._add(self._once(later), blocks)
         rows = self._once(rows).sort_by([(x, "ascending") for x in self.order])
-        make = Row(*rows.column_names)
+        make, place = partial(tuple.__new__, _row_type(rows.column_names)), rows.column_names.index(TIME)
         for lo in range(0, len(rows), PACK_ROWS // 10):
-            yield from map(make, *(_values(x) for x in rows.slice(lo, PACK_ROWS // 10).columns))
+            columns = [_values(x) for x in rows.slice(lo, PACK_ROWS // 10).columns]
+            yield from zip(columns[place], map(make, zip(*columns)))
 
     def _once(self, rows: pa.Table) -> pa.Table:
         if not self.unique or len(rows) < 2:
