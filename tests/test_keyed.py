@@ -1,9 +1,11 @@
 """Keyed logic on streams: the same rows as over tables, across batches and stops."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.plans import alerts, gating, hooks, reports
 from tidemark.streaming import keyed, stateful
@@ -88,3 +90,29 @@ def test_alerts_are_the_same_across_stops(spark, parts, tmp_path):
         found = stateful.stream_rising_temperature_alert(spark, folder, location=location, closing=i == 1)
         assert found.count() > 0
     assert rows(found) == rows(stateful.stream_rising_temperature_alert(spark, folder))
+
+
+def test_rows_put_out_take_little_memory(spark):
+    schema = T.StructType.fromDDL("name string, big bigint, share double, last bigint")
+    wanted = [("a", 2**62 + i, i / 2, None if i % 2 else i) for i in range(60_000)] + [(None, 1, float("nan"), None)]
+    found = list(keyed._as_columns(iter(wanted), schema))
+    assert [len(x.big) for x in found] == [50_000, 10_001]
+    assert found[0].big.nbytes == found[0].share.nbytes == 400_000
+    plain = [row for x in found for row in zip(*(y.tolist() if isinstance(y, np.ndarray) else y for y in x))]
+    assert plain[:-1] == wanted[:-1] and str(plain[-1]) == str(wanted[-1])
+
+
+class EveryRowTwice(keyed.KeyedLogic):
+    def on_row(self, key, state, row, timers):
+        yield key[0], row.at_ms, row.share
+        yield key[0], None, None
+
+
+def test_a_key_may_be_a_null_number_and_values_may_be_missing(spark, tmp_path):
+    given = [(None, 1, 0.5), (2**62 + 1, 2, float("nan")), (2**62 + 1, 3, None), (None, 4, float("inf"))]
+    folder = str(tmp_path / "given")
+    spark.createDataFrame(given, "key bigint, at_ms bigint, share double").write.parquet(folder)
+    stream = spark.readStream.schema("key bigint, at_ms bigint, share double").parquet(folder)
+    found = keyed.run_keyed(stream, str(tmp_path / "job"), lambda x: keyed.process_stream(
+        x, ["key"], "at_ms", EveryRowTwice(), "key bigint, at_ms bigint, share double", 0), "at_ms")
+    assert list(map(str, rows(found))) == sorted(map(str, [*given, *((x[0], None, None) for x in given)]))

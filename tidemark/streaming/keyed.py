@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 from operator import itemgetter
 
 import numpy as np
@@ -123,6 +124,20 @@ def _values(column: pa.ChunkedArray) -> list:
     return values
 
 
+def _columns_type(schema: T.StructType) -> T.StructType:
+    """Many rows of ``schema`` as one, with an array for each column."""
+    return T.StructType([T.StructField(x.name, T.ArrayType(x.dataType)) for x in schema])
+
+
+def _as_columns(found: Iterable[tuple], schema: T.StructType) -> Iterator[Row]:
+    """Rows of ``schema`` in rows of :func:`_columns_type`. Spark holds all that a key puts out in a micro-batch, and
+    numbers take a tenth of the memory this way."""
+    make, found = Row(*schema.fieldNames()), iter(found)
+    kinds = [{T.LongType(): np.int64, T.DoubleType(): np.float64}.get(x.dataType) for x in schema]
+    while rows := list(islice(found, PACK_ROWS // 10)):
+        yield make(*(list(x) if kind is None or None in x else np.array(x, kind) for x, kind in zip(zip(*rows), kinds, strict=True)))
+
+
 class _StreamProcessor(StatefulProcessor):
     """Keeps waiting rows by blocks of time and hands over those that the watermark has passed.
 
@@ -132,7 +147,7 @@ class _StreamProcessor(StatefulProcessor):
     def __init__(self, logic: KeyedLogic, schema: T.StructType, order: list[str], unique: list[str], slice_ms: int):
         self.logic, self.order, self.unique, self.slice = logic, order, unique, slice_ms
         self.block = slice_ms * -(-BLOCK_MS // slice_ms)
-        self.make = Row(*schema.fieldNames())
+        self.schema = schema
         self.fields = T.StructType.fromDDL(logic.state).fieldNames()
         self.kept_schema = T.StructType.fromDDL(
             f"{logic.state}, _timers array<bigint>, _blocks array<struct<at: bigint, packs: bigint, first_ms: bigint>>")
@@ -144,12 +159,12 @@ class _StreamProcessor(StatefulProcessor):
         self.waiting = handle.getMapState("waiting", self.place_schema, self.pack_schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        return self._advance(key, (row[PACK] for row in rows), timerValues.getCurrentWatermarkInMs())
+        return _as_columns(self._advance(key, (row[PACK] for row in rows), timerValues.getCurrentWatermarkInMs()), self.schema)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        return self._advance(key, (), timerValues.getCurrentWatermarkInMs())
+        return _as_columns(self._advance(key, (), timerValues.getCurrentWatermarkInMs()), self.schema)
 
-    def _advance(self, key, arrived: Iterable[bytes], watermark: int) -> Iterator[Row]:
+    def _advance(self, key, arrived: Iterable[bytes], watermark: int) -> Iterator[tuple]:
         *values, timers, blocks = self.kept.get() if self.kept.exists() else [None] * (len(self.fields) + 2)
         state, timers = dict(zip(self.fields, values)), Timers(timers or ())
         blocks = {at: (packs, first) for at, packs, first in blocks or ()}
@@ -158,10 +173,9 @@ class _StreamProcessor(StatefulProcessor):
         for at in sorted(at for at, (_, first) in blocks.items() if first < until):
             for time, row in self._due(at, blocks, until):
                 if timers and min(timers) <= time:
-                    yield from self._rows(_fire(self.logic, key, state, timers, time))
-                for found in self.logic.on_row(key, state, row, timers):
-                    yield self.make(*found)
-        yield from self._rows(_fire(self.logic, key, state, timers, until))
+                    yield from _fire(self.logic, key, state, timers, time)
+                yield from self.logic.on_row(key, state, row, timers)
+        yield from _fire(self.logic, key, state, timers, until)
         self.kept.update((*(state[x] for x in self.fields), sorted(timers), [(at, *x) for at, x in sorted(blocks.items())]))
         self._wake(timers, [first for _, first in blocks.values()], watermark)
 
@@ -218,9 +232,6 @@ class _StreamProcessor(StatefulProcessor):
         if due:
             self.handle.registerTimer(max(min(due), watermark + 1))
 
-    def _rows(self, found: Iterable[tuple]) -> Iterator[Row]:
-        return (self.make(*row) for row in found)
-
 
 def process_stream(df: DataFrame, keys: list[str], time_ms: str, logic: KeyedLogic, schema: str, lateness_ms: int,
                    order: list[str] | None = None, unique: list[str] | None = None, slice_ms: int = 60_000) -> DataFrame:
@@ -237,7 +248,8 @@ def process_stream(df: DataFrame, keys: list[str], time_ms: str, logic: KeyedLog
     output = T.StructType.fromDDL(schema)
     processor = _StreamProcessor(logic, output, [TIME, *(order or [])], unique or [], slice_ms)
     packs = rows.mapInArrow(_packed_by_key(keys), T.StructType([*(rows.schema[x] for x in keys), T.StructField(PACK, T.BinaryType())]))
-    return packs.groupBy(*keys).transformWithState(processor, output, "Append", "EventTime")
+    found = packs.groupBy(*keys).transformWithState(processor, _columns_type(output), "Append", "EventTime")
+    return found.select(F.inline(F.arrays_zip(*output.fieldNames())))
 
 
 def both(left: DataFrame, right: DataFrame) -> DataFrame:
