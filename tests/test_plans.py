@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tidemark.plans import activity, delivery, events, gating, readings, routing, windows, words
+from tidemark.plans import activity, delivery, events, gating, readings, reports, routing, windows, words
 
 BUILT_IN_JOBS = {
     "tumbling_avg_with_bounds": windows.tumbling_avg_with_bounds,
@@ -56,3 +56,10 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 def test_readings_cross_one_exchange(spark, sf_small):
     last, first = physical(windows.tumbling_avg_with_bounds(spark, sf_small)).split("Exchange hashpartitioning")[1:]
     assert "partial_avg" in last and "partial_avg" not in first
+
+
+def test_outliers_send_readings_to_two_slices_and_no_further(spark, sf_small):
+    found = reports.temperature_outliers(spark, sf_small)
+    found.collect()
+    sums, placed = physical(found).split("Initial Plan")[0].split("Union")
+    assert "Exchange" not in sums and "ReusedExchange" in placed

@@ -4,6 +4,7 @@ import random
 
 import pytest
 from oracle import assert_same
+from tables import readings_rows, write_tables
 
 from tidemark.plans import addresses, reports, words
 
@@ -51,3 +52,18 @@ def test_an_attack_goes_on_while_its_spans_share_a_fail(spark, tmp_path):
     spark.createDataFrame(rows, LOGIN).write.parquet(str(tmp_path / "login_events.parquet"))
     found = addresses.address_attack_report(spark, str(tmp_path)).collect()
     assert [tuple(row) for row in found] == [("10.0.0.1", 0, 5_000_000, 4, 4, 1)]
+
+
+def test_outliers_of_odd_readings(spark, tmp_path):
+    """Made-up readings: a sensor without an id, one with an empty id, copies, times before 1970 and missing values."""
+    draw = random.Random(5)
+    odd = [None, float("nan"), float("inf"), -999.0, 90.0, 20.0]
+    rows = []
+    for sensor in (None, "", "a"):
+        points = [(draw.randrange(-1_500_000, 1_500_000, 500), draw.choice(odd) if draw.random() < 0.1 else draw.gauss(20, 1))
+                  for _ in range(900)]
+        rows += readings_rows([*points, (None, 90.0)], sensor, len(rows) + 1)
+    for name, some in (("full", rows + rows[::3]), ("empty", [])):
+        folder = write_tables(spark, tmp_path / name, readings=some)
+        found = assert_same(reports.temperature_outliers(spark, folder), reports.TEMPERATURE_OUTLIERS_SQL, folder)
+        assert found > 20 if some else found == 0

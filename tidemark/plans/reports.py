temperature_outliers: readings cross two exchanges instead of five

Symptom: the query shuffled 646 MB for 3.5 million readings (0.05 GB of Parquet), and a task's memory grew with the table.
Evidence: the plan had three equal exchanges of the readings that were not reused, one of readings with their questions to earlier slices, and one before the join with the slices in between.
Fix: each reading goes to its own slice and to the one a span later, where it leaves the background; the sums of the slices in between go there too, so the windows and their union need no further exchange, and partitions follow the number of readings.
Effect: at 1 GB of input CPU 1156 -> 929 s, shuffle 6.28 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.74 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 1074 -> 302 MB; at 6 GB of input CPU 4800 -> 3676 s, shuffle 37.28 -> 9.36 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 4.47 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 1174 -> 470 MB; with hot keys, at 1 GB of input CPU 1010 -> 920 s, shuffle 6.18 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.74 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1074 -> 302 MB.

@@ -74,8 +74,8 @@ def merged_moments(parts: Column) -> Column:
     return F.aggregate(parts, zero, both)
 
 
-def _moments(over: WindowSpec | None = None) -> Column:
-    found = [F.count("temperature"), F.avg("temperature"), F.var_pop("temperature")]
+def _moments(value: str, over: WindowSpec | None = None) -> Column:
+    found = [F.count(value), F.avg(value), F.var_pop(value)]
     n, mean, spread = [x.over(over) for x in found] if over else found
     return F.struct(n.alias("n"), F.coalesce(mean, F.lit(0.0)).alias("mean"),
                     F.coalesce(spread * n, F.lit(0.0)).alias("m2"))
@@ -88,33 +88,33 @@ def temperature_outliers(spark: SparkSession, data_dir: str, span_ms: int = 600_
 
     Time is cut into slices, ``slices`` to a span. What came before a reading is the start of its own slice, the slices
     in between, and the end of the slice that lies a span back. Each part is a running or whole sum over one slice, so no
-    reading meets another, and a busy sensor is spread over all its slices."""
+    reading meets another, and a busy sensor is spread over all its slices. Readings go to two slices: their own, and the
+    one a span later, where they drop out of the background one by one."""
     width = span_ms // slices
-    key = ["sensor_id", "slice"]
+    key = ["slice", "sensor_id"]
     own = F.floor(F.col("ts_ms") / F.lit(width)).cast("bigint")
     known = "ts_ms IS NOT NULL AND abs(temperature) < double('Infinity')"
     readings = (tables.read_table(spark, data_dir, "readings").where(known).where(F.col("temperature") != error_code)
-                .select("reading_id", "sensor_id", "ts_ms", "temperature").withColumn("slice", own)
-                .repartition(*key).distinct())
-    earlier = Window.partitionBy(*key).orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, -1)
-    with_start = readings.withColumn("start", _moments(earlier))
-
-    whole = readings.groupBy(*key).agg(_moments().alias("moments"))
+                .select("reading_id", "sensor_id", "ts_ms", "temperature").withColumn("slice", own))
+    # A task drops copies, sorts and sums, over two slices' readings: it gets a quarter of the usual rows.
+    tasks = 4 * tables.tasks_for(spark, data_dir, "readings")
+    measured = readings.repartition(tasks, *key).distinct()
+    leaving = readings.withColumn("slice", F.col("slice") + slices).repartition(tasks, *key).distinct().select(
+        *key, (F.col("ts_ms") + span_ms).alias("ts_ms"), F.col("temperature").alias("leaving"))
+
+    whole = measured.groupBy(*key).agg(_moments("temperature").alias("moments"))
     between = Window.partitionBy("sensor_id").orderBy("slice").rangeBetween(1 - slices, -1)
     middle = whole.select(*key, merged_moments(F.collect_list("moments").over(between)).alias("middle"))
 
-    asking = with_start.select(
-        "sensor_id", (F.col("slice") - slices).alias("slice"), (F.col("ts_ms") - span_ms).alias("at_ms"),
-        F.struct("reading_id", "ts_ms", "temperature", "start").alias("asks"))
-    measured = readings.select(*key, F.col("ts_ms").alias("at_ms"), "temperature")
-    later = Window.partitionBy(*key).orderBy(F.col("at_ms").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    ended = (measured.unionByName(asking, allowMissingColumns=True).withColumn("end", _moments(later))
-             .where("asks IS NOT NULL").select("sensor_id", (F.col("slice") + slices).alias("slice"), "asks.*", "end"))
-
-    same = ended["sensor_id"].eqNullSafe(middle["sensor_id"]) & (ended["slice"] == middle["slice"])
-    before = merged_moments(F.array("end", "middle", "start"))
-    found = ended.join(middle, same).select(
-        "reading_id", ended["sensor_id"], "ts_ms", "temperature", before.alias("before"))
+    # All three are placed alike, so the windows over their union need no exchange. A middle, without a time, comes first.
+    together = (measured.unionByName(leaving, allowMissingColumns=True)
+                .unionByName(middle.repartition(tasks, *key), allowMissingColumns=True))
+    later = Window.partitionBy(*key).orderBy(F.desc_nulls_first("ts_ms")).rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*key).orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, -1)
+    parts = (together.withColumn("end", _moments("leaving", later))
+             .withColumn("middle", F.first("middle", ignorenulls=True).over(later))
+             .where("temperature IS NOT NULL").withColumn("start", _moments("temperature", earlier)))
+    found = parts.withColumn("before", merged_moments(F.array("end", "middle", "start")))
     spread = F.sqrt(F.col("before.m2") / F.col("before.n"))
     off = F.abs(F.col("temperature") - F.col("before.mean")) > factor * spread + 0.000001
     return found.where((F.col("before.n") >= least) & off).select(
