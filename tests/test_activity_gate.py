@@ -1,7 +1,10 @@
+import random
+
 import pytest
 from oracle import assert_same
 from tables import readings_rows, write_tables
 
+from tidemark.operators import scan
 from tidemark.operators.patterns import sequence_match
 from tidemark.plans import activity as A
 from tidemark.plans import gating as G
@@ -102,6 +105,27 @@ def test_gate_overlap_example(spark, tmp_path):
     assert assert_same(G.control_gate(spark, d), G.CONTROL_GATE_SQL, d) == 3
 
 
+@pytest.mark.parametrize("rows_per_bucket", [1, 40, 10_000])
+def test_gates_stay_open_over_many_buckets(spark, tmp_path, monkeypatch, rows_per_bucket):
+    """Made-up readings and switches: few times, so that edges and readings meet, copies, and sensors without an id."""
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", rows_per_bucket)
+    draw = random.Random(3)
+    rows = []
+    for sensor in ("a", "b", "", None):
+        points = [(draw.choice([None, *range(0, 900_000, 1000)]), draw.choice([None, 20.0, 30.0])) for _ in range(250)]
+        rows += readings_rows(points, sensor, len(rows) + 1)
+    switches = [(i, draw.choice(["a", "b", "c", ""]), draw.randrange(0, 900_000, 1000),
+                 draw.choice([None, -5000, 0, 1000, 7000, 200_000])) for i in range(40)]
+    d = write_tables(spark, tmp_path, readings=rows + rows[::4], switches=switches + switches[::3])
+    assert assert_same(G.control_gate(spark, d), G.CONTROL_GATE_SQL, d) > 50
+    assert assert_same(G.gated_tumbling_avg(spark, d), G.GATED_TUMBLING_AVG_SQL, d) > 20
+
+
+def test_no_gate_opens_without_switches(spark, tmp_path):
+    d = write_tables(spark, tmp_path, readings=readings_rows([(1000, 20.0), (2000, 21.0)]), switches=[])
+    assert G.control_gate(spark, d).count() == G.gated_tumbling_avg(spark, d).count() == 0
+
+
 def test_pause_of_exactly_the_limit_stays_in_the_visit(spark, tmp_path):
     rows = actions([("1", "cart", 1_200_001), ("1", "click", 600_000), ("1", "browse", 0), (None, "click", 5)])
     found = A.user_visit_report(spark, write_tables(spark, tmp_path, user_actions=rows)).collect()

@@ -63,3 +63,9 @@ def test_outliers_send_readings_to_two_slices_and_no_further(spark, sf_small):
     found.collect()
     sums, placed = physical(found).split("Initial Plan")[0].split("Union")
     assert "Exchange" not in sums and "ReusedExchange" in placed
+
+
+@pytest.mark.parametrize("job", [gating.control_gate, gating.gated_tumbling_avg])
+def test_gated_readings_are_read_and_moved_once(spark, sf_small, job):
+    plan = physical(job(spark, sf_small))
+    assert plan.count("FileScan parquet [reading_id") == plan.count("REPARTITION_BY_NUM") == 1

gated_tumbling_avg: readings are moved once to find their gate

Symptom: the query wrote 140 MB of shuffle data for 3.5 million readings (0.05 GB of Parquet) and read 280 MB. control_gate, which uses the same operator, did the same.
Evidence: each reading travelled with its sensor, time and id twice over, and all of them were read a second time only to find which gates stay open from one time bucket to the next, which the switches alone tell.
Fix: `gated` scans only the open and close edges, and opens a gate anew at the start of each bucket it stays open into; readings travel as they are, once, and copies are dropped among those that pass. It no longer takes the name of the readings' id column.
Effect: at 1 GB of input CPU 506 -> 317 s, shuffle 1.22 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 353 -> 143 MB; at 6 GB of input CPU 2048 -> 832 s, shuffle 14.53 -> 4.50 GB, spill 13.82 -> 0.00 GB, read 5.01 -> 2.84 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 906 -> 503 MB; with hot keys, at 1 GB of input CPU 452 -> 317 s, shuffle 1.20 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 437 -> 143 MB.

@@ -6,19 +6,21 @@ a later switch does not extend an earlier one. The gate state at a reading is
 the last open/close edge before it in time order, with edges at the same
 millisecond applied close first, then open, then the reading.
 
-On tables this is an as-of lookup: edges and readings are merged into one
-time-ordered sequence per key and the ordered scan carries the latest edge
-forward, so neither a hot key nor a long switch history lands in one task.
+On tables this is an as-of lookup within time buckets of about equal row count:
+a gate that stays open into a bucket is opened anew at the bucket's start, so
+each bucket of a key can be read on its own. Only the edges are scanned for that;
+readings are moved once, and neither a hot key nor a long switch history lands
+in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Carry, ordered_scan, scan_splits
+from tidemark.operators.scan import BUCKET, Carry, ordered_scan, scan_splits, scan_tasks, with_buckets
 
-CLOSE, OPEN, READING = 0, 1, 2
+CLOSE, OPEN = 0, 1
 
 
 def gate_edges(switches: DataFrame, key: str, at: str, duration: str, switch_id: str) -> DataFrame:
@@ -33,23 +35,28 @@ def gate_edges(switches: DataFrame, key: str, at: str, duration: str, switch_id:
 
 
 def gated(readings: DataFrame, switches: DataFrame, key: str = "sensor_id", ts: str = "ts_ms",
-          reading_id: str = "reading_id", switch_key: str = "sensor_id", switch_at: str = "switch_ms",
-          duration: str = "duration_ms", switch_id: str = "switch_id",
-          sample: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:
+          switch_key: str = "sensor_id", switch_at: str = "switch_ms", duration: str = "duration_ms",
+          switch_id: str = "switch_id", sample: DataFrame | None = None, distinct_rows: bool = False) -> DataFrame:
     """The readings (columns unchanged) whose key's gate is open at their time.
     Null keys never match a switch. With ``distinct_rows``, re-delivered
-    copies of readings and switches are dropped inside the scan."""
-    cols = readings.columns
-    rows = readings.where(F.col(ts).isNotNull()).select(
-        F.col(key).alias("_key"), F.col(ts).alias("_t"), F.lit(READING).alias("_kind"),
-        F.col(reading_id).cast("long").alias("_seq"), F.lit(None).cast("boolean").alias("_state"),
-        F.struct(*cols).alias("_row"))
-    edges = gate_edges(switches.where(F.col(switch_key).isNotNull()), switch_key, switch_at, duration,
-                       switch_id).withColumn("_row", F.lit(None).cast(rows.schema["_row"].dataType))
-    merged = rows.unionByName(edges)
-    splits = scan_splits(sample, ts) if sample is not None else None
-    scanned = ordered_scan(merged, ["_key"], ["_t", "_kind", "_seq"],
-                           [Carry("_open", "last_nonnull", F.col("_state"))], splits=splits,
-                           distinct_rows=distinct_rows)
-    passing = scanned.where((F.col("_kind") == READING) & F.coalesce(F.col("_open"), F.lit(False)))
-    return passing.select("_row.*")
+    copies of the readings that pass are dropped; those of switches change nothing."""
+    splits = scan_splits(readings if sample is None else sample, ts)
+    edges = gate_edges(switches.where(F.col(switch_key).isNotNull()), switch_key, switch_at, duration, switch_id)
+    followed = ordered_scan(edges, ["_key"], ["_t", "_kind", "_seq"], [
+        Carry("_was_open", "prev", F.col("_state")), Carry("_since", "prev", F.col("_t"))], splits=splits)
+    spans = with_buckets(with_buckets(followed, "_t", splits=splits), "_since", splits=splits, name="_from")
+    still_open = spans.where(F.col("_was_open") & (F.col("_from") < F.col(BUCKET))).select(
+        F.col("_key").alias(key), F.lit(True).alias("_state"),
+        F.explode(F.sequence(F.col("_from") + 1, F.col(BUCKET))).alias(BUCKET))
+
+    rows = with_buckets(readings.where(F.col(ts).isNotNull() & F.col(key).isNotNull()), ts, splits=splits)
+    switched = with_buckets(edges.select(F.col("_key").alias(key), F.col("_t").alias(ts), "_state"), ts, splits=splits)
+    merged = (rows.unionByName(switched, allowMissingColumns=True)
+              .unionByName(still_open, allowMissingColumns=True))
+    # A gate that is still open comes first, without a time. At one time closes come first, then opens, then readings.
+    so_far = (Window.partitionBy(BUCKET, key).orderBy(F.asc_nulls_first(ts), F.asc_nulls_last("_state"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    passing = (merged.repartition(scan_tasks(readings, splits), BUCKET, key)
+               .withColumn("_open", F.last("_state", ignorenulls=True).over(so_far))
+               .where("_open AND _state IS NULL").select(*readings.columns, BUCKET))
+    return (passing.distinct() if distinct_rows else passing).drop(BUCKET)
